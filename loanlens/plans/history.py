@@ -3,7 +3,7 @@ applications up to one row per applicant, and attach them to the applicants.
 
 Each ``*_job(spark, data_dir)`` reads the tables below ``data_dir`` and returns
 a DataFrame. The ``*_SQL`` constants state the same results in plain SQL over
-the raw tables (NaN is turned into NULL with ``nullif``); the tests run them in
+the raw tables (NaN is turned into NULL with ``isnan``); the tests run them in
 DuckDB and compare.
 """
 
@@ -90,8 +90,8 @@ WITH bb AS (
   SELECT SK_ID_BUREAU, count(*) AS BB_SIZE FROM bureau_balance GROUP BY SK_ID_BUREAU
 ), b AS (
   SELECT b.SK_ID_CURR, b.DAYS_CREDIT,
-         nullif(b.AMT_CREDIT_SUM_DEBT, 'NaN'::DOUBLE) AS debt,
-         nullif(b.AMT_CREDIT_SUM, 'NaN'::DOUBLE) AS amt,
+         (CASE WHEN isnan(b.AMT_CREDIT_SUM_DEBT) THEN NULL ELSE b.AMT_CREDIT_SUM_DEBT END) AS debt,
+         (CASE WHEN isnan(b.AMT_CREDIT_SUM) THEN NULL ELSE b.AMT_CREDIT_SUM END) AS amt,
          bb.BB_SIZE, b.CREDIT_TYPE, b.CREDIT_ACTIVE
   FROM bureau b LEFT JOIN bb ON b.SK_ID_BUREAU = bb.SK_ID_BUREAU
 )
@@ -114,9 +114,9 @@ FROM b WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
 
 PREVIOUS_FEATURES_SQL = """
 WITH p AS (
-  SELECT SK_ID_CURR, nullif(AMT_ANNUITY, 'NaN'::DOUBLE) AS ann,
-         nullif(AMT_APPLICATION, 'NaN'::DOUBLE) AS app, DAYS_DECISION,
-         nullif(CNT_PAYMENT, 'NaN'::DOUBLE) AS cnt, NAME_CONTRACT_STATUS AS st
+  SELECT SK_ID_CURR, (CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) AS ann,
+         (CASE WHEN isnan(AMT_APPLICATION) THEN NULL ELSE AMT_APPLICATION END) AS app, DAYS_DECISION,
+         (CASE WHEN isnan(CNT_PAYMENT) THEN NULL ELSE CNT_PAYMENT END) AS cnt, NAME_CONTRACT_STATUS AS st
   FROM previous_application WHERE SK_ID_CURR IS NOT NULL
 )
 SELECT SK_ID_CURR,
@@ -148,8 +148,8 @@ SELECT SK_ID_CURR, count(*) AS credits FROM bureau WHERE SK_ID_CURR IS NOT NULL
 
 APPLICANT_CREDIT_HISTORY_SQL = f"""
 SELECT a.SK_ID_CURR, a.TARGET,
-  nullif(a.AMT_CREDIT, 'NaN'::DOUBLE)
-    / nullif(nullif(a.AMT_INCOME_TOTAL, 'NaN'::DOUBLE), 0) AS CREDIT_INCOME_RATIO,
+  (CASE WHEN isnan(a.AMT_CREDIT) THEN NULL ELSE a.AMT_CREDIT END)
+    / nullif((CASE WHEN isnan(a.AMT_INCOME_TOTAL) THEN NULL ELSE a.AMT_INCOME_TOTAL END), 0) AS CREDIT_INCOME_RATIO,
   f.* EXCLUDE (SK_ID_CURR)
 FROM application a LEFT JOIN ({BUREAU_FEATURES_SQL}) f ON a.SK_ID_CURR = f.SK_ID_CURR
 """
