@@ -9,7 +9,9 @@ here get exact answers with ordinary shuffles instead:
    sums of weight columns); this aggregate combines map-side.
 2. Range-partition those pairs on ``(group, value)``. Each resulting partition
    is a contiguous run of the sort order, so its id is an ordered bucket.
-   Sampled range bounds only affect balance, never the result.
+   Sampled range bounds only affect balance, never the result. The bucketed
+   table is checkpointed once, because the steps below read it twice and a
+   second range sampling could cut the buckets differently.
 3. Take running sums inside each bucket with a window partitioned by bucket.
 4. Add, per bucket, the totals of all earlier buckets of the same group. That
    table has at most one row per (bucket, group) and is broadcast.
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
+from loanlens.session import reliable_checkpoint
 
 BUCKET = "_bucket"
 
@@ -59,8 +62,9 @@ def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
         distinct = distinct.groupBy(*[col(g) for g in groups], col(value)).agg(*aggs)
 
     order = [col(g) for g in groups] + [col(value)]
-    ranged = (distinct.repartitionByRange(_bucket_count(df, buckets), *order)
-              .withColumn(BUCKET, F.spark_partition_id()))
+    ranged = reliable_checkpoint(
+        distinct.repartitionByRange(_bucket_count(df, buckets), *order)
+        .withColumn(BUCKET, F.spark_partition_id()))
 
     part = [BUCKET] + groups
     inside = Window.partitionBy(*part).orderBy(col(value))

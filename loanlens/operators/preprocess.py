@@ -194,8 +194,9 @@ def collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> di
 
     Each level becomes a column, so the count is bounded by design; a column
     with more than ``max_levels`` levels is refused rather than truncated.
-    Flag names that would differ only by letter case are refused too, since
-    Spark resolves column names case-insensitively.
+    Levels are exact text: ``Higher education`` and ``higher education`` are
+    two levels (callers that select flags by name must rename them first, see
+    :func:`loanlens.plans.preparation.slotted`).
     """
     if not columns:
         return {}
@@ -209,9 +210,6 @@ def collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> di
         levels[r[NAME]].append(r["level"])
     for c in levels:
         levels[c].sort(key=lambda s: s.encode("utf-8"))
-    names = [flag_name(c, lv).lower() for c in columns for lv in levels[c]]
-    if len(names) != len(set(names)):
-        raise ValueError("category flags would collide when letter case is ignored")
     return levels
 
 

@@ -65,3 +65,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(os.path.dirname(path.replace("file:", "", 1)), exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where several branches of a plan must see exactly the same rows
+    (for example a range-partitioned table whose partition ids are used as
+    ordered buckets). Lost executors then re-read the stored files instead of
+    recomputing, so the rows cannot change between branches or retries.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
