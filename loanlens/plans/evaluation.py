@@ -205,3 +205,10 @@ def evaluate_model(scores: DataFrame, threshold: float = credit.EVAL_THRESHOLD)
 def evaluate_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's quality report on all applicants."""
     return evaluate_model(_scores(spark, data_dir))
+
+
+MODEL_SUMMARY_SQL = """
+SELECT count(*) AS features_total, count(*) FILTER (WHERE scaled) AS features_scaled,
+       first(intercept) AS intercept
+FROM risk_model
+"""

@@ -399,3 +399,55 @@ def approx_continuous_columns_job(spark: SparkSession, data_dir: str, lg_k: int
     return est.select(PP.NAME, "distinct_values",
                       (col("distinct_values") > credit.CONTINUOUS_ABOVE).alias("scaled"))
 
+
+
+# --- Reference SQL --------------------------------------------------------------
+
+EMPLOYMENT_SENTINEL_CLEANING_SQL = """
+SELECT SK_ID_CURR, nullif(DAYS_EMPLOYED, 365243) AS DAYS_EMPLOYED,
+       CAST(coalesce(DAYS_EMPLOYED = 365243, false) AS INTEGER) AS DAYS_EMPLOYED_ANOM,
+       nullif(DAYS_EMPLOYED, 365243) / -365.0 AS YEARS_EMPLOYED
+FROM application
+"""
+
+RATIO_FEATURES_SQL = """
+WITH a AS (
+  SELECT SK_ID_CURR,
+         CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END AS credit,
+         CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END AS annuity,
+         CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END AS income,
+         CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END AS fam
+  FROM application
+)
+SELECT SK_ID_CURR, credit / nullif(income, 0) AS CREDIT_INCOME_RATIO,
+       annuity / nullif(income, 0) AS ANNUITY_INCOME_RATIO, credit / nullif(fam, 0) AS CREDIT_PER_PERSON
+FROM a
+"""
+
+MISSING_INDICATORS_SQL = """
+SELECT SK_ID_CURR,
+       CAST(EXT_SOURCE_1 IS NULL OR isnan(EXT_SOURCE_1) AS INTEGER) AS EXT_SOURCE_1_IS_NULL,
+       CAST(EXT_SOURCE_2 IS NULL OR isnan(EXT_SOURCE_2) AS INTEGER) AS EXT_SOURCE_2_IS_NULL,
+       CAST(EXT_SOURCE_3 IS NULL OR isnan(EXT_SOURCE_3) AS INTEGER) AS EXT_SOURCE_3_IS_NULL
+FROM application
+"""
+
+CLEAN_APPLICATION_SQL = f"""
+WITH e AS (
+  SELECT SK_ID_CURR,
+         CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END AS e1,
+         CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END AS e2,
+         CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END AS e3
+  FROM application
+), m AS (SELECT median(e1) AS m1, median(e2) AS m2, median(e3) AS m3 FROM e)
+SELECT s.SK_ID_CURR, s.DAYS_EMPLOYED, s.DAYS_EMPLOYED_ANOM, s.YEARS_EMPLOYED,
+       r.CREDIT_INCOME_RATIO, r.ANNUITY_INCOME_RATIO, r.CREDIT_PER_PERSON,
+       coalesce(e.e1, m.m1) AS EXT_SOURCE_1, coalesce(e.e2, m.m2) AS EXT_SOURCE_2,
+       coalesce(e.e3, m.m3) AS EXT_SOURCE_3,
+       CAST(e.e1 IS NULL AS INTEGER) AS EXT_SOURCE_1_IS_NULL,
+       CAST(e.e2 IS NULL AS INTEGER) AS EXT_SOURCE_2_IS_NULL,
+       CAST(e.e3 IS NULL AS INTEGER) AS EXT_SOURCE_3_IS_NULL
+FROM ({EMPLOYMENT_SENTINEL_CLEANING_SQL}) s
+JOIN ({RATIO_FEATURES_SQL}) r ON s.SK_ID_CURR = r.SK_ID_CURR
+JOIN e ON s.SK_ID_CURR = e.SK_ID_CURR, m
+"""

@@ -113,3 +113,19 @@ def test_one_hot_levels_positions(spark, sf001):
     expected = [(c, lv) for c in strings for lv in sorted(raw[c].dropna().unique(), key=lambda s: s.encode())]
     assert [(r.column_name, r.level) for r in rows] == expected
     assert all(r.flag_column == f"{r.column_name}_{r.level}" for r in rows)
+
+
+SQL_CASES = [
+    (J.employment_sentinel_cleaning_job, J.EMPLOYMENT_SENTINEL_CLEANING_SQL),
+    (J.ratio_features_job, J.RATIO_FEATURES_SQL),
+    (J.missing_indicators_job, J.MISSING_INDICATORS_SQL),
+    (J.clean_application_job, J.CLEAN_APPLICATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cleaning_matches_sql(spark, request, folder, job, sql):
+    from conftest import compare_with_sql
+    data_dir = request.getfixturevalue(folder)
+    compare_with_sql(job(spark, data_dir), data_dir, sql, ["SK_ID_CURR"])
