@@ -16,7 +16,9 @@ here get exact answers with ordinary shuffles instead:
 4. Add, per bucket, the totals of all earlier buckets of the same group. That
    table has at most one row per (bucket, group) and is broadcast.
 
-Everything downstream (medians, quantiles, ranks, AUC, ROC) reads the result.
+The running totals are stored once more, so that everything downstream
+(medians, quantiles, ranks, AUC, ROC) reads a plain table instead of
+re-running the windows in every branch of its plan.
 """
 
 from __future__ import annotations
@@ -92,7 +94,7 @@ def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
     out += [(col(f"_local_{w}") + col(f"_offset_{w}")).alias(f"cum_{w}") for w in names]
     if with_previous:
         out += [F.coalesce(col(f"_lag_{w}"), col(f"_carry_{w}")).alias(f"prev_{w}") for w in names]
-    return joined.select(*out)
+    return reliable_checkpoint(joined.select(*out))
 
 
 def values_at_ranks(cum: DataFrame, groups: Sequence[str], value: str,

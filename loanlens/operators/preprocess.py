@@ -15,6 +15,7 @@ level); applying a fit is a single projection with literal statistics.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from typing import Iterable, Sequence
 
@@ -52,12 +53,6 @@ def long_values(df: DataFrame, columns: Sequence[str], as_double: bool = True) -
     return narrow.unpivot([], [col(c) for c in columns], NAME, VALUE)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per ``(column_name, value)``, the null value included as its own row."""
-    return (long_values(df, columns).groupBy(NAME, VALUE)
-            .agg(F.count(F.lit(1)).alias("rows")))
-
-
 def null_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: ``rows``, ``nulls`` (null or NaN) and ``null_share`` (0 to 1).
 
@@ -77,6 +72,10 @@ def null_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .withColumn("null_share", F.try_divide(col("nulls").cast("double"), col("rows").cast("double"))))
 
 
+PROFILE_SCHEMA = (f"{NAME} string, rows long, values long, nulls long, distinct long, median double, "
+                  "filled_distinct long, mean double, std double")
+
+
 def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Exact per-column statistics of numeric ``columns`` (NaN counts as null).
 
@@ -86,44 +85,51 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
     (distinct values after filling nulls with the median, which adds one value
     when the median is new); ``mean`` and ``std`` (population deviation) of the
     median-filled column.
-    """
-    counts = value_counts(df, columns)
-    present = counts.where(col(VALUE).isNotNull())
-    per_col = counts.groupBy(NAME).agg(
-        F.sum("rows").alias("rows"),
-        F.coalesce(F.sum(F.when(col(VALUE).isNotNull(), col("rows"))), F.lit(0)).alias("values"),
-        F.count(VALUE).alias("distinct"),
-        F.sum(col(VALUE) * col("rows")).alias("_s1"))
 
+    The input is scanned once: its distinct ``(column, value)`` counts are
+    bucketed and stored by :func:`cumulative_totals`. Three small jobs over
+    that stored table then give the counts, the middle values and the centred
+    second moments; only one row per column reaches the driver.
+    """
+    spark = df.sparkSession
+    rows_total = df.count()
+    present = (long_values(df, columns).where(col(VALUE).isNotNull())
+               .groupBy(NAME, VALUE).agg(F.count(F.lit(1)).alias("rows")))
     cum = cumulative_totals(present, [NAME], VALUE, weights=["rows"], buckets=buckets,
-                           pre_aggregated=True)
-    ranks = per_col.where(col("values") > 0).select(
-        NAME, F.floor((col("values") - 1) / 2).cast("long").alias("rank_lo"),
-        F.ceil((col("values") - 1) / 2).cast("long").alias("rank_hi"))
-    targets = (ranks.select(NAME, col("rank_lo").alias("rank"), F.lit("lo").alias("end"))
-               .unionByName(ranks.select(NAME, col("rank_hi").alias("rank"), F.lit("hi").alias("end"))))
-    picked = values_at_ranks(cum, [NAME], VALUE, targets)
-    mids = picked.groupBy(NAME).agg(
-        F.max(F.when(col("end") == "lo", col(VALUE))).alias("lo"),
-        F.max(F.when(col("end") == "hi", col(VALUE))).alias("hi"))
-
-    stats = (per_col.join(mids, NAME, "left")
-             .withColumn("nulls", col("rows") - col("values"))
-             .withColumn("median", (col("lo") + col("hi")) / 2)
-             .withColumn("_new", (col("nulls") > 0) & (col("values") > 0) & (col("lo") != col("hi"))
-                         & (col("median") != col("lo")) & (col("median") != col("hi")))
-             .withColumn("filled_distinct", col("distinct") + F.when(col("_new"), 1).otherwise(0))
-             .withColumn("mean", F.when(col("values") > 0,
-                                        (col("_s1") + col("nulls") * col("median")) / col("rows"))))
-    centred = (present.join(F.broadcast(stats.select(NAME, "mean")), NAME)
-               .groupBy(NAME)
-               .agg(F.sum(col("rows") * F.pow(col(VALUE) - col("mean"), 2)).alias("_ss")))
-    return (stats.join(centred, NAME, "left")
-            .withColumn("std", F.when(col("values") > 0, F.sqrt(
-                (F.coalesce(col("_ss"), F.lit(0.0)) + col("nulls") * F.pow(col("median") - col("mean"), 2))
-                / col("rows"))))
-            .select(NAME, "rows", "values", "nulls", "distinct", "median", "filled_distinct",
-                    "mean", "std"))
+                            pre_aggregated=True)
+    sums = {r[NAME]: r for r in cum.groupBy(NAME).agg(
+        F.sum("rows").alias("values"), F.count(F.lit(1)).alias("distinct"),
+        F.sum(col(VALUE) * col("rows")).alias("s1")).collect()}
+    wanted = []
+    for c, r in sums.items():
+        n = r["values"]
+        wanted += [(c, (n - 1) // 2, "lo"), (c, n // 2, "hi")]
+    mids: dict[str, dict[str, float]] = {}
+    if wanted:
+        targets = spark.createDataFrame(wanted, f"{NAME} string, rank long, end string")
+        for r in values_at_ranks(cum, [NAME], VALUE, targets).collect():
+            mids.setdefault(r[NAME], {})[r["end"]] = r[VALUE]
+    stats = {}
+    for c in columns:
+        r = sums.get(c)
+        n = r["values"] if r else 0
+        nulls = rows_total - n
+        if not n:
+            stats[c] = (c, rows_total, 0, nulls, 0, None, 0, None, None)
+            continue
+        lo, hi = mids[c]["lo"], mids[c]["hi"]
+        median = (lo + hi) / 2
+        new = nulls > 0 and lo != hi and median not in (lo, hi)
+        mean = (r["s1"] + nulls * median) / rows_total
+        stats[c] = [c, rows_total, n, nulls, r["distinct"], median, r["distinct"] + int(new), mean, None]
+    means = [(c, v[7]) for c, v in stats.items() if v[7] is not None]
+    if means:
+        mdf = spark.createDataFrame(means, f"{NAME} string, mean double")
+        for r in (cum.join(F.broadcast(mdf), NAME).groupBy(NAME)
+                  .agg(F.sum(col("rows") * F.pow(col(VALUE) - col("mean"), 2)).alias("ss")).collect()):
+            v = stats[r[NAME]]
+            v[8] = math.sqrt((r["ss"] + v[3] * (v[5] - v[7]) ** 2) / rows_total)
+    return spark.createDataFrame([tuple(stats[c]) for c in columns], PROFILE_SCHEMA)
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> dict[str, float | None]:

@@ -23,7 +23,7 @@ from loanlens.functions.columns import col, equals_flag, null_flag, safe_ratio
 from loanlens.operators import preprocess as PP
 from loanlens.operators import rollup as R
 from loanlens.plans import credit
-from loanlens.session import new_work_dir
+from loanlens.session import new_work_dir, reliable_checkpoint
 from loanlens.sources.csv import scan_csv, sink_csv
 from loanlens.sources.tables import CreditTables
 
@@ -230,11 +230,11 @@ def prepare_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev
                      max_levels: int = credit.MAX_CATEGORY_LEVELS) -> tuple[DataFrame, FeatureState]:
     """Fit the full preparation; returns the wide table (id, label, features) and its state.
 
-    The joined table is persisted while the statistics are fitted, since every
-    fit reads it.
+    The joined table is checkpointed once, since every fit and the final
+    projection read it; this also cuts the lineage back to the raw tables.
     """
     ext = fit_ext_medians(app)
-    joined = joined_features(app, bureau, balance, prev, ext)
+    joined = reliable_checkpoint(joined_features(app, bureau, balance, prev, ext))
     strings = PP.string_columns(joined, ID_AND_LABEL)
     levels = PP.collect_levels(joined, strings, max_levels)
     encoded = PP.one_hot_encode(joined, levels)

@@ -19,7 +19,7 @@ from loanlens.operators import preprocess as PP
 from loanlens.plans import credit
 from loanlens.plans.preparation import (ID_AND_LABEL, FeatureState, fit_ext_medians, fit_feature_state,
                                         joined_features, prepare_features, sentinel_columns)
-from loanlens.session import new_work_dir
+from loanlens.session import new_work_dir, reliable_checkpoint
 from loanlens.sources.bundle import BundleFeature, ModelBundle
 from loanlens.sources.tables import CreditTables
 
@@ -113,7 +113,7 @@ def train_model_leak_free_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = spark.read.parquet(f"{out}/sides")
     train_app = app.join(sides.where(col("side") == "train"), credit.APP_KEY, "left_semi")
     ext = fit_ext_medians(train_app)
-    joined = joined_features(app, t.bureau, t.bureau_balance, t.previous, ext)
+    joined = reliable_checkpoint(joined_features(app, t.bureau, t.bureau_balance, t.previous, ext))
     train_joined = joined.join(sides.where(col("side") == "train"), credit.APP_KEY, "left_semi")
     levels = PP.collect_levels(train_joined, PP.string_columns(train_joined, ID_AND_LABEL),
                                credit.MAX_CATEGORY_LEVELS)
