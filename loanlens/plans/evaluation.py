@@ -69,8 +69,15 @@ def score_with_bundle(inputs: DataFrame, bundle: ModelBundle) -> DataFrame:
 
 
 def score_applicants(t: CreditTables, bundle: ModelBundle | None = None) -> DataFrame:
+    """Every applicant scored with ``bundle`` (by default the stored risk model).
+
+    The external scores are left unfilled when the inputs are built: their
+    median over all applicants is exactly the value the cleaning step would
+    fill in, so one median pass over the model inputs serves both steps.
+    """
     bundle = bundle or ModelBundle.from_frame(t.risk_model)
-    inputs = applicant_inputs(t.application, t.bureau, t.bureau_balance, t.previous, bundle.names)
+    inputs = applicant_inputs(t.application, t.bureau, t.bureau_balance, t.previous, bundle.names,
+                              ext_medians={})
     return score_with_bundle(inputs, bundle)
 
 

@@ -201,18 +201,31 @@ def joined_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev:
     return R.attach(with_bureau, R.previous_features(prev))
 
 
-def fit_feature_state(encoded: DataFrame, ext_medians: dict, levels: dict[str, list[str]],
+def fit_feature_state(encoded: DataFrame, levels: dict[str, list[str]],
+                      filled_first: tuple = credit.EXT_SOURCES,
                       sparse_threshold: float = credit.SPARSE_THRESHOLD,
                       continuous_above: int = credit.CONTINUOUS_ABOVE) -> FeatureState:
-    """Fit pruning, imputation and scaling on an encoded table (exact names)."""
+    """Fit cleaning fills, pruning, imputation and scaling in one profile pass.
+
+    ``encoded`` holds the columns of ``filled_first`` (the external scores) as
+    read, not yet filled. Their exact median is the cleaning fill; and since
+    filling a column with its own median keeps that median, adds the median as
+    at most one new value and leaves no null, the same pass gives every
+    statistic the later steps need: null shares (zero for a filled column),
+    fill values, distinct counts after filling, means and deviations.
+    """
     names = [c for c in encoded.columns if c not in ID_AND_LABEL]
     slots, where = slotted(encoded)
-    slots = slots.persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = [where[c] for c in names]
-    shares = {r[PP.NAME]: r["null_share"] for r in PP.null_shares(slots, candidates).collect()}
-    kept = [c for c in names if not (shares[where[c]] is not None and shares[where[c]] > sparse_threshold)]
-    prof = {r[PP.NAME]: r for r in PP.numeric_profile(slots, [where[c] for c in kept]).collect()}
-    slots.unpersist()
+    prof = {r[PP.NAME]: r for r in PP.numeric_profile(slots, [where[c] for c in names]).collect()}
+    ext = {c: prof[where[c]]["median"] for c in filled_first if c in where}
+
+    def null_share(c: str) -> float:
+        p = prof[where[c]]
+        if c in ext and ext[c] is not None:
+            return 0.0
+        return p["nulls"] / p["rows"] if p["rows"] else 0.0
+
+    kept = [c for c in names if not null_share(c) > sparse_threshold]
     flag_source = {PP.flag_name(c, lv): (c, lv) for c in levels for lv in levels[c]}
     columns = physical_names(kept)
     feats = []
@@ -223,22 +236,20 @@ def fit_feature_state(encoded: DataFrame, ext_medians: dict, levels: dict[str, l
         src, lv = flag_source.get(name, (None, None))
         feats.append(Feature(i, name, p["median"], bool(scaled),
                              p["mean"] if scaled else None, std if scaled else None, src, lv, columns[i]))
-    return FeatureState(dict(ext_medians), tuple(feats))
+    return FeatureState(ext, tuple(feats))
 
 
 def prepare_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev: DataFrame,
                      max_levels: int = credit.MAX_CATEGORY_LEVELS) -> tuple[DataFrame, FeatureState]:
     """Fit the full preparation; returns the wide table (id, label, features) and its state.
 
-    The joined table is checkpointed once, since every fit and the final
+    The joined table is checkpointed once, since the fits and the final
     projection read it; this also cuts the lineage back to the raw tables.
     """
-    ext = fit_ext_medians(app)
-    joined = reliable_checkpoint(joined_features(app, bureau, balance, prev, ext))
-    strings = PP.string_columns(joined, ID_AND_LABEL)
-    levels = PP.collect_levels(joined, strings, max_levels)
+    joined = reliable_checkpoint(joined_features(app, bureau, balance, prev, {}))
+    levels = PP.collect_levels(joined, PP.string_columns(joined, ID_AND_LABEL), max_levels)
     encoded = PP.one_hot_encode(joined, levels)
-    state = fit_feature_state(encoded, ext, levels)
+    state = fit_feature_state(encoded, levels)
     return state.apply(encoded), state
 
 
@@ -394,8 +405,12 @@ def approx_continuous_columns_job(spark: SparkSession, data_dir: str, lg_k: int
     cols = _model_columns(app)
     filled = PP.median_impute(app.select(*[col(c) for c in cols]), PP.exact_medians(app, cols))
     long = PP.long_values(filled, cols)
-    est = (long.groupBy(PP.NAME)
-           .agg(F.hll_sketch_estimate(F.hll_sketch_agg(PP.VALUE, lg_k)).alias("distinct_values")))
+    # the sketch takes integers: a 64-bit hash of each double stands for the value
+    est = (long.where(col(PP.VALUE).isNotNull()).groupBy(PP.NAME)
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(PP.VALUE), lg_k)).alias("distinct_values")))
+    names = spark.createDataFrame([(c,) for c in cols], f"{PP.NAME} string")
+    est = names.join(est, PP.NAME, "left").select(
+        PP.NAME, F.coalesce(col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"))
     return est.select(PP.NAME, "distinct_values",
                       (col("distinct_values") > credit.CONTINUOUS_ABOVE).alias("scaled"))
 

@@ -19,6 +19,7 @@ from loanlens.operators import preprocess as PP
 from loanlens.plans import credit
 from loanlens.plans.preparation import (ID_AND_LABEL, FeatureState, fit_ext_medians, fit_feature_state,
                                         joined_features, prepare_features, sentinel_columns)
+
 from loanlens.session import new_work_dir, reliable_checkpoint
 from loanlens.sources.bundle import BundleFeature, ModelBundle
 from loanlens.sources.tables import CreditTables
@@ -29,7 +30,8 @@ LOGISTIC_FEATURES = ("EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "EXT_SOURCE
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 80/20 split of applicants that keeps the default rate on both sides."""
     app = CreditTables(spark, data_dir).application.select(credit.APP_KEY, credit.LABEL)
-    return ML.stratified_split(app, credit.APP_KEY, credit.LABEL, credit.TEST_SIZE, credit.SPLIT_SEED)
+    return (ML.stratified_split(app, credit.APP_KEY, credit.LABEL, credit.TEST_SIZE, credit.SPLIT_SEED)
+            .select(credit.APP_KEY, credit.LABEL, "side"))
 
 
 def balanced_class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def fit_and_score(wide: DataFrame, state: FeatureState, out_dir: str, C: float =
     columns = [f.column for f in state.features]
     train = ML.balanced_weights(split.where(col("side") == "train"), credit.LABEL)
     coef, intercept = ML.fit_logistic(train, columns, credit.LABEL, "weight", credit.APP_KEY, C=C,
-                                      tol=1e-9, max_iter=500)
+                                      tol=1e-4, max_iter=300)
     linear = ModelBundle(tuple(BundleFeature(i, c, False, None, None, w) for i, (c, w) in enumerate(zip(columns, coef))),
                          intercept)
     test = split.where(col("side") == "test").select(
@@ -111,13 +113,11 @@ def train_model_leak_free_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                 credit.TEST_SIZE, credit.SPLIT_SEED).select(credit.APP_KEY, "side")
     sides.write.mode("errorifexists").parquet(f"{out}/sides")
     sides = spark.read.parquet(f"{out}/sides")
-    train_app = app.join(sides.where(col("side") == "train"), credit.APP_KEY, "left_semi")
-    ext = fit_ext_medians(train_app)
-    joined = reliable_checkpoint(joined_features(app, t.bureau, t.bureau_balance, t.previous, ext))
+    joined = reliable_checkpoint(joined_features(app, t.bureau, t.bureau_balance, t.previous, {}))
     train_joined = joined.join(sides.where(col("side") == "train"), credit.APP_KEY, "left_semi")
     levels = PP.collect_levels(train_joined, PP.string_columns(train_joined, ID_AND_LABEL),
                                credit.MAX_CATEGORY_LEVELS)
-    state = fit_feature_state(PP.one_hot_encode(train_joined, levels), ext, levels)
+    state = fit_feature_state(PP.one_hot_encode(train_joined, levels), levels)
     wide = state.apply(PP.one_hot_encode(joined, levels))
     wide.write.mode("errorifexists").parquet(f"{out}/features")
     return fit_and_score(spark.read.parquet(f"{out}/features"), state, out)
