@@ -40,6 +40,70 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def ordered_buckets(distinct: DataFrame, groups: Sequence[str], value: str,
+                    buckets: int | None = None) -> DataFrame:
+    """Range-partition rows on ``(groups, value)`` and store them with their bucket id.
+
+    Buckets are contiguous runs of the sort order. The table is checkpointed,
+    so every later reader sees the same cut even if the range bounds would be
+    sampled differently on a second run.
+    """
+    order = [col(g) for g in groups] + [col(value)]
+    return reliable_checkpoint(
+        distinct.repartitionByRange(_bucket_count(distinct, buckets), *order)
+        .withColumn(BUCKET, F.spark_partition_id()))
+
+
+def select_ranks(distinct: DataFrame, group: str, value: str, weight: str,
+                 ranks: dict, buckets: int | None = None, extra_sums: dict | None = None):
+    """Values at given zero-based ranks per group, found bucket by bucket.
+
+    ``distinct`` holds one row per ``(group, value)`` with a count ``weight``.
+    One small job collects each bucket's total per group; the driver locates
+    the bucket of every wanted rank; a second job sorts only those buckets.
+    ``ranks`` maps group -> callable(n) returning ``{tag: rank}``. Returns
+    ``(per_group, picked)``: per group its total ``n``, distinct count and any
+    ``extra_sums`` (name -> Column summed per bucket), and per group the value
+    at each tag.
+    """
+    ranged = ordered_buckets(distinct.where(col(value).isNotNull()), [group], value, buckets)
+    extra_sums = extra_sums or {}
+    rows = ranged.groupBy(BUCKET, group).agg(
+        F.sum(col(weight)).alias("_t"), F.count(F.lit(1)).alias("_d"),
+        *[F.sum(e).alias(k) for k, e in extra_sums.items()]).collect()
+    per_group: dict = {}
+    spans: dict = {}
+    for r in sorted(rows, key=lambda r: (r[group], r[BUCKET])):
+        g = r[group]
+        acc = per_group.setdefault(g, {"n": 0, "distinct": 0, **{k: 0.0 for k in extra_sums}})
+        spans.setdefault(g, []).append((r[BUCKET], acc["n"], r["_t"]))
+        acc["n"] += r["_t"]
+        acc["distinct"] += r["_d"]
+        for k in extra_sums:
+            acc[k] += r[k] or 0.0
+    wanted = []
+    for g, acc in per_group.items():
+        for tag, rank in ranks(acc["n"]).items():
+            for b, start, total in spans[g]:
+                if start <= rank < start + total:
+                    wanted.append((b, g, rank - start, tag))
+                    break
+    picked: dict = {}
+    if wanted:
+        spark = distinct.sparkSession
+        gtype = distinct.schema[group].dataType.simpleString()
+        targets = spark.createDataFrame(wanted, f"{BUCKET} int, `{group}` {gtype}, _r long, _tag string")
+        inside = Window.partitionBy(BUCKET, group).orderBy(col(value)) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = (ranged.join(F.broadcast(targets.select(BUCKET, group).distinct()), [BUCKET, group], "left_semi")
+                 .withColumn("_cum", F.sum(col(weight)).over(inside)))
+        hits = local.join(F.broadcast(targets), [BUCKET, group]).where(
+            (col("_cum") - col(weight) <= col("_r")) & (col("_r") < col("_cum")))
+        for r in hits.select(group, "_tag", value).collect():
+            picked.setdefault(r[group], {})[r["_tag"]] = r[value]
+    return per_group, picked, ranged
+
+
 def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
                       weights: Sequence[str] | None = None, buckets: int | None = None,
                       with_previous: bool = False, pre_aggregated: bool = False) -> DataFrame:
@@ -62,11 +126,7 @@ def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
     distinct = df.where(col(value).isNotNull())
     if not pre_aggregated:
         distinct = distinct.groupBy(*[col(g) for g in groups], col(value)).agg(*aggs)
-
-    order = [col(g) for g in groups] + [col(value)]
-    ranged = reliable_checkpoint(
-        distinct.repartitionByRange(_bucket_count(df, buckets), *order)
-        .withColumn(BUCKET, F.spark_partition_id()))
+    ranged = ordered_buckets(distinct, groups, value, buckets)
 
     part = [BUCKET] + groups
     inside = Window.partitionBy(*part).orderBy(col(value))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, equals_flag, is_float_type, is_numeric_type, is_string_type
-from loanlens.operators.ordered import cumulative_totals, values_at_ranks
+from loanlens.operators.ordered import select_ranks
 
 NAME = "column_name"
 VALUE = "value"
@@ -76,7 +76,8 @@ PROFILE_SCHEMA = (f"{NAME} string, rows long, values long, nulls long, distinct
                   "filled_distinct long, mean double, std double")
 
 
-def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> DataFrame:
+def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None = None,
+                    moments: bool = True) -> DataFrame:
     """Exact per-column statistics of numeric ``columns`` (NaN counts as null).
 
     One row per column with: ``rows``; ``values`` (non-null) and ``nulls``;
@@ -84,48 +85,45 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
     middle values for an even count; null with no value); ``filled_distinct``
     (distinct values after filling nulls with the median, which adds one value
     when the median is new); ``mean`` and ``std`` (population deviation) of the
-    median-filled column.
-
-    The input is scanned once: its distinct ``(column, value)`` counts are
-    bucketed and stored by :func:`cumulative_totals`. Three small jobs over
-    that stored table then give the counts, the middle values and the centred
-    second moments; only one row per column reaches the driver.
+    median-filled column (null unless ``moments``).
+
+    The input is scanned once: its distinct ``(column, value)`` counts, plus
+    one marker row that counts the input rows, are range-bucketed and stored.
+    Small jobs over that stored table then give the per-bucket totals, the two
+    middle values (sorting only the buckets that hold them) and, with
+    ``moments``, the centred second moments. Only one row per column and
+    bucket reaches the driver.
     """
     spark = df.sparkSession
-    rows_total = df.count()
-    present = (long_values(df, columns).where(col(VALUE).isNotNull())
+    marker = "\u0000rows"
+    long = long_values(df, columns)
+    counted = long.where(col(NAME) == F.lit(columns[0])).select(F.lit(marker).alias(NAME), F.lit(0.0).alias(VALUE))
+    present = (long.where(col(VALUE).isNotNull()).unionByName(counted)
                .groupBy(NAME, VALUE).agg(F.count(F.lit(1)).alias("rows")))
-    cum = cumulative_totals(present, [NAME], VALUE, weights=["rows"], buckets=buckets,
-                            pre_aggregated=True)
-    sums = {r[NAME]: r for r in cum.groupBy(NAME).agg(
-        F.sum("rows").alias("values"), F.count(F.lit(1)).alias("distinct"),
-        F.sum(col(VALUE) * col("rows")).alias("s1")).collect()}
-    wanted = []
-    for c, r in sums.items():
-        n = r["values"]
-        wanted += [(c, (n - 1) // 2, "lo"), (c, n // 2, "hi")]
-    mids: dict[str, dict[str, float]] = {}
-    if wanted:
-        targets = spark.createDataFrame(wanted, f"{NAME} string, rank long, end string")
-        for r in values_at_ranks(cum, [NAME], VALUE, targets).collect():
-            mids.setdefault(r[NAME], {})[r["end"]] = r[VALUE]
+
+    def middle(n: int) -> dict:
+        return {"lo": (n - 1) // 2, "hi": n // 2} if n else {}
+
+    sums, mids, stored = select_ranks(present, NAME, VALUE, "rows", middle, buckets,
+                                      {"s1": col(VALUE) * col("rows")})
+    rows_total = sums.get(marker, {"n": 0})["n"]
     stats = {}
     for c in columns:
         r = sums.get(c)
-        n = r["values"] if r else 0
+        n = r["n"] if r else 0
         nulls = rows_total - n
         if not n:
-            stats[c] = (c, rows_total, 0, nulls, 0, None, 0, None, None)
+            stats[c] = [c, rows_total, 0, nulls, 0, None, 0, None, None]
             continue
         lo, hi = mids[c]["lo"], mids[c]["hi"]
         median = (lo + hi) / 2
         new = nulls > 0 and lo != hi and median not in (lo, hi)
-        mean = (r["s1"] + nulls * median) / rows_total
+        mean = (r["s1"] + nulls * median) / rows_total if moments else None
         stats[c] = [c, rows_total, n, nulls, r["distinct"], median, r["distinct"] + int(new), mean, None]
     means = [(c, v[7]) for c, v in stats.items() if v[7] is not None]
-    if means:
+    if moments and means:
         mdf = spark.createDataFrame(means, f"{NAME} string, mean double")
-        for r in (cum.join(F.broadcast(mdf), NAME).groupBy(NAME)
+        for r in (stored.join(F.broadcast(mdf), NAME).groupBy(NAME)
                   .agg(F.sum(col("rows") * F.pow(col(VALUE) - col("mean"), 2)).alias("ss")).collect()):
             v = stats[r[NAME]]
             v[8] = math.sqrt((r["ss"] + v[3] * (v[5] - v[7]) ** 2) / rows_total)
@@ -134,7 +132,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
 
 def exact_medians(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> dict[str, float | None]:
     """Exact median per column, collected (one value per column)."""
-    prof = numeric_profile(df, columns, buckets).select(NAME, "median").collect()
+    prof = numeric_profile(df, columns, buckets, moments=False).select(NAME, "median").collect()
     found = {r[NAME]: r["median"] for r in prof}
     return {c: found.get(c) for c in columns}
 
