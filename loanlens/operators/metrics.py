@@ -113,7 +113,9 @@ def roc_auc(df: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -
     return agg.select(*[col(g) for g in groups],
                       F.when((col("positives") > 0) & (col("negatives") > 0),
                              col("_wins") / (col("positives").cast("double") * col("negatives")))
-                      .alias("auc"), "positives", "negatives")
+                      .alias("auc"),
+                      F.coalesce(col("positives"), F.lit(0)).alias("positives"),
+                      F.coalesce(col("negatives"), F.lit(0)).alias("negatives"))
 
 
 def approx_roc_auc(df: DataFrame, label: str, score: str, bins: int = 1 << 16) -> DataFrame:
@@ -143,7 +145,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     its step from the previous candidate equals its step to the next one.
     """
     cum = cumulative_totals(_score_histogram(df, label, score, []), [], "score", weights=["pos", "neg"],
-                            with_previous=True)
+                            with_previous=True, store=True)
     totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     points = cum.crossJoin(F.broadcast(totals)).select(
         "score", "pos", "neg", "prev_pos", "prev_neg", "P", "N",

@@ -16,9 +16,8 @@ here get exact answers with ordinary shuffles instead:
 4. Add, per bucket, the totals of all earlier buckets of the same group. That
    table has at most one row per (bucket, group) and is broadcast.
 
-The running totals are stored once more, so that everything downstream
-(medians, quantiles, ranks, AUC, ROC) reads a plain table instead of
-re-running the windows in every branch of its plan.
+Callers that read the running totals in several branches can store them
+once more, so that the windows do not run again in every branch.
 """
 
 from __future__ import annotations
@@ -106,7 +105,8 @@ def select_ranks(distinct: DataFrame, group: str, value: str, weight: str,
 
 def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
                       weights: Sequence[str] | None = None, buckets: int | None = None,
-                      with_previous: bool = False, pre_aggregated: bool = False) -> DataFrame:
+                      with_previous: bool = False, pre_aggregated: bool = False,
+                      store: bool = False) -> DataFrame:
     """Running totals per distinct value, in ascending value order within each group.
 
     Returns one row per distinct non-null ``(groups..., value)`` with, for each
@@ -117,7 +117,9 @@ def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
 
     Group columns must not be null; rows with a null value are ignored. With
     ``pre_aggregated`` the input already holds one row per ``(groups, value)``
-    with its weight columns, and the first aggregation is skipped.
+    with its weight columns, and the first aggregation is skipped. With
+    ``store`` the result is checkpointed too, for callers that read it in
+    several branches of one plan.
     """
     groups = list(groups)
     names = list(weights) if weights else ["rows"]
@@ -154,7 +156,8 @@ def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
     out += [(col(f"_local_{w}") + col(f"_offset_{w}")).alias(f"cum_{w}") for w in names]
     if with_previous:
         out += [F.coalesce(col(f"_lag_{w}"), col(f"_carry_{w}")).alias(f"prev_{w}") for w in names]
-    return reliable_checkpoint(joined.select(*out))
+    result = joined.select(*out)
+    return reliable_checkpoint(result) if store else result
 
 
 def values_at_ranks(cum: DataFrame, groups: Sequence[str], value: str,
@@ -183,7 +186,7 @@ def group_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     even count it is the mean of the two middle values.
     """
     groups = list(groups)
-    cum = cumulative_totals(df, groups, value, buckets=buckets)
+    cum = cumulative_totals(df, groups, value, buckets=buckets, store=True)
     counts = cum.groupBy(*[col(g) for g in groups]).agg(F.sum("rows").alias("n"))
     rows = []
     for i, p in enumerate(probabilities):

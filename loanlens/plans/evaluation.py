@@ -21,7 +21,7 @@ from loanlens.operators import preprocess as PP
 from loanlens.operators import rollup as R
 from loanlens.plans import credit
 from loanlens.plans.preparation import CLEAN_ADDED, clean_applicants, fit_ext_medians
-from loanlens.session import new_work_dir
+from loanlens.session import new_work_dir, reliable_checkpoint
 from loanlens.sources.bundle import ModelBundle
 from loanlens.sources.tables import CreditTables
 
@@ -210,8 +210,11 @@ def evaluate_model(scores: DataFrame, threshold: float = credit.EVAL_THRESHOLD)
 
 
 def evaluate_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model's quality report on all applicants."""
-    return evaluate_model(_scores(spark, data_dir))
+    """The stored model's quality report on all applicants.
+
+    The scores are stored once, since the report reads them three times.
+    """
+    return evaluate_model(reliable_checkpoint(_scores(spark, data_dir)))
 
 
 MODEL_SUMMARY_SQL = """

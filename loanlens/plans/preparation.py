@@ -255,10 +255,16 @@ def prepare_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev
 
 def to_long(wide: DataFrame, state: FeatureState) -> DataFrame:
     """One row per applicant and feature (exact name), its value and whether it was scaled."""
-    cells = [F.struct(F.lit(f.feature).alias("feature"), col(f.column).cast("double").alias("value"),
-                      F.lit(f.scaled).alias("scaled")) for f in state.features]
-    return (wide.select(*ID_AND_LABEL, F.explode(F.array(*cells)).alias("_cell"))
-            .select(*ID_AND_LABEL, "_cell.feature", "_cell.value", "_cell.scaled"))
+    long = wide.unpivot(list(ID_AND_LABEL), [col(f.column).cast("double") for f in state.features],
+                        "feature", "value")
+    renamed = {f.column: f.feature for f in state.features if f.column != f.feature}
+    name = col("feature")
+    if renamed:
+        lookup = F.create_map(*[F.lit(x) for kv in renamed.items() for x in kv])
+        name = F.coalesce(F.element_at(lookup, col("feature")), col("feature"))
+    scaled = [f.feature for f in state.features if f.scaled]
+    return long.select(*ID_AND_LABEL, name.alias("feature"), "value").withColumn(
+        "scaled", col("feature").isin(scaled))
 
 
 # --- Jobs ---------------------------------------------------------------------

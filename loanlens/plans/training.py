@@ -72,8 +72,9 @@ def bundle_from_fit(state: FeatureState, coef: list[float], intercept: float) ->
 def fit_and_score(wide: DataFrame, state: FeatureState, out_dir: str, C: float = credit.PENALTY_C):
     """Split the wide table, fit on the training side, score the test side, save the bundle."""
     spark = wide.sparkSession
-    split = ML.stratified_split(wide, credit.APP_KEY, credit.LABEL, credit.TEST_SIZE, credit.SPLIT_SEED)
-    split = split.persist()
+    sides = ML.stratified_split(wide.select(credit.APP_KEY, credit.LABEL), credit.APP_KEY, credit.LABEL,
+                                credit.TEST_SIZE, credit.SPLIT_SEED).select(credit.APP_KEY, "side")
+    split = wide.join(sides, credit.APP_KEY).persist()
     columns = [f.column for f in state.features]
     train = ML.balanced_weights(split.where(col("side") == "train"), credit.LABEL)
     coef, intercept = ML.fit_logistic(train, columns, credit.LABEL, "weight", credit.APP_KEY, C=C,
