@@ -346,10 +346,15 @@ def one_hot_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applicant table with every string column replaced by 0/1 level flags."""
+    """The applicant table with every string column replaced by 0/1 level flags.
+
+    A flag whose name equals an earlier one when letter case is ignored gets a
+    ``#position`` suffix, so that the result can be written and selected.
+    """
     app = CreditTables(spark, data_dir).application
     strings = PP.string_columns(app, ID_AND_LABEL)
-    return PP.one_hot_encode(app, PP.collect_levels(app, strings, credit.MAX_CATEGORY_LEVELS))
+    encoded = PP.one_hot_encode(app, PP.collect_levels(app, strings, credit.MAX_CATEGORY_LEVELS))
+    return encoded.toDF(*physical_names(encoded.columns))
 
 
 def export_feature_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
