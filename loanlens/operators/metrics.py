@@ -45,9 +45,14 @@ def serving_decision(score: Column, approve_upto: float = credit.SERVE_APPROVE_U
             .otherwise(F.lit(credit.REJECT)))
 
 
+def binarize_scores(score: Column, threshold: float) -> Column:
+    """1 when ``score >= threshold`` (the cut itself predicts default), else 0."""
+    return (score >= threshold).cast("int")
+
+
 def confusion_counts(df: DataFrame, label: str, score: str, threshold: float) -> DataFrame:
     """One row with tn, fp, fn, tp at ``score >= threshold`` (one aggregate)."""
-    pred = col(score) >= threshold
+    pred = binarize_scores(col(score), threshold) == 1
     pos = col(label) == 1
     return df.agg(F.count_if(~pos & ~pred).alias("tn"), F.count_if(~pos & pred).alias("fp"),
                   F.count_if(pos & ~pred).alias("fn"), F.count_if(pos & pred).alias("tp"))

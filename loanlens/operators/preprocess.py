@@ -130,6 +130,25 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
     return spark.createDataFrame([tuple(stats[c]) for c in columns], PROFILE_SCHEMA)
 
 
+def drop_sparse_columns(df: DataFrame, threshold: float, exclude: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Drop the columns whose null share (NaN included) is strictly above ``threshold``.
+
+    One aggregate counts the nulls of every column; returns the narrowed table
+    and the dropped names.
+    """
+    skip = set(exclude)
+    candidates = [c for c in df.columns if c not in skip]
+    shares = {r[NAME]: r["null_share"] for r in null_shares(df, candidates).collect()}
+    dropped = [c for c in candidates if shares[c] is not None and shares[c] > threshold]
+    return df.select(*[col(c) for c in df.columns if c not in dropped]), dropped
+
+
+def select_continuous(profile: DataFrame, above: int) -> list[str]:
+    """Columns of a :func:`numeric_profile` with strictly more than ``above``
+    distinct values after median filling."""
+    return [r[NAME] for r in profile.where(col("filled_distinct") > above).select(NAME).collect()]
+
+
 def exact_medians(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> dict[str, float | None]:
     """Exact median per column, collected (one value per column)."""
     prof = numeric_profile(df, columns, buckets, moments=False).select(NAME, "median").collect()

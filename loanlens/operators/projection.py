@@ -1,0 +1,35 @@
+"""Row filters and column selections used around the feature table."""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from loanlens.functions.columns import col
+
+
+def filter_rows(df: DataFrame, predicate: Column, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows matching ``predicate``, optionally narrowed to ``columns``.
+
+    Both the filter and the selection reach the Parquet scan (pushed filters
+    and a pruned read schema).
+    """
+    out = df.where(predicate)
+    return out.select(*[col(c) for c in columns]) if columns is not None else out
+
+
+def select_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The given feature columns, in the given (stored) order."""
+    return df.select(*[col(c) for c in features])
+
+
+def feature_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
+    """Every column except the id and label, in table order."""
+    skip = set(exclude)
+    return [c for c in df.columns if c not in skip]
+
+
+def assemble_feature_table(df: DataFrame, key: str, label: str, features: Sequence[str]) -> DataFrame:
+    """Id and label first, then the features: one projection, no join."""
+    return df.select(col(key), col(label), *[col(c) for c in features])

@@ -129,3 +129,11 @@ def test_cleaning_matches_sql(spark, request, folder, job, sql):
     from conftest import compare_with_sql
     data_dir = request.getfixturevalue(folder)
     compare_with_sql(job(spark, data_dir), data_dir, sql, ["SK_ID_CURR"])
+
+
+def test_drop_sparse_and_continuous_helpers(spark):
+    rows = [(i, None if i < 14 else 1.0, float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, sparse double, many double")
+    kept, dropped = PP.drop_sparse_columns(df.where("id < 20"), 0.65, ["id"])
+    assert dropped == ["sparse"] and kept.columns == ["id", "many"]
+    assert PP.select_continuous(PP.numeric_profile(df, ["sparse", "many"]), 50) == ["many"]
