@@ -22,7 +22,7 @@ once more, so that the windows do not run again in every branch.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,16 +54,16 @@ def ordered_buckets(distinct: DataFrame, groups: Sequence[str], value: str,
 
 
 def select_ranks(distinct: DataFrame, group: str, value: str, weight: str,
-                 ranks: dict, buckets: int | None = None, extra_sums: dict | None = None):
+                 ranks: Callable[[int], dict], buckets: int | None = None, extra_sums: dict | None = None):
     """Values at given zero-based ranks per group, found bucket by bucket.
 
     ``distinct`` holds one row per ``(group, value)`` with a count ``weight``.
     One small job collects each bucket's total per group; the driver locates
     the bucket of every wanted rank; a second job sorts only those buckets.
-    ``ranks`` maps group -> callable(n) returning ``{tag: rank}``. Returns
-    ``(per_group, picked)``: per group its total ``n``, distinct count and any
-    ``extra_sums`` (name -> Column summed per bucket), and per group the value
-    at each tag.
+    ``ranks(n)`` returns ``{tag: rank}`` for a group of ``n`` rows. Returns
+    ``(per_group, picked, stored)``: per group its total ``n``, distinct count
+    and any ``extra_sums`` (name -> Column summed per bucket); per group the
+    value at each tag; and the stored bucketed table for further passes.
     """
     ranged = ordered_buckets(distinct.where(col(value).isNotNull()), [group], value, buckets)
     extra_sums = extra_sums or {}
