@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
-from loanlens.operators.ordered import cumulative_totals, values_at_ranks
+from loanlens.operators.ordered import select_ranks
 
 
 def split_quotas(class_counts: dict, test_size: float) -> dict:
@@ -55,20 +55,23 @@ def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2
     """``df`` with a ``side`` column, 'train' or 'test', keeping class shares.
 
     Class counts (one row per class) are collected to size the quotas; each
-    class's cut is the key at rank ``quota - 1`` of its hash order.
+    class's cut is the key at rank ``quota - 1`` of its hash order, found by
+    sorting only the range bucket that holds it. Keys are unique per row, so
+    the comparison with the cut selects exactly the quota.
     """
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     quotas = split_quotas(counts, test_size)
     keyed = df.withColumn("_split_key", split_key(key, seed))
-    wanted = [(c, q - 1) for c, q in quotas.items() if q > 0]
+    wanted = {c: q - 1 for c, q in quotas.items() if q > 0}
     side = F.lit("train")
     if wanted:
         spark = df.sparkSession
+        keys = keyed.select(label, "_split_key", F.lit(1).cast("long").alias("rows"))
+        _, picked, _ = select_ranks(keys, label, "_split_key", "rows",
+                                    lambda c, n: {"cut": wanted[c]} if c in wanted else {})
         label_type = df.schema[label].dataType.simpleString()
-        targets = spark.createDataFrame(wanted, f"`{label}` {label_type}, rank long")
-        cum = cumulative_totals(keyed.select(label, "_split_key"), [label], "_split_key")
-        cuts = values_at_ranks(cum, [label], "_split_key", targets).select(
-            label, col("_split_key").alias("_cut"))
+        cuts = spark.createDataFrame([(c, v["cut"]) for c, v in picked.items()],
+                                     f"`{label}` {label_type}, _cut string")
         keyed = keyed.join(F.broadcast(cuts), label, "left")
         side = F.when(col("_cut").isNotNull() & (col("_split_key") <= col("_cut")), F.lit("test")) \
             .otherwise(F.lit("train"))

@@ -54,13 +54,14 @@ def ordered_buckets(distinct: DataFrame, groups: Sequence[str], value: str,
 
 
 def select_ranks(distinct: DataFrame, group: str, value: str, weight: str,
-                 ranks: Callable[[int], dict], buckets: int | None = None, extra_sums: dict | None = None):
+                 ranks: Callable[[object, int], dict], buckets: int | None = None,
+                 extra_sums: dict | None = None):
     """Values at given zero-based ranks per group, found bucket by bucket.
 
     ``distinct`` holds one row per ``(group, value)`` with a count ``weight``.
     One small job collects each bucket's total per group; the driver locates
     the bucket of every wanted rank; a second job sorts only those buckets.
-    ``ranks(n)`` returns ``{tag: rank}`` for a group of ``n`` rows. Returns
+    ``ranks(group, n)`` returns ``{tag: rank}`` for a group of ``n`` rows. Returns
     ``(per_group, picked, stored)``: per group its total ``n``, distinct count
     and any ``extra_sums`` (name -> Column summed per bucket); per group the
     value at each tag; and the stored bucketed table for further passes.
@@ -82,7 +83,7 @@ def select_ranks(distinct: DataFrame, group: str, value: str, weight: str,
             acc[k] += r[k] or 0.0
     wanted = []
     for g, acc in per_group.items():
-        for tag, rank in ranks(acc["n"]).items():
+        for tag, rank in ranks(g, acc["n"]).items():
             for b, start, total in spans[g]:
                 if start <= rank < start + total:
                     wanted.append((b, g, rank - start, tag))

@@ -101,7 +101,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
     present = (long.where(col(VALUE).isNotNull()).unionByName(counted)
                .groupBy(NAME, VALUE).agg(F.count(F.lit(1)).alias("rows")))
 
-    def middle(n: int) -> dict:
+    def middle(_column: str, n: int) -> dict:
         return {"lo": (n - 1) // 2, "hi": n // 2} if n else {}
 
     sums, mids, stored = select_ranks(present, NAME, VALUE, "rows", middle, buckets,
@@ -223,14 +223,14 @@ def collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> di
     """
     if not columns:
         return {}
-    sizes = category_levels(df, columns).groupBy(NAME).count().collect()
-    too_many = [r[NAME] for r in sizes if r["count"] > max_levels]
-    if too_many:
-        raise ValueError(f"too many category levels to encode in {too_many} (limit {max_levels})")
-    rows = category_levels(df, columns).select(NAME, "level").collect()
+    cap = max_levels * len(columns) + 1
+    rows = category_levels(df, columns).select(NAME, "level").limit(cap).collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         levels[r[NAME]].append(r["level"])
+    too_many = [c for c, lv in levels.items() if len(lv) > max_levels] or (["(all)"] if len(rows) == cap else [])
+    if too_many:
+        raise ValueError(f"too many category levels to encode in {too_many} (limit {max_levels} per column)")
     for c in levels:
         levels[c].sort(key=lambda s: s.encode("utf-8"))
     return levels
