@@ -14,13 +14,24 @@ coefficient of an extra constant input. A constant input has no spread, which
 MLlib would pin to zero; flipping the sign of the whole input vector and the
 label on half of the rows (chosen by a hash of the id) leaves every row's
 loss unchanged and gives that input a spread.
+
+Up to ``NEWTON_MAX_FEATURES`` inputs the same objective is solved instead by
+Newton's method: every task sums the gradient and Hessian of its rows with
+NumPy, Spark adds the per-task partial sums (one array per Hessian row), and
+the driver solves one small linear system per iteration. Newton needs about
+ten passes over the training rows where L-BFGS needs a hundred or more, and
+it converges to machine precision.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Sequence
+from typing import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -90,7 +101,21 @@ def balanced_weights(df: DataFrame, label: str, classes: int = 2) -> DataFrame:
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, weight: str, key: str,
                  C: float = 0.01, penalize_intercept: bool = True, tol: float = 1e-12,
                  max_iter: int = 2000) -> tuple[list[float], float]:
-    """Weighted L2 logistic regression; returns (coefficients, intercept)."""
+    """Weighted L2 logistic regression; returns (coefficients, intercept).
+
+    Newton's method when the Hessian is small enough to solve on the driver
+    (up to ``NEWTON_MAX_FEATURES`` inputs), MLlib's L-BFGS beyond.
+    """
+    features = list(features)
+    if len(features) <= NEWTON_MAX_FEATURES:
+        return fit_logistic_newton(df, features, label, weight, C, penalize_intercept)
+    return fit_logistic_lbfgs(df, features, label, weight, key, C, penalize_intercept, tol, max_iter)
+
+
+def fit_logistic_lbfgs(df: DataFrame, features: Sequence[str], label: str, weight: str, key: str,
+                       C: float = 0.01, penalize_intercept: bool = True, tol: float = 1e-12,
+                       max_iter: int = 2000) -> tuple[list[float], float]:
+    """The same regression with MLlib's L-BFGS (for inputs too many for Newton)."""
     features = list(features)
     w_sum = df.agg(F.sum(col(weight))).collect()[0][0]
     reg = 1.0 / (C * w_sum)
@@ -104,12 +129,97 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, weight: str
         base = base.select(*[(col(n) * sign).alias(n) for n in names], sign.alias("_one"),
                            F.when(flip, 1.0 - col("_y")).otherwise(col("_y")).alias("_y"), "_w")
         names = names + ["_one"]
-    assembled = VectorAssembler(inputCols=names, outputCol="_features", handleInvalid="error").transform(base)
+    # every L-BFGS iteration is one pass over the training rows: keep the assembled vectors cached
+    assembled = (VectorAssembler(inputCols=names, outputCol="_features", handleInvalid="error")
+                 .transform(base).select("_features", "_y", "_w").persist(StorageLevel.MEMORY_AND_DISK))
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", weightCol="_w", regParam=reg,
                             elasticNetParam=0.0, standardization=False,
                             fitIntercept=not penalize_intercept, tol=tol, maxIter=max_iter)
-    model = lr.fit(assembled)
+    try:
+        model = lr.fit(assembled)
+    finally:
+        assembled.unpersist()
     coef = model.coefficients.toArray().tolist()
     if penalize_intercept:
         return coef[:-1], coef[-1]
     return coef, float(model.intercept)
+
+
+# Newton's Hessian has (features + 1)^2 cells, summed over tasks and solved on the driver
+NEWTON_MAX_FEATURES = 1000
+
+
+def _partial_sums(theta: np.ndarray, n_features: int):
+    """Per-task gradient, Hessian and loss of the unpenalised weighted log-loss."""
+    d = n_features + 1
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        g = np.zeros(d)
+        h = np.zeros((d, d))
+        loss = 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([pdf.iloc[:, :n_features].to_numpy(dtype=float), np.ones((len(pdf), 1))])
+            y = pdf["_y"].to_numpy(dtype=float)
+            w = pdf["_w"].to_numpy(dtype=float)
+            z = x @ theta
+            p = 1.0 / (1.0 + np.exp(-z))
+            g += x.T @ (w * (p - y))
+            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
+            loss += float(np.sum(w * np.logaddexp(0.0, np.where(y > 0.5, -z, z))))
+        # one row per Hessian row i: [H[i, :], g[i]]; row d carries the loss
+        block = np.hstack([h, g[:, None]])
+        last = np.zeros((1, d + 1))
+        last[0, 0] = loss
+        yield pd.DataFrame({"row": np.arange(d + 1, dtype=np.int64),
+                            "values": list(np.vstack([block, last]))})
+
+    return run
+
+
+def fit_logistic_newton(df: DataFrame, features: Sequence[str], label: str, weight: str,
+                        C: float = 0.01, penalize_intercept: bool = True, tol: float = 1e-10,
+                        max_iter: int = 100) -> tuple[list[float], float]:
+    """Newton's method on ``(|w|^2 [+ b^2]) / 2 + C * sum(s * logloss)``; returns (w, b)."""
+    features = list(features)
+    k = len(features)
+    d = k + 1
+    rows = (df.select(*[col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
+                      col(label).cast("double").alias("_y"), col(weight).cast("double").alias("_w"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    ridge = np.ones(d)
+    if not penalize_intercept:
+        ridge[-1] = 0.0
+    theta = np.zeros(d)
+    best = None
+    step = None
+    try:
+        for _ in range(max_iter):
+            parts = rows.mapInPandas(_partial_sums(theta, k), "row long, values array<double>")
+            summed = parts.groupBy("row").agg(F.aggregate(
+                F.collect_list("values"), F.array_repeat(F.lit(0.0), d + 1),
+                lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("values")).collect()
+            block = np.zeros((d + 1, d + 1))
+            for r in summed:
+                block[r["row"]] = r["values"]
+            flat = np.concatenate([block[:d, d], block[:d, :d].ravel(), [block[d, 0]]])
+            objective = 0.5 * float(np.sum(ridge * theta * theta)) + C * flat[-1]
+            if best is not None and objective > best[0] + 1e-12 * abs(best[0]):
+                # the full step overshot: go back halfway along it
+                step = step / 2.0
+                theta = best[1] - step
+                if np.max(np.abs(step)) < tol:
+                    theta = best[1]
+                    break
+                continue
+            grad = ridge * theta + C * flat[:d]
+            hess = np.diag(ridge) + C * flat[d:d + d * d].reshape(d, d)
+            best = (objective, theta.copy())
+            step = np.linalg.solve(hess, grad)
+            theta = theta - step
+            if np.max(np.abs(step)) < tol:
+                break
+    finally:
+        rows.unpersist()
+    return theta[:k].tolist(), float(theta[k])

@@ -56,7 +56,7 @@ def test_logistic_matches_newton(spark, sf001):
     theta = newton(rows[list(J.LOGISTIC_FEATURES)].to_numpy(float), y, s, 0.01)
     exp = dict(zip(list(J.LOGISTIC_FEATURES) + ["intercept"], theta))
     for k in exp:
-        assert abs(got[k] - exp[k]) < 1e-5, (k, got[k], exp[k])
+        assert abs(got[k] - exp[k]) < 1e-8, (k, got[k], exp[k])
 
 
 def test_train_model_holdout(spark, sf001):
@@ -67,3 +67,14 @@ def test_train_model_holdout(spark, sf001):
     assert scores.score.between(0, 1).all()
     from tests_auc import auc
     assert auc(scores.TARGET.to_numpy(), scores.score.to_numpy()) >= 0.65
+
+
+def test_newton_and_lbfgs_agree(spark, sf001):
+    rows = ML.balanced_weights(J.logistic_inputs(J.CreditTables(spark, sf001).application), "TARGET")
+    a = ML.fit_logistic_newton(rows, J.LOGISTIC_FEATURES, "TARGET", "weight", 0.01)
+    b = ML.fit_logistic_lbfgs(rows, J.LOGISTIC_FEATURES, "TARGET", "weight", "SK_ID_CURR", 0.01)
+    assert np.allclose(a[0] + [a[1]], b[0] + [b[1]], atol=1e-5)
+    plain = ML.fit_logistic_newton(rows, J.LOGISTIC_FEATURES, "TARGET", "weight", 0.01, penalize_intercept=False)
+    mllib = ML.fit_logistic_lbfgs(rows, J.LOGISTIC_FEATURES, "TARGET", "weight", "SK_ID_CURR", 0.01,
+                                  penalize_intercept=False)
+    assert np.allclose(plain[0] + [plain[1]], mllib[0] + [mllib[1]], atol=1e-5)
