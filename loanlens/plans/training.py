@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, null_flag
 from loanlens.operators import metrics as M
+from loanlens.plans.evaluation import evaluate_model
 from loanlens.operators import model as ML
 from loanlens.operators import preprocess as PP
 from loanlens.plans import credit
@@ -144,3 +145,14 @@ def score_new_applicants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "trained-model")
     train_model(spark, data_dir, out)
     return score_new_applicants(spark, data_dir, out)
+
+
+def evaluate_trained_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train as train_model, then report the trained model's quality on its hold-out applicants.
+
+    One row per metric, as in the stored model's report: exact AUC, recall and
+    precision at 0.30, the four confusion counts and the shares of each
+    evaluation-policy decision.
+    """
+    scores = train_model(spark, data_dir, new_work_dir(spark, "trained-evaluation"))
+    return evaluate_model(scores)

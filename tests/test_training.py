@@ -78,3 +78,14 @@ def test_newton_and_lbfgs_agree(spark, sf001):
     mllib = ML.fit_logistic_lbfgs(rows, J.LOGISTIC_FEATURES, "TARGET", "weight", "SK_ID_CURR", 0.01,
                                   penalize_intercept=False)
     assert np.allclose(plain[0] + [plain[1]], mllib[0] + [mllib[1]], atol=1e-5)
+
+
+def test_evaluate_trained_model_report(spark, sf001):
+    report = {r.metric: r.value for r in J.evaluate_trained_model_job(spark, sf001).collect()}
+    assert set(report) == {"auc", "recall", "precision", "tn", "fp", "fn", "tp",
+                           "share_rechazar", "share_revision", "share_aprobar"}
+    app = pd.read_parquet(f"{sf001}/application.parquet")
+    quotas = ML.split_quotas(app.TARGET.value_counts().to_dict(), 0.2)
+    assert report["tp"] + report["fn"] == quotas[1] and report["tn"] + report["fp"] == quotas[0]
+    assert report["auc"] >= 0.65 and report["share_revision"] == 0.0
+    assert abs(report["share_rechazar"] + report["share_aprobar"] - 100.0) < 1e-9
