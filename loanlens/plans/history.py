@@ -72,6 +72,32 @@ def applicant_previous_history_job(spark: SparkSession, data_dir: str) -> DataFr
     return R.attach(base, R.previous_features(t.previous))
 
 
+def arrears_default_rate(application: DataFrame, bureau: DataFrame, balance: DataFrame) -> DataFrame:
+    """Default rate by each applicant's worst monthly arrears status.
+
+    A month's ``STATUS`` of 0 to 5 is its arrears bucket (C closed and X
+    unknown carry none). The worst bucket is taken per credit, then per
+    applicant, both as partial-aggregated rollups, so the hot credit with a
+    large share of the balance rows adds one row per task. Applicants with no
+    graded month fall in ``none``.
+    """
+    graded = (balance.where(F.col("STATUS").rlike("^[0-5]$"))
+              .groupBy(credit.BUREAU_KEY).agg(F.max(F.col("STATUS").cast("int")).alias("worst")))
+    per_applicant = (bureau.select(credit.BUREAU_KEY, credit.APP_KEY).join(graded, credit.BUREAU_KEY)
+                     .groupBy(credit.APP_KEY).agg(F.max("worst").alias("worst")))
+    rows = R.attach(application.select(credit.APP_KEY, credit.LABEL), per_applicant)
+    return (rows.select(F.coalesce(F.col("worst").cast("string"), F.lit("none")).alias("worst_status"),
+                        credit.LABEL)
+            .groupBy("worst_status").agg(F.count(F.lit(1)).alias("applicants"),
+                                          F.avg(credit.LABEL).alias("default_rate")))
+
+
+def arrears_default_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicants and default rate per worst arrears bucket in their credit history."""
+    t = CreditTables(spark, data_dir)
+    return arrears_default_rate(t.application, t.bureau, t.bureau_balance)
+
+
 # --- Reference SQL --------------------------------------------------------
 
 BALANCE_ROLLUP_SQL = """
@@ -158,3 +184,17 @@ APPLICANT_PREVIOUS_HISTORY_SQL = f"""
 SELECT a.SK_ID_CURR, a.TARGET, f.* EXCLUDE (SK_ID_CURR)
 FROM application a LEFT JOIN ({PREVIOUS_FEATURES_SQL}) f ON a.SK_ID_CURR = f.SK_ID_CURR
 """
+
+ARREARS_DEFAULT_RATE_SQL = """
+WITH graded AS (
+  SELECT SK_ID_BUREAU, max(CAST(STATUS AS INTEGER)) AS worst FROM bureau_balance
+  WHERE regexp_matches(STATUS, '^[0-5]$') GROUP BY SK_ID_BUREAU
+), per_applicant AS (
+  SELECT b.SK_ID_CURR, max(g.worst) AS worst FROM bureau b JOIN graded g ON b.SK_ID_BUREAU = g.SK_ID_BUREAU
+  GROUP BY b.SK_ID_CURR
+)
+SELECT coalesce(CAST(p.worst AS VARCHAR), 'none') AS worst_status, count(*) AS applicants,
+       avg(a.TARGET) AS default_rate
+FROM application a LEFT JOIN per_applicant p ON a.SK_ID_CURR = p.SK_ID_CURR
+GROUP BY 1
+"""

@@ -18,6 +18,7 @@ CASES = [
     (H.credits_per_applicant_job, H.CREDITS_PER_APPLICANT_SQL, ["SK_ID_CURR"]),
     (H.applicant_credit_history_job, H.APPLICANT_CREDIT_HISTORY_SQL, ["SK_ID_CURR"]),
     (H.applicant_previous_history_job, H.APPLICANT_PREVIOUS_HISTORY_SQL, ["SK_ID_CURR"]),
+    (H.arrears_default_rate_job, H.ARREARS_DEFAULT_RATE_SQL, ["worst_status"]),
 ]
 
 
