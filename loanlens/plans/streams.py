@@ -7,6 +7,8 @@ on the same output folder resumes from the checkpoints.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans import credit
@@ -16,11 +18,25 @@ from loanlens.streaming import requests as S
 REQUEST_FILES = f"{credit.SCORE_REQUESTS}.parquet"
 
 
+def request_source(data_dir: str) -> tuple[str, str]:
+    """(folder, file pattern) to stream the request table from.
+
+    The table is either one Parquet file in the data folder, streamed with a
+    name filter, or a folder of Parquet files, streamed whole.
+    """
+    table = credit.table_path(data_dir, credit.SCORE_REQUESTS)
+    local = table[len("file:"):] if table.startswith("file:") else table
+    if "://" not in local and os.path.isdir(local):
+        return table, "*.parquet"
+    return data_dir, REQUEST_FILES
+
+
 def score_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as they arrive, appended exactly once to a results table."""
     out = new_work_dir(spark, "request-stream")
     rules = S.load_rules(spark, data_dir)
-    for q in S.score_request_stream(spark, data_dir, rules, out, file_glob=REQUEST_FILES):
+    source, pattern = request_source(data_dir)
+    for q in S.score_request_stream(spark, source, rules, out, file_glob=pattern):
         q.awaitTermination()
     return spark.read.parquet(f"{out}/results").select(*S.RESULT_COLUMNS)
 
@@ -29,5 +45,6 @@ def stream_decision_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and share of requests per outcome over the request stream."""
     out = new_work_dir(spark, "decision-counts")
     rules = S.load_rules(spark, data_dir)
-    S.decision_count_stream(spark, data_dir, rules, out, file_glob=REQUEST_FILES).awaitTermination()
+    source, pattern = request_source(data_dir)
+    S.decision_count_stream(spark, source, rules, out, file_glob=pattern).awaitTermination()
     return S.latest_counts(spark, out)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -47,3 +48,16 @@ def test_decision_counts(spark, sf001):
     outcome = exp.decision.fillna("ERROR")
     assert {k: v.requests for k, v in got.items()} == outcome.value_counts().to_dict()
     assert abs(sum(v.share for v in got.values()) - 100.0) < 1e-9
+
+
+def test_stream_from_table_folder(spark, sf001):
+    # the request table stored as a folder of Parquet files instead of one file
+    root = tempfile.mkdtemp(prefix="folder-table-")
+    for name in ("risk_model",):
+        shutil.copy(f"{sf001}/{name}.parquet", os.path.join(root, f"{name}.parquet"))
+    os.makedirs(os.path.join(root, "score_requests.parquet"))
+    reqs = pd.read_parquet(f"{sf001}/score_requests.parquet")
+    reqs.iloc[:100].to_parquet(os.path.join(root, "score_requests.parquet", "part-0.parquet"))
+    reqs.iloc[100:].to_parquet(os.path.join(root, "score_requests.parquet", "part-1.parquet"))
+    got = streams.score_request_stream_job(spark, root)
+    assert got.count() == len(reqs)
