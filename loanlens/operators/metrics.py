@@ -151,17 +151,18 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """
     cum = cumulative_totals(_score_histogram(df, label, score, []), [], "score", weights=["pos", "neg"],
                             with_previous=True, store=True)
-    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    points = cum.crossJoin(F.broadcast(totals)).select(
-        "score", "pos", "neg", "prev_pos", "prev_neg", "P", "N",
+    sums = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()[0]
+    points = cum.select(
+        "score", "pos", "neg", "prev_pos", "prev_neg",
+        F.lit(sums["P"] or 0).cast("long").alias("P"), F.lit(sums["N"] or 0).cast("long").alias("N"),
         (col("N") - col("cum_neg") + col("neg")).alias("fps"),
         (col("P") - col("cum_pos") + col("pos")).alias("tps"),
         ((col("cum_pos") + col("cum_neg")) == (col("P") + col("N"))).alias("highest"))
     kept = points.where(col("highest") | col("prev_pos").isNull()
                         | (col("pos") != col("prev_pos")) | (col("neg") != col("prev_neg")))
-    ranked = cumulative_totals(kept.select("score"), [], "score")
-    count = ranked.agg(F.count(F.lit(1)).alias("K"))
-    idx = ranked.crossJoin(F.broadcast(count)).select("score", (col("K") - col("cum_rows") + 1).alias("idx"))
+    ranked = cumulative_totals(kept.select("score"), [], "score", store=True)
+    kept_count = ranked.count()
+    idx = ranked.select("score", (F.lit(kept_count) - col("cum_rows") + 1).alias("idx"))
     body = kept.join(idx, "score").select(
         col("idx").cast("int").alias("idx"), col("score").cast("double").alias("threshold"),
         F.try_divide(col("fps").cast("double"), col("N")).alias("fpr"),

@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
@@ -92,9 +92,8 @@ def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2
 def balanced_weights(df: DataFrame, label: str, classes: int = 2) -> DataFrame:
     """``df`` with ``weight = n / (classes * n_class)``; the class table is broadcast."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_class"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    table = counts.crossJoin(total).select(
-        label, (col("_n") / (F.lit(float(classes)) * col("_n_class"))).alias("weight"))
+    total = F.sum("_n_class").over(Window.partitionBy())
+    table = counts.select(label, (total / (F.lit(float(classes)) * col("_n_class"))).alias("weight"))
     return df.join(F.broadcast(table), label, "left")
 
 

@@ -12,7 +12,7 @@ under the evaluation and serving policies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, equals_flag
@@ -172,9 +172,9 @@ def decision_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of applicants per evaluation-policy decision."""
     d = evaluation_decisions_job(spark, data_dir)
     counts = d.groupBy("decision").agg(F.count(F.lit(1)).alias("applicants"))
-    total = d.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "decision", "applicants", (col("applicants") * 100.0 / col("_n")).alias("pct"))
+    # the total is summed over the grouped rows (one per decision)
+    total = F.sum("applicants").over(Window.partitionBy())
+    return counts.select("decision", "applicants", (col("applicants") * 100.0 / total).alias("pct"))
 
 
 def policy_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,15 @@ from loanlens.sources.tables import CreditTables, nan_as_null
 def orphan_check(name: str, child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose key has no row in ``parent``: one summary row."""
     per_key = child.groupBy(col(child_key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
-    keys = parent.select(col(parent_key).alias("_k")).where(col("_k").isNotNull()).distinct()
-    orphans = per_key.join(keys, "_k", "left_anti")
-    bad = orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("bad_rows"),
-                      F.count("_k").alias("distinct_keys"))
-    checked = child.agg(F.count(F.lit(1)).alias("checked_rows"))
-    return bad.crossJoin(checked).select(F.lit(name).alias("check_name"), "bad_rows", "checked_rows",
-                                         "distinct_keys")
+    keys = (parent.select(col(parent_key).alias("_k")).where(col("_k").isNotNull()).distinct()
+            .withColumn("_found", F.lit(True)))
+    linked = per_key.join(keys, "_k", "left")
+    orphan = col("_found").isNull()
+    return linked.agg(
+        F.lit(name).alias("check_name"),
+        F.coalesce(F.sum(F.when(orphan, col("_rows"))), F.lit(0)).alias("bad_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("checked_rows"),
+        F.count(F.when(orphan, col("_k"))).alias("distinct_keys"))
 
 
 def validate_credit_keys(t: CreditTables) -> DataFrame:

@@ -426,7 +426,6 @@ def approx_continuous_columns_job(spark: SparkSession, data_dir: str, lg_k: int
                       (col("distinct_values") > credit.CONTINUOUS_ABOVE).alias("scaled"))
 
 
-
 # --- Reference SQL --------------------------------------------------------------
 
 EMPLOYMENT_SENTINEL_CLEANING_SQL = """

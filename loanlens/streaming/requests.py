@@ -15,7 +15,7 @@ retried batch idempotent. The latest epoch is the current monitoring table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
@@ -91,9 +91,8 @@ def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = spark.read.parquet(f"{out_dir}/counts")
     last = counts.agg(F.max("epoch").alias("epoch"))
     current = counts.join(F.broadcast(last), "epoch")
-    total = current.agg(F.sum("requests").alias("_n"))
-    return current.crossJoin(F.broadcast(total)).select(
-        "decision", "requests", (col("requests") * 100.0 / col("_n")).alias("share"))
+    total = F.sum("requests").over(Window.partitionBy())
+    return current.select("decision", "requests", (col("requests") * 100.0 / total).alias("share"))
 
 
 def load_rules(spark: SparkSession, data_dir: str) -> RequestRules:
