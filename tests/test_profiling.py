@@ -72,3 +72,23 @@ def test_null_profile_matches_pandas(spark, request, folder):
     top = J.top_missing_columns_job(spark, data_dir).orderBy("rank").collect()
     expected = sorted([(-got[c][1], c) for c in got if got[c][1] > 0])[:20]
     assert [(r.column_name, r.rank) for r in top] == [(c, i + 1) for i, (_, c) in enumerate(expected)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_target_rate_by_category_matches_pandas(spark, request, folder):
+    import pandas as pd
+    data_dir = request.getfixturevalue(folder)
+    raw = pd.read_parquet(f"{data_dir}/application.parquet")
+    got = J.target_rate_by_category_job(spark, data_dir).toPandas()
+    strings = [c for c in raw.columns if raw[c].dtype == object]
+    expected = []
+    for c in strings:
+        g = raw.dropna(subset=[c]).groupby(c).TARGET.agg(["count", "mean"]).reset_index()
+        g = g.sort_values(c, key=lambda s: s.map(lambda v: v.encode())).sort_values("mean", ascending=False,
+                                                                                  kind="stable")
+        for rank, row in enumerate(g.itertuples(index=False), start=1):
+            expected.append((c, row[0], row[1], row[2], rank))
+    rows = sorted((r.column_name, r.level, r.applicants, r.default_rate, r.rank) for r in got.itertuples())
+    assert len(rows) == len(expected)
+    for a, e in zip(rows, sorted(expected)):
+        assert a[:3] == e[:3] and abs(a[3] - e[3]) < 1e-12 and a[4] == e[4], (a, e)
