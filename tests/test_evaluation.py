@@ -118,3 +118,19 @@ def test_auc_by_group_and_sweep(spark, sf001):
     assert r.fp == int(((exp.score >= 0.3) & (exp.TARGET != 1)).sum())
     ev = {x.metric: x.value for x in J.evaluate_model_job(spark, sf001).collect()}
     assert ev["tp"] == r.tp and ev["share_revision"] == 0.0
+
+
+def test_model_input_projection_and_scaling(spark, odd):
+    app = pd.read_parquet(f"{odd}/application.parquet").set_index("SK_ID_CURR")
+    model = pd.read_parquet(f"{odd}/risk_model.parquet")
+    in_app = model[model.feature.isin(app.columns)]
+    long = J.select_model_features_job(spark, odd).toPandas()
+    assert len(long) == len(app) * len(in_app)
+    for r in long.sample(200, random_state=1).itertuples():
+        raw = app.loc[r.SK_ID_CURR, r.feature]
+        assert (pd.isna(raw) and pd.isna(r.value)) or float(raw) == r.value
+        assert r.position == int(model.set_index("feature").position[r.feature])
+    scaled = J.scale_model_inputs_job(spark, odd).toPandas().set_index("SK_ID_CURR").sort_index()
+    for f in in_app[in_app.scaled].itertuples():
+        exp = (app[f.feature].astype(float) - f.mean) / f.std
+        assert np.allclose(scaled[f.feature], exp.loc[scaled.index], equal_nan=True)
