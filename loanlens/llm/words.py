@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 LOWER = bytes(range(256)).lower()
 #: Lower-case letters, digits and non-ASCII characters stay; the rest separates words.
@@ -102,3 +103,13 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     keep = (at + width <= end) | ((at == first) & (end - first < width))
     runs = np.where(count > 0, np.maximum(count - width + 1, 1), 0)
     return total[keep], np.concatenate([[0], np.cumsum(runs)])
+
+
+def text_function(convert: Callable[[pa.Array], pa.Array], return_type: str):
+    """A column function of a text column; ``convert`` gets about 16 MB of text at a time."""
+    def run(texts: pa.Array) -> pa.Array:
+        if not len(texts):
+            return convert(texts)
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.concat_arrays([convert(piece.column("text")) for piece in pieces(iter([batch]))])
+    return F.arrow_udf(run, return_type, F.ArrowUDFType.SCALAR)
