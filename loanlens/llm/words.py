@@ -22,12 +22,12 @@ ALPHANUMERIC = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 PIECE_BYTES = 16 << 20
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about 16 MB of text, or one row."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece holds about ``size`` bytes of text, or one row."""
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(size, dtype=np.int64) // PIECE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(size)]
+        each = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(each, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(each)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
@@ -105,11 +105,11 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return total[keep], np.concatenate([[0], np.cumsum(runs)])
 
 
-def text_function(convert: Callable[[pa.Array], pa.Array], return_type: str):
-    """A column function of a text column; ``convert`` gets about 16 MB of text at a time."""
-    def run(texts: pa.Array) -> pa.Array:
-        if not len(texts):
-            return convert(texts)
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.concat_arrays([convert(piece.column("text")) for piece in pieces(iter([batch]))])
-    return F.arrow_udf(run, return_type, F.ArrowUDFType.SCALAR)
+def text_function(convert: Callable[..., pa.Array], return_type: str, size: int = PIECE_BYTES):
+    """A column function whose first argument is a text column; ``convert`` gets about ``size`` bytes of text at a time."""
+    def run(*columns: pa.Array) -> pa.Array:
+        if not len(columns[0]):
+            return convert(*columns)
+        batch = pa.RecordBatch.from_arrays(list(columns), ["text", *[str(k) for k in range(1, len(columns))]])
+        return pa.concat_arrays([convert(*piece.columns) for piece in pieces(iter([batch]), size=size)])
+    return F.arrow_udf(run, return_type)
