@@ -43,8 +43,12 @@ def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b].view(np.int64)) for a, b in zip(starts, starts[1:])]
 
 
-def _list_keys(values: np.ndarray) -> np.ndarray:
-    """One key per hash range in which the set has values: a hash of the smallest ones there."""
+def _list_keys(values: np.ndarray, percent: int) -> np.ndarray:
+    """One key per hash range in which the set has values: a hash of the smallest ones there.
+
+    Sets of very different sizes cannot be similar, so the keys also hold a size class. The
+    classes are as wide as similar sets may differ, and each set enters its own and the next.
+    """
     bits = values.view(np.uint64)
     bucket = (bits % np.uint64(BUCKETS)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -52,10 +56,12 @@ def _list_keys(values: np.ndarray) -> np.ndarray:
     first = np.searchsorted(bucket, bucket)
     few = np.arange(len(bucket)) - first < RETAINED
     present, start = np.unique(bucket[few], return_index=True)
-    return mix(np.add.reduceat(mix(bits[few]), start) + present.astype(np.uint64)).view(np.int64)
+    keys = mix(np.add.reduceat(mix(bits[few]), start) + present.astype(np.uint64))
+    size = int(np.log(len(values)) / -np.log(percent / 100) + 1e-9)
+    return np.concatenate([mix(keys + np.uint64(s)) for s in (size, size + 1)]).view(np.int64)
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
+def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles``, ``digest`` of the set, ``sketch``, ``list_keys``, ``row``."""
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = _sets(batch, width)
@@ -63,7 +69,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
              pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
-             pa.array([_list_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+             pa.array([_list_keys(s, percent) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
             ["doc_id", "text_key", "n_shingles", "digest", "sketch", "list_keys"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key"))
@@ -107,7 +113,7 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     Columns: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_key``. One row of
     each component is kept, also where ids repeat or are null.
     """
-    rows = store(sketches(docs, width), "sketches")
+    rows = store(sketches(docs, width, percent), "sketches")
     groups = rows.filter("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
     members = store(rows.select("doc_id", "text_key", "n_shingles", "digest", "row")
                     .join(groups, "digest", "left").drop("digest")
