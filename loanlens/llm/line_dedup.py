@@ -15,18 +15,19 @@ that are equal in id and text are one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import fresh_name, read_documents, store, text_key
-from loanlens.llm.words import mix, pieces
+from loanlens.llm.words import map_pieces, mapped_bytes, mix
 
 FEWEST_WORDS = 50
+#: 1 for bytes of words, 0 for white space.
+IN_WORD = bytes(b not in b" \t\n\v\f\r" for b in range(256))
 
 
 def run_names(lines: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -39,42 +40,48 @@ def run_names(lines: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.
         result[now] = mix(mix(names[at]) + names[at + lengths[now] - width] + lengths[now].astype(np.uint64))
         if not (lengths >= 2 * width).any():
             return result
-        names = mix(mix(names[:-width]) + names[width:])
+        names = mix(mix(names[:-width]) + names[width:]) if len(names) > width else names[:0]
         width *= 2
 
 
-def shortest_runs(words: np.ndarray, fewest_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """``starts``, ``ends`` of all runs that lose the needed words when their first or their last line goes."""
+def shortest_runs(words: np.ndarray, text_of: np.ndarray, fewest_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``starts``, ``ends`` of all runs within a text that lose the needed words when their first or their last line goes."""
     total = np.concatenate([[0], np.cumsum(words)])
-    start = np.arange(len(words))
-    end = np.searchsorted(total, total[:-1] + fewest_words)
-    forward = end <= len(words)
-    last = np.arange(1, len(words) + 1)
-    begin = np.searchsorted(total, total[1:] - fewest_words, side="right") - 1
-    backward = begin >= 0
-    runs = np.unique(np.concatenate([np.stack([start[forward], end[forward]], 1),
-                                     np.stack([begin[backward], last[backward]], 1)]), axis=0)
-    return runs[:, 0], runs[:, 1]
+    lines = np.arange(len(words))
+    forward = np.stack([lines, np.searchsorted(total, total[:-1] + fewest_words)], 1)
+    backward = np.stack([np.searchsorted(total, total[1:] - fewest_words, side="right") - 1, lines + 1], 1)
+    runs = np.concatenate([forward, backward])
+    runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(words))]
+    runs = runs[text_of[runs[:, 0]] == text_of[runs[:, 1] - 1]]
+    both = np.unique(runs[:, 0] << 32 | runs[:, 1])
+    return both >> 32, both & 0xFFFFFFFF
+
+
+def _words_per_line(lines: pa.Array) -> np.ndarray:
+    data, offsets = mapped_bytes(lines, IN_WORD)
+    inside = np.frombuffer(data, np.bool_)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = offsets[:-1][offsets[:-1] < offsets[1:]]
+    first[begins] = inside[begins]
+    return np.diff(np.concatenate([[0], np.cumsum(first)])[offsets])
 
 
 def _runs(fewest_words: int):
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            out = []
-            for doc_id, key, text in zip(*[piece.column(c).to_pylist() for c in ("doc_id", "text_key", "text")]):
-                lines = (text or "").split("\n")
-                words = np.array([len(line.split()) for line in lines])
-                full = np.flatnonzero(words)
-                if words.sum() < fewest_words:
-                    continue
-                hashed = pd.util.hash_array(np.array([lines[k].strip() for k in full], object), categorize=False)
-                start, end = shortest_runs(words[full], fewest_words)
-                out.append(pd.DataFrame({"doc_id": pd.Series([doc_id] * len(start), dtype="Int64"), "text_key": key,
-                                         "name": run_names(hashed, end - start, start).view(np.int64),
-                                         "start": full[start], "end": full[end - 1] + 1}))
-            if out:
-                yield pa.RecordBatch.from_pandas(pd.concat(out), preserve_index=False)
-    return convert
+    def convert(piece: pa.RecordBatch) -> pa.RecordBatch:
+        lists = pc.split_pattern(pc.fill_null(piece.column("text").cast(pa.large_string()), ""), "\n")
+        lines, text_of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        number = np.arange(len(lines)) - (lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py())[text_of]
+        words = _words_per_line(lines)
+        full = np.flatnonzero(words)
+        text = pc.ascii_trim_whitespace(lines.take(pa.array(full))).to_numpy(zero_copy_only=False).astype(object)
+        start, end = shortest_runs(words[full], text_of[full], fewest_words)
+        names = run_names(pd.util.hash_array(text, categorize=False), end - start, start) if len(start) else np.zeros(0, np.uint64)
+        of = pa.array(text_of[full][start])
+        return pa.RecordBatch.from_arrays(
+            [piece.column("doc_id").take(of), piece.column("text_key").take(of), pa.array(names.view(np.int64)),
+             pa.array(number[full][start]), pa.array(number[full][end - 1] + 1)], ["doc_id", "text_key", "name", "start", "end"])
+    return map_pieces(convert)
 
 
 def repeated_runs(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
