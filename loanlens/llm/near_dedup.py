@@ -6,11 +6,12 @@ and the ``RETAINED`` smallest of each of ``BUCKETS`` hash ranges. Nodes that ret
 same values in a range meet in that range's inverted list. For a similarity of 0.85 a
 pair misses all lists with a probability of about 1e-8 (0.8: 3e-6).
 
-A list is not expanded into pairs. Its most widely shared node is compared with the
-others; links found that way merge nodes into components, and further nodes are compared
-only with members of other components, until every list has no untried pair left. Each
-pair is first estimated from the smallest values of both sketches together and then
-confirmed on the full sets.
+A list is not expanded into pairs. Its most widely shared node, the hub, is compared with
+the others, and links found that way merge nodes into components. Two nodes that are still
+apart can only be similar if both lie almost inside the hub, or if they share hashes that the
+hub lacks; an inverted list of few such hashes (a prefix filter) finds the pairs left to try.
+These are estimated from the smallest values of both sketches together and then confirmed on
+the full sets.
 
 Texts without words, and null texts, have an empty set and link with nothing.
 """
@@ -21,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import apply_decisions, read_documents, store, text_key
@@ -33,8 +34,8 @@ BUCKETS = 32
 RETAINED = 5
 #: An estimate from 64 values is off by more than this once in about ten million pairs.
 ESTIMATE_MARGIN = 0.25
-#: Nodes of a list that are compared with the rest in one pass; grows by this factor.
-PASS_GROWTH = 16
+#: Stands in the lists of hashes for lying almost inside the hub.
+INSIDE = 0
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -90,21 +91,24 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             .dropDuplicates(["node"]))
 
 
+def _both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """``pairs`` with the ``value`` of both nodes as ``value_a`` and ``value_b``."""
+    return (pairs.join(table.select(F.col("node").alias("a"), F.col(value).alias(f"{value}_a")), "a")
+            .join(table.select(F.col("node").alias("b"), F.col(value).alias(f"{value}_b")), "b"))
+
+
+def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (a + b - shared)
+
+
 def similar_pairs(pairs: DataFrame, small: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets share at least ``percent`` of their union."""
-    def both(table: DataFrame, candidates: DataFrame) -> DataFrame:
-        value = [c for c in table.columns if c != "node"]
-        one = table.select(F.col("node").alias("a"), *[F.col(c).alias(f"{c}_a") for c in value])
-        other = table.select(F.col("node").alias("b"), *[F.col(c).alias(f"{c}_b") for c in value])
-        return candidates.join(one, "a").join(other, "b")
-
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)) / F.size(union)
-    likely = both(small, pairs).filter(estimate >= percent / 100 - ESTIMATE_MARGIN).select("a", "b")
+    likely = _both(pairs, small, "sketch").filter(estimate >= percent / 100 - ESTIMATE_MARGIN).select("a", "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (both(sets, likely)
-            .filter(100 * shared >= percent * (F.size("shingles_a") + F.size("shingles_b") - shared))
-            .select("a", "b"))
+    return (_both(likely, sets, "shingles")
+            .filter(_similar(shared, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -137,40 +141,45 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     (F.col("row") == F.col("first.row")).alias("kept"), "text_key"))
 
 
+def _compare_with_hubs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``hub``, ``node`` for all that meet in a list; whether they are ``similar``; and the node's ``entries`` in the
+    lists of hashes that its hub lacks.
+
+    A similar node shares at least ``percent`` of this node's hashes. So many of them are not in the hub that one is
+    among the first ``n - percent * n + 1``.
+    """
+    hubs = lists.groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("hub"))
+    pairs = lists.join(hubs, "key").filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    size, new = F.size("shingles_a"), F.array_except("shingles_a", "shingles_b")
+    shared = size - F.size("new")
+    first = F.slice("new", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    return store(_both(pairs, sets, "shingles").withColumn("new", new).select(
+        F.col("a").alias("node"), F.col("b").alias("hub"), _similar(shared, size, F.size("shingles_b"), percent).alias("similar"),
+        F.when(100 * shared >= percent * size, F.array_append(first, F.lit(INSIDE).cast("long"))).otherwise(first)
+        .alias("entries")), "compared")
+
+
 def _link_lists(lists: DataFrame, small: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node``, ``component`` after every pair that shares a list is linked, ruled out or already connected."""
-    spark = lists.sparkSession
-    lists = store(lists, "inverted-lists")
-    links = spark.createDataFrame([], "a long, b long")
-    tried = links
-    component = spark.createDataFrame([], "node long, component long")
-    hubs = lists.groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("hub"))
-    per_list = 1
-    while True:
-        now = (lists.select("key", "node").join(component, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-        first = now.select("key", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = (now.join(first.join(hubs, ["key", "hub"]), "key").filter("component <> hub_component")
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-        pairs = store(pairs, "pairs")
-        found = store(similar_pairs(pairs, small, sets, percent), "links")
-        if not found.isEmpty():
-            links = links.union(found)
-            component = connected_components(links)
-        tried = tried.union(pairs)
-
-        per_list *= PASS_GROWTH
-        state = (lists.select("key", "node", "length").join(component, "node", "left")
-                 .withColumn("component", F.coalesce("component", "node")))
-        open_lists = (state.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.max("length").alias("length")).filter("low < high"))
-        longest = open_lists.agg(F.max("length")).first()[0]
-        if longest is None or per_list // PASS_GROWTH >= longest:
-            return component
-        chance = F.pmod(F.xxhash64("node", F.lit(per_list)), F.lit(1 << 30)) / float(1 << 30)
-        hubs = (state.select("key", F.col("node").alias("hub"), chance.alias("chance"))
-                .join(open_lists, "key").filter(F.col("chance") * F.col("length") < per_list).select("key", "hub"))
+    compared = _compare_with_hubs(lists, sets, percent)
+    links = compared.filter("similar").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    component = connected_components(links)
+
+    def with_component(table: DataFrame, node: str, name: str) -> DataFrame:
+        of = component.select(F.col("node").alias(node), F.col("component").alias(name))
+        return table.join(of, node, "left").withColumn(name, F.coalesce(name, node))
+
+    placed = with_component(with_component(compared, "node", "component"), "hub", "hub_component")
+    entries = placed.select("hub", "node", "component", (F.col("component") != F.col("hub_component")).alias("apart"),
+                            F.explode("entries").alias("entry"))
+    open_lists = (entries.groupBy("hub", "entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .filter("low < high").select("hub", "entry"))
+    entries = store(entries.join(open_lists, ["hub", "entry"]), "entries")
+    others = entries.select("hub", "entry", F.col("node").alias("other"), F.col("component").alias("other_component"))
+    pairs = store(entries.filter("apart").join(others, ["hub", "entry"]).filter("component <> other_component")
+                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
+    found = store(similar_pairs(pairs, small, sets, percent), "links")
+    return component if found.isEmpty() else connected_components(links.union(found))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
