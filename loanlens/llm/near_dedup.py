@@ -142,8 +142,8 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _compare_with_hubs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``hub``, ``node`` for all that meet in a list; whether they are ``similar``; and the node's ``entries`` in the
-    lists of hashes that its hub lacks.
+    """``hub``, ``node`` for all that meet in a list; whether they are ``similar``; the node's ``size`` and what of it is
+    ``shared`` with the hub; and the node's ``entries`` in the lists of hashes that the hub lacks.
 
     A similar node shares at least ``percent`` of this node's hashes. So many of them are not in the hub that one is
     among the first ``n - percent * n + 1``.
@@ -155,6 +155,7 @@ def _compare_with_hubs(lists: DataFrame, sets: DataFrame, percent: int) -> DataF
     first = F.slice("new", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
     return store(_both(pairs, sets, "shingles").withColumn("new", new).select(
         F.col("a").alias("node"), F.col("b").alias("hub"), _similar(shared, size, F.size("shingles_b"), percent).alias("similar"),
+        size.alias("size"), shared.alias("shared"),
         F.when(100 * shared >= percent * size, F.array_append(first, F.lit(INSIDE).cast("long"))).otherwise(first)
         .alias("entries")), "compared")
 
@@ -170,14 +171,16 @@ def _link_lists(lists: DataFrame, small: DataFrame, sets: DataFrame, percent: in
         return table.join(of, node, "left").withColumn(name, F.coalesce(name, node))
 
     placed = with_component(with_component(compared, "node", "component"), "hub", "hub_component")
-    entries = placed.select("hub", "node", "component", (F.col("component") != F.col("hub_component")).alias("apart"),
+    entries = placed.select("hub", "node", "component", "size", "shared", (F.col("component") != F.col("hub_component")).alias("apart"),
                             F.explode("entries").alias("entry"))
     open_lists = (entries.groupBy("hub", "entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .filter("low < high").select("hub", "entry"))
     entries = store(entries.join(open_lists, ["hub", "entry"]), "entries")
-    others = entries.select("hub", "entry", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    pairs = store(entries.filter("apart").join(others, ["hub", "entry"]).filter("component <> other_component")
-                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
+    others = entries.select("hub", "entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "shared")])
+    # without a common hash outside the hub, two nodes share no more than either shares with the hub
+    possible = (F.col("entry") != INSIDE) | _similar(F.least("shared", "other_shared"), F.col("size"), F.col("other_size"), percent)
+    pairs = store(entries.filter("apart").join(others, ["hub", "entry"]).filter("component <> other_component").filter(possible)
+                  .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct(), "pairs")
     found = store(similar_pairs(pairs, small, sets, percent), "links")
     return component if found.isEmpty() else connected_components(links.union(found))
 
