@@ -81,12 +81,12 @@ def _examples(docs: DataFrame) -> tuple[list[list[Example]], np.ndarray]:
             columns = [piece.column("label")]
             for view in VIEWS:
                 found = distinct_features(*view(*[piece.column(c) for c in ("text", "source", "lang")]))
-                columns += [pa.array([i for i, _ in found], pa.list_(pa.int64())),
-                            pa.array([n / max(n.sum(), 1) for _, n in found], pa.list_(pa.float64()))]
+                columns += [pa.array([i for i, _ in found], pa.list_(pa.int32())),
+                            pa.array([n / max(n.sum(), 1) for _, n in found], pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays(columns, ["label", "ids_0", "values_0", "ids_1", "values_1"])
 
     rows = docs.select("label", "text", "source", "lang").mapInArrow(
-        convert, "label int, ids_0 array<long>, values_0 array<double>, ids_1 array<long>, values_1 array<double>").toArrow()
+        convert, "label int, ids_0 array<int>, values_0 array<float>, ids_1 array<int>, values_1 array<float>").toArrow()
     labels = rows["label"].to_numpy()
     return [[Example(i.values.to_numpy(), SCALE * v.values.to_numpy(), int(label))
              for i, v, label in zip(rows[f"ids_{k}"], rows[f"values_{k}"], labels)] for k in range(len(VIEWS))], labels

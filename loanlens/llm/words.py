@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 LOWER = bytes(range(256)).lower()
 #: Lower-case letters, digits and non-ASCII characters stay; the rest separates words.
 ALPHANUMERIC = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
-PIECE_BYTES = 16 << 20
+#: Text that is handled at once; the arrays made from it take some 25 times as much memory.
+PIECE_BYTES = 4 << 20
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
