@@ -15,7 +15,7 @@ MLlib would pin to zero; flipping the sign of the whole input vector and the
 label on half of the rows (chosen by a hash of the id) leaves every row's
 loss unchanged and gives that input a spread.
 
-Up to ``NEWTON_MAX_FEATURES`` inputs the same objective is solved instead by
+On request the same objective is solved by
 Newton's method: every task sums the gradient and Hessian of its rows with
 NumPy, Spark adds the per-task partial sums (one array per Hessian row), and
 the driver solves one small linear system per iteration. Newton needs about
@@ -31,7 +31,7 @@ from typing import Iterator, Sequence
 import numpy as np
 import pandas as pd
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -98,17 +98,18 @@ def balanced_weights(df: DataFrame, label: str, classes: int = 2) -> DataFrame:
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, weight: str, key: str,
-                 C: float = 0.01, penalize_intercept: bool = True, tol: float = 1e-12,
-                 max_iter: int = 2000) -> tuple[list[float], float]:
+                 C: float = 0.01, penalize_intercept: bool = True, solver: str = "newton") -> tuple[list[float], float]:
     """Weighted L2 logistic regression; returns (coefficients, intercept).
 
-    Newton's method when the Hessian is small enough to solve on the driver
-    (up to ``NEWTON_MAX_FEATURES`` inputs), MLlib's L-BFGS beyond.
+    ``newton`` holds a (features + 1)^2 Hessian in each task and on the driver. For
+    thousands of features ask for ``lbfgs`` (MLlib); both converge to the same solution.
     """
     features = list(features)
-    if len(features) <= NEWTON_MAX_FEATURES:
+    if solver == "newton":
         return fit_logistic_newton(df, features, label, weight, C, penalize_intercept)
-    return fit_logistic_lbfgs(df, features, label, weight, key, C, penalize_intercept, tol, max_iter)
+    if solver == "lbfgs":
+        return fit_logistic_lbfgs(df, features, label, weight, key, C, penalize_intercept)
+    raise ValueError(f"unknown solver {solver!r}")
 
 
 def fit_logistic_lbfgs(df: DataFrame, features: Sequence[str], label: str, weight: str, key: str,
@@ -144,8 +145,19 @@ def fit_logistic_lbfgs(df: DataFrame, features: Sequence[str], label: str, weigh
     return coef, float(model.intercept)
 
 
-# Newton's Hessian has (features + 1)^2 cells, summed over tasks and solved on the driver
-NEWTON_MAX_FEATURES = 1000
+#: Arrays that one aggregation buffer holds while partial sums are added up.
+SUM_FAN_IN = 32
+
+
+def _sum_partials(parts: DataFrame, partitions: int, width: int) -> DataFrame:
+    """Add up ``values`` per ``row`` over all ``part`` numbers, a bounded number of them at a time."""
+    while True:
+        parts = (parts.groupBy("row", F.floor(F.col("part") / SUM_FAN_IN).alias("part")).agg(F.aggregate(
+            F.collect_list("values"), F.array_repeat(F.lit(0.0), width),
+            lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("values")))
+        if partitions <= SUM_FAN_IN:
+            return parts.select("row", "values")
+        partitions = -(-partitions // SUM_FAN_IN)
 
 
 def _partial_sums(theta: np.ndarray, n_features: int):
@@ -171,7 +183,7 @@ def _partial_sums(theta: np.ndarray, n_features: int):
         block = np.hstack([h, g[:, None]])
         last = np.zeros((1, d + 1))
         last[0, 0] = loss
-        yield pd.DataFrame({"row": np.arange(d + 1, dtype=np.int64),
+        yield pd.DataFrame({"part": TaskContext.get().partitionId(), "row": np.arange(d + 1, dtype=np.int64),
                             "values": list(np.vstack([block, last]))})
 
     return run
@@ -187,6 +199,7 @@ def fit_logistic_newton(df: DataFrame, features: Sequence[str], label: str, weig
     rows = (df.select(*[col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
                       col(label).cast("double").alias("_y"), col(weight).cast("double").alias("_w"))
             .persist(StorageLevel.MEMORY_AND_DISK))
+    partitions = rows.rdd.getNumPartitions()
     ridge = np.ones(d)
     if not penalize_intercept:
         ridge[-1] = 0.0
@@ -195,10 +208,8 @@ def fit_logistic_newton(df: DataFrame, features: Sequence[str], label: str, weig
     step = None
     try:
         for _ in range(max_iter):
-            parts = rows.mapInPandas(_partial_sums(theta, k), "row long, values array<double>")
-            summed = parts.groupBy("row").agg(F.aggregate(
-                F.collect_list("values"), F.array_repeat(F.lit(0.0), d + 1),
-                lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("values")).collect()
+            parts = rows.mapInPandas(_partial_sums(theta, k), "part long, row long, values array<double>")
+            summed = _sum_partials(parts, partitions, d + 1).collect()
             block = np.zeros((d + 1, d + 1))
             for r in summed:
                 block[r["row"]] = r["values"]

@@ -212,28 +212,19 @@ def flag_name(column: str, level: str) -> str:
     return f"{column}_{level}"
 
 
-def collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int) -> dict[str, list[str]]:
+def collect_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct levels per string column (byte order), collected.
 
-    Each level becomes a column, so the count is bounded by design; a column
-    with more than ``max_levels`` levels is refused rather than truncated.
+    Each level becomes a column, so leave free-text columns out of ``columns``.
     Levels are exact text: ``Higher education`` and ``higher education`` are
     two levels (callers that select flags by name must rename them first, see
     :func:`loanlens.plans.preparation.slotted`).
     """
-    if not columns:
-        return {}
-    cap = max_levels * len(columns) + 1
-    rows = category_levels(df, columns).select(NAME, "level").limit(cap).collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        levels[r[NAME]].append(r["level"])
-    too_many = [c for c, lv in levels.items() if len(lv) > max_levels] or (["(all)"] if len(rows) == cap else [])
-    if too_many:
-        raise ValueError(f"too many category levels to encode in {too_many} (limit {max_levels} per column)")
-    for c in levels:
-        levels[c].sort(key=lambda s: s.encode("utf-8"))
-    return levels
+    if columns:
+        for r in category_levels(df, columns).select(NAME, "level").collect():
+            levels[r[NAME]].append(r["level"])
+    return {c: sorted(found, key=lambda s: s.encode("utf-8")) for c, found in levels.items()}
 
 
 def one_hot_encode(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:

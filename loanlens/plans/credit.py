@@ -78,7 +78,6 @@ PREV_COUNT = "PREV_COUNT"
 # Feature preparation defaults.
 SPARSE_THRESHOLD = 0.65      # drop a column whose null share is strictly above this
 CONTINUOUS_ABOVE = 50        # scale a column with strictly more distinct values
-MAX_CATEGORY_LEVELS = 10_000  # a string column with more levels is refused, not truncated
 
 # Modelling defaults.
 TEST_SIZE = 0.2

@@ -66,12 +66,13 @@ def table_quality(raw: DataFrame, key: str | None) -> dict:
     if key:
         distinct_keys = first["_keys"] + (1 if first["_nullkeys"] else 0)
         dup_keys = rows - distinct_keys
-    distinct_rows = nan_as_null(raw).groupBy(*[col(c) for c in raw.columns]).count().count()
+    # rows with unique keys cannot repeat
+    distinct_rows = rows if dup_keys == 0 else nan_as_null(raw).groupBy(*[col(c) for c in raw.columns]).count().count()
     return {"rows": rows, "nan_values": nan, "duplicate_keys": dup_keys, "duplicate_rows": rows - distinct_rows}
 
 
 def ingest_credit_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Check and write the four credit tables; fails on a repeated key."""
+    """Check the four credit tables, then write them; a repeated key fails before anything is written."""
     t = CreditTables(spark, data_dir)
     summary = []
     for name in credit.CREDIT_TABLES:
@@ -80,8 +81,9 @@ def ingest_credit_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Da
         q = table_quality(raw, key)
         if key and q["duplicate_keys"]:
             raise ValueError(f"{name}: {q['duplicate_keys']} rows repeat a {key} value")
-        nan_as_null(raw).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         summary.append((name, q["rows"], q["nan_values"], q["duplicate_keys"], q["duplicate_rows"]))
+    for name in credit.CREDIT_TABLES:
+        t.table(name).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     return spark.createDataFrame(
         summary, "table_name string, rows long, nan_values long, duplicate_keys long, duplicate_rows long")
 

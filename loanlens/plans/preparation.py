@@ -239,15 +239,14 @@ def fit_feature_state(encoded: DataFrame, levels: dict[str, list[str]],
     return FeatureState(ext, tuple(feats))
 
 
-def prepare_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev: DataFrame,
-                     max_levels: int = credit.MAX_CATEGORY_LEVELS) -> tuple[DataFrame, FeatureState]:
+def prepare_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev: DataFrame) -> tuple[DataFrame, FeatureState]:
     """Fit the full preparation; returns the wide table (id, label, features) and its state.
 
     The joined table is checkpointed once, since the fits and the final
     projection read it; this also cuts the lineage back to the raw tables.
     """
     joined = reliable_checkpoint(joined_features(app, bureau, balance, prev, {}))
-    levels = PP.collect_levels(joined, PP.string_columns(joined, ID_AND_LABEL), max_levels)
+    levels = PP.collect_levels(joined, PP.string_columns(joined, ID_AND_LABEL))
     encoded = PP.one_hot_encode(joined, levels)
     state = fit_feature_state(encoded, levels)
     return state.apply(encoded), state
@@ -353,7 +352,7 @@ def one_hot_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     app = CreditTables(spark, data_dir).application
     strings = PP.string_columns(app, ID_AND_LABEL)
-    encoded = PP.one_hot_encode(app, PP.collect_levels(app, strings, credit.MAX_CATEGORY_LEVELS))
+    encoded = PP.one_hot_encode(app, PP.collect_levels(app, strings))
     return encoded.toDF(*physical_names(encoded.columns))
 
 
@@ -382,6 +381,11 @@ def prepare_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_long(stored, state)
 
 
+def prepare_feature_table_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-ready table as training reads it: one row per applicant, one column per feature."""
+    return prepare_feature_table(spark, data_dir, new_work_dir(spark, "feature-table"))[0]
+
+
 def feature_table_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved preparation state: position, fill value and scaling per feature."""
     out = new_work_dir(spark, "feature-state")

@@ -1,42 +1,32 @@
 """Streaming jobs over the score_requests table, run to completion.
 
-Each job reads the requests as a stream (one file per micro-batch), processes
-everything available, stops, and returns the table it wrote. Running it again
+Each job reads the requests as a stream, processes everything
+available, stops, and returns the table it wrote. Running it again
 on the same output folder resumes from the checkpoints.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans import credit
 from loanlens.session import new_work_dir
 from loanlens.streaming import requests as S
 
-REQUEST_FILES = f"{credit.SCORE_REQUESTS}.parquet"
-
 
-def request_source(data_dir: str) -> tuple[str, str]:
-    """(folder, file pattern) to stream the request table from.
+def request_files(data_dir: str) -> str:
+    """A pattern that only the request table matches, be it one Parquet file or a folder of them.
 
-    The table is either one Parquet file in the data folder, streamed with a
-    name filter, or a folder of Parquet files, streamed whole.
+    A stream source must be a folder or a pattern, not a single file.
     """
-    table = credit.table_path(data_dir, credit.SCORE_REQUESTS)
-    local = table[len("file:"):] if table.startswith("file:") else table
-    if "://" not in local and os.path.isdir(local):
-        return table, "*.parquet"
-    return data_dir, REQUEST_FILES
+    return f"{data_dir}/{credit.SCORE_REQUESTS[:-1]}[{credit.SCORE_REQUESTS[-1]}].parquet"
 
 
 def score_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as they arrive, appended exactly once to a results table."""
     out = new_work_dir(spark, "request-stream")
     rules = S.load_rules(spark, data_dir)
-    source, pattern = request_source(data_dir)
-    for q in S.score_request_stream(spark, source, rules, out, file_glob=pattern):
+    for q in S.score_request_stream(spark, request_files(data_dir), rules, out):
         q.awaitTermination()
     return spark.read.parquet(f"{out}/results").select(*S.RESULT_COLUMNS)
 
@@ -45,6 +35,5 @@ def stream_decision_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and share of requests per outcome over the request stream."""
     out = new_work_dir(spark, "decision-counts")
     rules = S.load_rules(spark, data_dir)
-    source, pattern = request_source(data_dir)
-    S.decision_count_stream(spark, source, rules, out, file_glob=pattern).awaitTermination()
+    S.decision_count_stream(spark, request_files(data_dir), rules, out).awaitTermination()
     return S.latest_counts(spark, out)

@@ -9,6 +9,7 @@ the original pipeline does, so medians and scaling see the test rows;
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,7 @@ from loanlens.operators import model as ML
 from loanlens.operators import preprocess as PP
 from loanlens.plans import credit
 from loanlens.plans.preparation import (ID_AND_LABEL, FeatureState, fit_ext_medians, fit_feature_state,
-                                        joined_features, prepare_features, sentinel_columns)
-
+                                        joined_features, prepare_feature_table, prepare_features, sentinel_columns)
 from loanlens.session import new_work_dir, reliable_checkpoint
 from loanlens.sources.bundle import BundleFeature, ModelBundle
 from loanlens.sources.tables import CreditTables
@@ -70,29 +70,82 @@ def bundle_from_fit(state: FeatureState, coef: list[float], intercept: float) ->
     return ModelBundle(feats, intercept)
 
 
+def split_applicants(wide: DataFrame) -> DataFrame:
+    """``wide`` with the ``side`` of each applicant; the same for every run over the same applicants."""
+    return ML.stratified_split(wide, credit.APP_KEY, credit.LABEL, credit.TEST_SIZE, credit.SPLIT_SEED)
+
+
+def score_holdout(wide: DataFrame, state: FeatureState, bundle: ModelBundle) -> DataFrame:
+    """The held-out applicants of a stored feature table with their probability of default.
+
+    Stored values are filled and scaled already, so the coefficients apply to them as they are.
+    """
+    linear = ModelBundle(tuple(BundleFeature(f.position, f.column, False, None, None, b.coefficient)
+                               for f, b in zip(state.features, bundle.features)), bundle.intercept)
+    return split_applicants(wide).where(col("side") == "test").select(
+        credit.APP_KEY, credit.LABEL, linear.probability(col).alias("score"))
+
+
 def fit_and_score(wide: DataFrame, state: FeatureState, out_dir: str, C: float = credit.PENALTY_C):
     """Split the wide table, fit on the training side, score the test side, save the bundle."""
     spark = wide.sparkSession
-    sides = ML.stratified_split(wide.select(credit.APP_KEY, credit.LABEL), credit.APP_KEY, credit.LABEL,
-                                credit.TEST_SIZE, credit.SPLIT_SEED).select(credit.APP_KEY, "side")
-    split = wide.join(sides, credit.APP_KEY).persist()
-    columns = [f.column for f in state.features]
-    train = ML.balanced_weights(split.where(col("side") == "train"), credit.LABEL)
-    coef, intercept = ML.fit_logistic(train, columns, credit.LABEL, "weight", credit.APP_KEY, C=C,
-                                      tol=1e-4, max_iter=300)
-    linear = ModelBundle(tuple(BundleFeature(i, c, False, None, None, w) for i, (c, w) in enumerate(zip(columns, coef))),
-                         intercept)
-    test = split.where(col("side") == "test").select(
-        credit.APP_KEY, credit.LABEL, linear.probability(col).alias("score"))
-    bundle_from_fit(state, coef, intercept).save(spark, f"{out_dir}/bundle")
+    train = ML.balanced_weights(split_applicants(wide).where(col("side") == "train"), credit.LABEL)
+    bundle = bundle_from_fit(state, *ML.fit_logistic(train, [f.column for f in state.features], credit.LABEL, "weight",
+                                                     credit.APP_KEY, C=C))
+    bundle.save(spark, f"{out_dir}/bundle")
     state.save(spark, f"{out_dir}/state")
-    test.write.mode("errorifexists").parquet(f"{out_dir}/holdout_scores")
+    score_holdout(wide, state, bundle).write.mode("errorifexists").parquet(f"{out_dir}/holdout_scores")
     scores = spark.read.parquet(f"{out_dir}/holdout_scores")
     M.roc_auc(scores, credit.LABEL, "score").write.mode("errorifexists").parquet(f"{out_dir}/holdout_auc")
-    split.unpersist()
     return scores
 
 
+def load_features(spark: SparkSession, features_dir: str) -> tuple[DataFrame, FeatureState]:
+    """The wide table and the feature list that :func:`prepare_feature_table` stored."""
+    try:
+        return spark.read.parquet(f"{features_dir}/features"), FeatureState.load(spark, f"{features_dir}/state")
+    except AnalysisException as missing:
+        raise ValueError(f"no stored feature table in {features_dir}; prepare the features first") from missing
+
+
+def train_stored_features(spark: SparkSession, features_dir: str, model_dir: str) -> DataFrame:
+    """Train from a stored feature table alone and save the model; returns one row per feature."""
+    fit_and_score(*load_features(spark, features_dir), model_dir)
+    return spark.read.parquet(f"{model_dir}/bundle")
+
+
+def evaluate_saved_model(spark: SparkSession, features_dir: str, model_dir: str, report_dir: str) -> DataFrame:
+    """Report a saved model's quality on the applicants its training held out; nothing is fitted.
+
+    The points of the ROC curve are written below ``report_dir``.
+    """
+    wide, _ = load_features(spark, features_dir)
+    try:
+        state, bundle = FeatureState.load(spark, f"{model_dir}/state"), ModelBundle.load(spark, f"{model_dir}/bundle")
+    except AnalysisException as missing:
+        raise ValueError(f"no saved model in {model_dir}; train it first") from missing
+    score_holdout(wide, state, bundle).write.mode("errorifexists").parquet(f"{report_dir}/scores")
+    scores = spark.read.parquet(f"{report_dir}/scores")
+    M.roc_curve(scores, credit.LABEL, "score").write.mode("errorifexists").parquet(f"{report_dir}/roc_curve")
+    return evaluate_model(scores)
+
+
+def train_stored_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare and store the features, then train from the stored table."""
+    out = new_work_dir(spark, "stored-features")
+    prepare_feature_table(spark, data_dir, f"{out}/features")
+    return (train_stored_features(spark, f"{out}/features", f"{out}/model")
+            .select(col("position").cast("int").alias("position"), "feature", "scaled", "mean", "std", "coefficient", "intercept"))
+
+
+def evaluate_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare, train and save, then evaluate the saved model on its hold-out applicants."""
+    out = new_work_dir(spark, "saved-model")
+    prepare_feature_table(spark, data_dir, f"{out}/features")
+    train_stored_features(spark, f"{out}/features", f"{out}/model")
+    return evaluate_saved_model(spark, f"{out}/features", f"{out}/model", f"{out}/report")
+
+
 def train_model(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Prepare features on all applicants, then split, fit and score the hold-out side."""
     t = CreditTables(spark, data_dir)
@@ -117,8 +170,7 @@ def train_model_leak_free_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = spark.read.parquet(f"{out}/sides")
     joined = reliable_checkpoint(joined_features(app, t.bureau, t.bureau_balance, t.previous, {}))
     train_joined = joined.join(sides.where(col("side") == "train"), credit.APP_KEY, "left_semi")
-    levels = PP.collect_levels(train_joined, PP.string_columns(train_joined, ID_AND_LABEL),
-                               credit.MAX_CATEGORY_LEVELS)
+    levels = PP.collect_levels(train_joined, PP.string_columns(train_joined, ID_AND_LABEL))
     state = fit_feature_state(PP.one_hot_encode(train_joined, levels), levels)
     wide = state.apply(PP.one_hot_encode(joined, levels))
     wide.write.mode("errorifexists").parquet(f"{out}/features")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,10 +60,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     there, so a job may overwrite inside it freely.
     """
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(path.replace("file:", "", 1)), exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def reliable_checkpoint(df):

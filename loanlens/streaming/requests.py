@@ -30,14 +30,15 @@ RESULT_COLUMNS = ["request_id", "received_at", "score", "decision", "features_in
                   "error"]
 
 
-def request_stream(spark: SparkSession, source: str, file_glob: str = "*",
-                   files_per_trigger: int = 1) -> DataFrame:
-    """Requests read as a stream from the Parquet files in folder ``source`` whose
-    names match ``file_glob``, one file per micro-batch by default."""
-    return (spark.readStream.schema(REQUEST_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", file_glob)
-            .parquet(source))
+def request_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Requests read as a stream from the Parquet files in ``source``, a folder or a pattern.
+
+    A micro-batch takes all files that have arrived, or ``files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def scored_stream(stream: DataFrame, rules: RequestRules) -> DataFrame:
@@ -45,12 +46,12 @@ def scored_stream(stream: DataFrame, rules: RequestRules) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, source: str, rules: RequestRules, out_dir: str,
-                         available_now: bool = True, file_glob: str = "*"):
+                         available_now: bool = True, files_per_trigger: int | None = None):
     """Start the scoring stream; returns the two running queries (results, quarantine).
 
     ``rules`` holds the model, loaded once before the stream starts.
     """
-    scored = scored_stream(request_stream(spark, source, file_glob), rules)
+    scored = scored_stream(request_stream(spark, source, files_per_trigger), rules)
     results = (scored.select(*RESULT_COLUMNS).writeStream.format("parquet")
                .option("path", f"{out_dir}/results")
                .option("checkpointLocation", f"{out_dir}/_checkpoints/results")
@@ -67,9 +68,9 @@ def score_request_stream(spark: SparkSession, source: str, rules: RequestRules,
 
 
 def decision_count_stream(spark: SparkSession, source: str, rules: RequestRules, out_dir: str,
-                          available_now: bool = True, file_glob: str = "*"):
+                          available_now: bool = True, files_per_trigger: int | None = None):
     """Start the running outcome count; returns the running query."""
-    scored = scored_stream(request_stream(spark, source, file_glob), rules)
+    scored = scored_stream(request_stream(spark, source, files_per_trigger), rules)
     counts = (scored.select(F.coalesce(col("decision"), F.lit("ERROR")).alias("decision"))
               .groupBy("decision").agg(F.count(F.lit(1)).alias("requests")))
     table = f"{out_dir}/counts"

@@ -33,3 +33,14 @@ def test_ingest_counts_match_pandas(spark, sf001):
         assert r.nan_values == nan
         assert r.duplicate_rows == int(raw.duplicated().sum())
         assert r.duplicate_keys == (None if key is None else int(raw[key].duplicated().sum()))
+
+
+def test_repeated_key_leaves_no_output(spark, sf0001, tmp_path):
+    for name in ("application", "bureau", "bureau_balance", "previous_application"):
+        table = pd.read_parquet(f"{sf0001}/{name}.parquet")
+        if name == "previous_application":
+            table = pd.concat([table, table.head(1)])
+        table.to_parquet(tmp_path / f"{name}.parquet")
+    with pytest.raises(ValueError, match="SK_ID_PREV"):
+        J.ingest_credit_tables(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

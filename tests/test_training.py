@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from loanlens.operators import model as ML
+from loanlens.operators import preprocess as PP
+from loanlens.plans import preparation
 from loanlens.plans import training as J
 
 
@@ -89,3 +92,32 @@ def test_evaluate_trained_model_report(spark, sf001):
     assert report["tp"] + report["fn"] == quotas[1] and report["tn"] + report["fp"] == quotas[0]
     assert report["auc"] >= 0.65 and report["share_revision"] == 0.0
     assert abs(report["share_rechazar"] + report["share_aprobar"] - 100.0) < 1e-9
+
+
+def test_stages_work_from_stored_tables(spark, sf0001, tmp_path):
+    features, model = str(tmp_path / "features"), str(tmp_path / "model")
+    with pytest.raises(ValueError, match="prepare the features first"):
+        J.train_stored_features(spark, features, model)
+    preparation.prepare_feature_table(spark, sf0001, features)
+    with pytest.raises(ValueError, match="train it first"):
+        J.evaluate_saved_model(spark, features, model, str(tmp_path / "none"))
+    bundle = J.train_stored_features(spark, features, model)
+    wide, state = J.load_features(spark, features)
+    assert bundle.count() == len(state.features) == len(wide.columns) - 2
+    held = {r["SK_ID_CURR"]: r["score"] for r in J.train_model_job(spark, sf0001).collect()}
+    saved = {r["SK_ID_CURR"]: r["score"] for r in spark.read.parquet(f"{model}/holdout_scores").collect()}
+    assert saved == pytest.approx(held, abs=1e-6)
+    report = {r["metric"]: r["value"] for r in J.evaluate_saved_model(spark, features, model, str(tmp_path / "report")).collect()}
+    assert report["tn"] + report["fp"] + report["fn"] + report["tp"] == len(held)
+    assert spark.read.parquet(str(tmp_path / "report" / "roc_curve")).count() > 1
+
+
+def test_levels_are_not_capped(spark):
+    table = spark.range(10_001).selectExpr("concat('level', id) AS name")
+    assert len(PP.collect_levels(table, ["name"])["name"]) == 10_001
+
+
+def test_partial_sums_over_many_partitions(spark):
+    parts = spark.range(3000).selectExpr("id AS part", "id % 2 AS row", "array(1D, CAST(id AS double)) AS `values`")
+    found = {r["row"]: list(r["values"]) for r in ML._sum_partials(parts, 3000, 2).collect()}
+    assert found == {0: [1500.0, sum(range(0, 3000, 2))], 1: [1500.0, sum(range(1, 3000, 2))]}
