@@ -32,6 +32,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # what the next step of the task may need
 
 
 def map_pieces(convert: Callable[[pa.RecordBatch], pa.RecordBatch]):
