@@ -172,14 +172,17 @@ def _link_lists(lists: DataFrame, small: DataFrame, sets: DataFrame, percent: in
 
     placed = with_component(with_component(compared, "node", "component"), "hub", "hub_component")
     entries = placed.select("hub", "node", "component", "size", "shared", (F.col("component") != F.col("hub_component")).alias("apart"),
-                            F.explode("entries").alias("entry"))
+                            F.posexplode("entries").alias("place", "entry"))
+    # hashes that the hub lacks, from this one on: no more can be shared by two nodes that first meet here
+    entries = entries.withColumn("left", F.when(F.col("entry") == INSIDE, 0).otherwise(F.col("size") - F.col("shared") - F.col("place")))
     open_lists = (entries.groupBy("hub", "entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .filter("low < high").select("hub", "entry"))
     entries = store(entries.join(open_lists, ["hub", "entry"]), "entries")
-    others = entries.select("hub", "entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "shared")])
-    # without a common hash outside the hub, two nodes share no more than either shares with the hub
-    possible = (F.col("entry") != INSIDE) | _similar(F.least("shared", "other_shared"), F.col("size"), F.col("other_size"), percent)
-    pairs = store(entries.filter("apart").join(others, ["hub", "entry"]).filter("component <> other_component").filter(possible)
+    others = entries.select("hub", "entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "shared", "left", "apart")])
+    most = F.least("shared", "other_shared") + F.least("left", "other_left")
+    possible = _similar(most, F.col("size"), F.col("other_size"), percent)
+    once = ~F.col("other_apart") | (F.col("node") < F.col("other_node"))
+    pairs = store(entries.filter("apart").join(others, ["hub", "entry"]).filter("component <> other_component").filter(once & possible)
                   .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct(), "pairs")
     found = store(similar_pairs(pairs, small, sets, percent), "links")
     return component if found.isEmpty() else connected_components(links.union(found))
