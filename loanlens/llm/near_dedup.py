@@ -19,6 +19,8 @@ Texts without words, and null texts, have an empty set and link with nothing.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -69,16 +71,35 @@ def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-             pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
+             # the upper half of a hash orders and tells apart these few values just as well
+             pa.array([(s[:SKETCH] >> 32).astype(np.int32) for s in sets], pa.list_(pa.int32())),
              pa.array([_list_keys(s, percent) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
             ["doc_id", "text_key", "n_shingles", "digest", "sketch", "list_keys"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key"))
             .mapInArrow(map_pieces(convert), "doc_id long, text_key long, n_shingles long, digest binary, "
-                                             "sketch array<long>, list_keys array<long>")
+                                             "sketch array<int>, list_keys array<long>")
             .withColumn("row", F.monotonically_increasing_id()))
 
 
+@contextmanager
+def runtime_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows that find no partner before a join shuffles them, whatever the tables' sizes.
+
+    The Bloom filter that it makes for this has a fixed size, so the usual limits are not needed.
+    """
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    settings = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1t"}
+    before = {key: spark.conf.get(prefix + key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(prefix + key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(prefix + key, value)
+
+
 def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """``node`` and its full ``shingles``, read from the text of one document of each node."""
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -129,7 +150,9 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     lists = store(entries.join(shared, "key"), "inverted-lists")
     listed = lists.groupBy("node").agg(F.sum("length").alias("reach"))
     suspects = store(nodes.join(listed, "node").select("node", "doc_id", "text_key", "sketch", "reach"), "suspects")
-    sets = store(shingle_sets(docs, suspects.select("node", "doc_id", "text_key"), width), "shingle-sets")
+    with runtime_filters(docs.sparkSession):  # most texts are in no list; Spark makes a filter only from a filtered side
+        chosen = suspects.filter("reach > 1").select("node", "doc_id", "text_key")
+        sets = store(shingle_sets(docs, chosen, width), "shingle-sets")
     small = suspects.select("node", "sketch")
 
     component = _link_lists(lists.join(suspects.select("node", "reach"), "node"), small, sets, percent)
