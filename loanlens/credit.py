@@ -38,13 +38,6 @@ RATIOS = {
     "CREDIT_PER_PERSON": ("AMT_CREDIT", "CNT_FAM_MEMBERS"),
 }
 
-# Monthly balance rows rolled up per credit: (column, function, output name).
-BALANCE_ROLLUP = (
-    ("MONTHS_BALANCE", "min", "BB_MONTHS_MIN"),
-    ("MONTHS_BALANCE", "max", "BB_MONTHS_MAX"),
-    (None, "size", "BB_SIZE"),
-)
-
 # Credits rolled up per applicant, in output order: column -> functions.
 BUREAU_SPEC = (
     ("DAYS_CREDIT", ("min", "max", "mean", "sum")),

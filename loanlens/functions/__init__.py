@@ -1,12 +1,12 @@
 """Column expressions shared by every operator."""
 
 from loanlens.functions.columns import (
-    DECIMAL_TEXT, any_of, balanced_sum, col, equals_flag, ieee_ratio, is_float_type,
+    DECIMAL_TEXT, balanced_sum, col, equals_flag, ieee_ratio, is_float_type,
     is_numeric_type, is_string_type, missing, nan_to_null, null_flag, safe_ratio, sigmoid,
 )
 
 __all__ = [
-    "DECIMAL_TEXT", "any_of", "balanced_sum", "col", "equals_flag", "ieee_ratio",
+    "DECIMAL_TEXT", "balanced_sum", "col", "equals_flag", "ieee_ratio",
     "is_float_type", "is_numeric_type", "is_string_type", "missing", "nan_to_null",
     "null_flag", "safe_ratio", "sigmoid",
 ]

@@ -6,7 +6,6 @@ stays inside whole-stage code generation; nothing calls back into Python.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Iterable
 
 from pyspark.sql import Column
@@ -89,10 +88,5 @@ def balanced_sum(terms: Iterable[Column]) -> Column:
     return terms[0]
 
 
-def any_of(conds: Iterable[Column]) -> Column:
-    conds = list(conds)
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

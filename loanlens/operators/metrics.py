@@ -13,9 +13,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col
-from loanlens.operators.ordered import cumulative_totals
-from loanlens.plans import credit
+from loanlens.operators.ordered import BUCKET, cumulative_totals, number_from_top
 
 
 def evaluation_decision(score: Column, reject_at: float = credit.EVAL_REJECT_AT,
@@ -150,20 +150,17 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     its step from the previous candidate equals its step to the next one.
     """
     cum = cumulative_totals(_score_histogram(df, label, score, []), [], "score", weights=["pos", "neg"],
-                            with_previous=True, store=True)
+                            with_previous=True, store=True, keep_bucket=True)
     sums = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()[0]
     points = cum.select(
-        "score", "pos", "neg", "prev_pos", "prev_neg",
+        "score", "pos", "neg", "prev_pos", "prev_neg", BUCKET,
         F.lit(sums["P"] or 0).cast("long").alias("P"), F.lit(sums["N"] or 0).cast("long").alias("N"),
         (col("N") - col("cum_neg") + col("neg")).alias("fps"),
         (col("P") - col("cum_pos") + col("pos")).alias("tps"),
         ((col("cum_pos") + col("cum_neg")) == (col("P") + col("N"))).alias("highest"))
     kept = points.where(col("highest") | col("prev_pos").isNull()
                         | (col("pos") != col("prev_pos")) | (col("neg") != col("prev_neg")))
-    ranked = cumulative_totals(kept.select("score"), [], "score", store=True)
-    kept_count = ranked.count()
-    idx = ranked.select("score", (F.lit(kept_count) - col("cum_rows") + 1).alias("idx"))
-    body = kept.join(idx, "score").select(
+    body = number_from_top(kept, "score", "idx").select(
         col("idx").cast("int").alias("idx"), col("score").cast("double").alias("threshold"),
         F.try_divide(col("fps").cast("double"), col("N")).alias("fpr"),
         F.try_divide(col("tps").cast("double"), col("P")).alias("tpr"))

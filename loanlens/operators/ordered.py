@@ -107,7 +107,7 @@ def select_ranks(distinct: DataFrame, group: str, value: str, weight: str,
 def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
                       weights: Sequence[str] | None = None, buckets: int | None = None,
                       with_previous: bool = False, pre_aggregated: bool = False,
-                      store: bool = False) -> DataFrame:
+                      store: bool = False, keep_bucket: bool = False) -> DataFrame:
     """Running totals per distinct value, in ascending value order within each group.
 
     Returns one row per distinct non-null ``(groups..., value)`` with, for each
@@ -120,7 +120,8 @@ def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
     ``pre_aggregated`` the input already holds one row per ``(groups, value)``
     with its weight columns, and the first aggregation is skipped. With
     ``store`` the result is checkpointed too, for callers that read it in
-    several branches of one plan.
+    several branches of one plan. With ``keep_bucket`` the ordered bucket of each
+    row stays as column ``BUCKET``, for :func:`number_from_top`.
     """
     groups = list(groups)
     names = list(weights) if weights else ["rows"]
@@ -152,15 +153,29 @@ def cumulative_totals(df: DataFrame, groups: Sequence[str], value: str,
         *([F.lag(col(f"_last_{w}")).over(earlier).alias(f"_carry_{w}") for w in names]
           if with_previous else []))
 
-    joined = locals_.join(F.broadcast(offsets), on=part, how="inner")
+    joined = locals_.join(offsets, on=part, how="inner")
     out = [col(g) for g in groups] + [col(value)] + [col(w) for w in names]
     out += [(col(f"_local_{w}") + col(f"_offset_{w}")).alias(f"cum_{w}") for w in names]
     if with_previous:
         out += [F.coalesce(col(f"_lag_{w}"), col(f"_carry_{w}")).alias(f"prev_{w}") for w in names]
-    result = joined.select(*out)
+    result = joined.select(*out, *([col(BUCKET)] if keep_bucket else []))
     return reliable_checkpoint(result) if store else result
 
 
+def number_from_top(df: DataFrame, value: str, name: str) -> DataFrame:
+    """``df`` with its rows numbered in ``name`` from the largest ``value`` (1) down.
+
+    ``df`` holds rows of :func:`cumulative_totals` with their ordered bucket, so
+    each bucket is numbered on its own and shifted by the rows in higher buckets.
+    """
+    higher = Window.orderBy(col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
+               .select(BUCKET, F.coalesce(F.sum("_rows").over(higher), F.lit(0)).alias("_above")))
+    inside = Window.partitionBy(BUCKET).orderBy(col(value).desc())
+    return (df.withColumn(name, F.row_number().over(inside)).join(offsets, BUCKET)
+            .withColumn(name, col(name) + col("_above")).drop("_above", BUCKET))
+
+
 def values_at_ranks(cum: DataFrame, groups: Sequence[str], value: str,
                     targets: DataFrame, rank: str = "rank") -> DataFrame:
     """The value at each zero-based ``rank`` of ``targets`` (one row per target).

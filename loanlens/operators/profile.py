@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, equals_flag
 from loanlens.operators.ordered import group_quantiles
-from loanlens.operators.preprocess import NAME, category_levels, null_shares
+from loanlens.operators.preprocess import NAME, null_shares
 
 
 def key_cardinality(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
@@ -166,8 +166,3 @@ def class_density(df: DataFrame, value: str, label: str, grid: int = 200, cut: f
     return (kernels.groupBy("cls", "i", "x", "n", "h").agg(F.sum("k").alias("ksum"))
             .select(col("cls").alias(label), col("i").cast("int").alias("i"), "x",
                     (col("ksum") / (col("n") * col("h") * F.lit(norm))).alias("density")))
-
-
-def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per (string column, exact level), for encoding and profiling."""
-    return category_levels(df, columns)

@@ -19,8 +19,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col, equals_flag
-from loanlens.plans import credit
 
 
 def aggregate_expr(column: str | None, function: str) -> Column:

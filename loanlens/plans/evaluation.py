@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col, equals_flag
 from loanlens.operators import metrics as M
 from loanlens.operators import preprocess as PP
 from loanlens.operators import rollup as R
-from loanlens.plans import credit
 from loanlens.plans.preparation import CLEAN_ADDED, clean_applicants, fit_ext_medians
-from loanlens.session import new_work_dir, reliable_checkpoint
+from loanlens.session import new_work_dir, reliable_checkpoint, store
 from loanlens.sources.bundle import ModelBundle
 from loanlens.sources.tables import CreditTables
 
@@ -61,24 +61,31 @@ def applicant_inputs(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev
 
 
 def score_with_bundle(inputs: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Fill missing inputs with their exact medians and score: id, label, score."""
-    names = bundle.names
+    """Fill missing inputs with their exact medians and score: id, label, score.
+
+    The inputs are stored first, as both the medians and the scores read them.
+    """
+    inputs, names = store(inputs, "model-inputs"), bundle.names
     medians = PP.exact_medians(inputs, names)
     filled = PP.median_impute(inputs, medians)
     return filled.select(credit.APP_KEY, credit.LABEL, bundle.probability(col).alias("score"))
 
 
-def score_applicants(t: CreditTables, bundle: ModelBundle | None = None) -> DataFrame:
-    """Every applicant scored with ``bundle`` (by default the stored risk model).
+def unfilled_inputs(t: CreditTables, bundle: ModelBundle) -> DataFrame:
+    """The model's inputs of every applicant, before missing values are filled.
 
-    The external scores are left unfilled when the inputs are built: their
-    median over all applicants is exactly the value the cleaning step would
-    fill in, so one median pass over the model inputs serves both steps.
+    The external scores are left unfilled too: their median over all applicants
+    is exactly the value the cleaning step would fill in, so one median pass over
+    the model inputs serves both steps.
     """
+    return applicant_inputs(t.application, t.bureau, t.bureau_balance, t.previous, bundle.names,
+                            ext_medians={})
+
+
+def score_applicants(t: CreditTables, bundle: ModelBundle | None = None) -> DataFrame:
+    """Every applicant scored with ``bundle`` (by default the stored risk model)."""
     bundle = bundle or ModelBundle.from_frame(t.risk_model)
-    inputs = applicant_inputs(t.application, t.bureau, t.bureau_balance, t.previous, bundle.names,
-                              ext_medians={})
-    return score_with_bundle(inputs, bundle)
+    return score_with_bundle(unfilled_inputs(t, bundle), bundle)
 
 
 # --- Jobs ---------------------------------------------------------------------

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import safe_ratio
 from loanlens.operators import rollup as R
-from loanlens.plans import credit
 from loanlens.sources.tables import CreditTables
 
 

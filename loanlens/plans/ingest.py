@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col, is_float_type
-from loanlens.plans import credit
 from loanlens.session import new_work_dir
 from loanlens.sources.tables import CreditTables, nan_as_null
 

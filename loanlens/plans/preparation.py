@@ -19,11 +19,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col, equals_flag, null_flag, safe_ratio
 from loanlens.operators import preprocess as PP
 from loanlens.operators import rollup as R
-from loanlens.plans import credit
-from loanlens.session import new_work_dir, reliable_checkpoint
+from loanlens.session import new_work_dir, store
 from loanlens.sources.csv import scan_csv, sink_csv
 from loanlens.sources.tables import CreditTables
 
@@ -242,10 +242,10 @@ def fit_feature_state(encoded: DataFrame, levels: dict[str, list[str]],
 def prepare_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev: DataFrame) -> tuple[DataFrame, FeatureState]:
     """Fit the full preparation; returns the wide table (id, label, features) and its state.
 
-    The joined table is checkpointed once, since the fits and the final
-    projection read it; this also cuts the lineage back to the raw tables.
+    The joined table is stored once, since the fits and the final projection
+    read it; each fit reads only its columns.
     """
-    joined = reliable_checkpoint(joined_features(app, bureau, balance, prev, {}))
+    joined = store(joined_features(app, bureau, balance, prev, {}), "joined-features")
     levels = PP.collect_levels(joined, PP.string_columns(joined, ID_AND_LABEL))
     encoded = PP.one_hot_encode(joined, levels)
     state = fit_feature_state(encoded, levels)

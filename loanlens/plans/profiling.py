@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col
 from loanlens.operators import profile as P
 from loanlens.operators.preprocess import string_columns
-from loanlens.operators.projection import filter_rows
-from loanlens.plans import credit
 from loanlens.sources.tables import CreditTables
 
 
@@ -93,8 +92,7 @@ def target_rate_by_sentinel_job(spark: SparkSession, data_dir: str) -> DataFrame
 def sentinel_applicants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants whose employment days hold the sentinel, with the raw years value."""
     app = CreditTables(spark, data_dir).application
-    rows = filter_rows(app, col("DAYS_EMPLOYED") == F.lit(credit.EMPLOYMENT_SENTINEL),
-                       [credit.APP_KEY, credit.LABEL, "NAME_INCOME_TYPE", "DAYS_EMPLOYED"])
+    rows = app.where(col("DAYS_EMPLOYED") == F.lit(credit.EMPLOYMENT_SENTINEL))
     return rows.select(credit.APP_KEY, credit.LABEL, "NAME_INCOME_TYPE",
                        (col("DAYS_EMPLOYED") / F.lit(credit.DAYS_PER_YEAR)).alias("DAYS_EMPLOYED_YEARS"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import credit
+from loanlens import credit
 from loanlens.session import new_work_dir
 from loanlens.streaming import requests as S
 

@@ -13,15 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col, null_flag
 from loanlens.operators import metrics as M
 from loanlens.plans.evaluation import evaluate_model
 from loanlens.operators import model as ML
 from loanlens.operators import preprocess as PP
-from loanlens.plans import credit
 from loanlens.plans.preparation import (ID_AND_LABEL, FeatureState, fit_ext_medians, fit_feature_state,
                                         joined_features, prepare_feature_table, prepare_features, sentinel_columns)
-from loanlens.session import new_work_dir, reliable_checkpoint
+from loanlens.session import new_work_dir, store
 from loanlens.sources.bundle import BundleFeature, ModelBundle
 from loanlens.sources.tables import CreditTables
 
@@ -168,7 +168,7 @@ def train_model_leak_free_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                 credit.TEST_SIZE, credit.SPLIT_SEED).select(credit.APP_KEY, "side")
     sides.write.mode("errorifexists").parquet(f"{out}/sides")
     sides = spark.read.parquet(f"{out}/sides")
-    joined = reliable_checkpoint(joined_features(app, t.bureau, t.bureau_balance, t.previous, {}))
+    joined = store(joined_features(app, t.bureau, t.bureau_balance, t.previous, {}), "joined-features")
     train_joined = joined.join(sides.where(col("side") == "train"), credit.APP_KEY, "left_semi")
     levels = PP.collect_levels(train_joined, PP.string_columns(train_joined, ID_AND_LABEL))
     state = fit_feature_state(PP.one_hot_encode(train_joined, levels), levels)

@@ -76,3 +76,15 @@ def reliable_checkpoint(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def store(df, name: str):
+    """Write ``df`` once as Parquet to a fresh work folder and read it back.
+
+    Later steps then share one result and read only the columns they need, a
+    lost executor re-reads files instead of recomputing, and Spark knows the
+    table's size when it plans joins.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

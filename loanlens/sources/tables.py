@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens import credit
 from loanlens.functions.columns import col, is_float_type, nan_to_null
-from loanlens.plans import credit
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens import credit
 from loanlens.functions.columns import col
 from loanlens.operators.scoring import RequestRules
-from loanlens.plans import credit
 from loanlens.sources.bundle import ModelBundle
 from loanlens.sources.tables import read_table
 

@@ -8,6 +8,8 @@ import re
 import pytest
 
 from loanlens.plans import evaluation, history, profiling, serving
+from loanlens.sources.bundle import ModelBundle
+from loanlens.sources.tables import CreditTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -49,10 +51,15 @@ def test_bureau_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_scoring_reads_only_model_inputs(spark, sf001):
-    scans = scanned_columns(plan_of(evaluation.score_applicants_job(spark, sf001)))
+    tables = CreditTables(spark, sf001)
+    inputs = evaluation.unfilled_inputs(tables, ModelBundle.from_frame(tables.risk_model))
+    scans = scanned_columns(plan_of(inputs))
     assert scans["bureau"] == {"SK_ID_CURR"}
     assert "bureau_balance" not in scans
     assert scans["previous_application"] == {"SK_ID_CURR", "NAME_CONTRACT_STATUS"}
+    # the inputs are stored once; medians and scores then read only that table
+    scored = plan_of(evaluation.score_applicants_job(spark, sf001))
+    assert "/model-inputs-" in scored and not scanned_columns(scored)
 
 
 def test_rollup_aggregates_before_the_shuffle(spark, sf001):
