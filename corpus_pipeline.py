@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.llm.common import read_documents, store
+from loanlens.llm.common import read_documents
 from loanlens.llm.decontaminate import drop_contaminated
 from loanlens.llm.exact_dedup import drop_copies
 from loanlens.llm.near_dedup import drop_near_duplicates
 from loanlens.llm.quality import keep_good
 from loanlens.llm.source_mix import mix_sources
+from loanlens.session import store
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,29 +1,17 @@
-"""Helpers shared by the document operators: stored tables, fresh column names and
-row selection by decision."""
+"""Helpers shared by the document operators: fresh column names and row selection by decision."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import new_work_dir
+from loanlens.session import store
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Later steps then share one result, a lost executor re-reads files instead of
-    recomputing, and Spark knows the table's size when it plans joins.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fresh_name(df: DataFrame, base: str) -> str:
     """``base``, extended until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

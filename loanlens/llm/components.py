@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import store
+from loanlens.session import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:

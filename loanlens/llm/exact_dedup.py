@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import apply_decisions, read_documents, store, text_key
+from loanlens.llm.common import apply_decisions, read_documents, text_key
 from loanlens.llm.words import LOWER, map_pieces, mapped_bytes
+from loanlens.session import store
 
 #: Counters of a summary. No more than this many digests are ever broadcast.
 COUNTERS = 1000

@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import fresh_name, read_documents, store, text_key
+from loanlens.llm.common import fresh_name, read_documents, text_key
 from loanlens.llm.words import map_pieces, mapped_bytes, mix
+from loanlens.session import store
 
 FEWEST_WORDS = 50
 #: 1 for bytes of words, 0 for white space.

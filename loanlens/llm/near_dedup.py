@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import apply_decisions, read_documents, store, text_key
+from loanlens.llm.common import apply_decisions, read_documents, text_key
 from loanlens.llm.components import connected_components
 from loanlens.llm.words import map_pieces, mix, shingle_hashes, split_words
+from loanlens.session import store
 
 SKETCH = 64
 BUCKETS = 32

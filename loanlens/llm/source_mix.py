@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import fresh_name, read_documents, store, text_key, text_or_empty
+from loanlens.llm.common import fresh_name, read_documents, text_key, text_or_empty
 from loanlens.operators.ordered import cumulative_totals
+from loanlens.session import store
 
 #: No source is repeated more often than this.
 MOST_REPEATS = 3

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from loanlens.llm.common import read_documents, store
+from loanlens.llm.common import read_documents
+from loanlens.session import store
 
 
 def test_stages(spark, odd):
