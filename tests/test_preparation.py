@@ -44,7 +44,7 @@ def test_scaler_population_deviation(spark):
 
 def test_one_hot_levels_and_nulls(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,)], "c string")
-    levels = PP.collect_levels(df, ["c"], 10)
+    levels = PP.collect_levels(df, ["c"])
     assert levels == {"c": ["a", "b"]}
     rows = PP.one_hot_encode(df, levels).collect()
     assert [(r.c_a, r.c_b) for r in rows] == [(0, 1), (1, 0), (0, 0)]
