@@ -1,4 +1,4 @@
-"""Quality classification by co-training two views of a document.
+"""Quality classification by co-training two views of a document, and a filter for toxic texts.
 
 One classifier sees the text's character n-grams, the other only metadata: source,
 language, size and layout. Both start from a bounded sample of labelled documents. In each
@@ -6,7 +6,11 @@ round either one labels the unlabelled documents it is most sure of for the othe
 from. Their probabilities are calibrated on labelled documents kept aside, averaged, and
 computed for every document.
 
-Null text is empty. Without labels of both classes every document scores 1 and is kept.
+Toxic texts are told by their words. A few words among hundreds decide, and they come with
+many endings, which shares of short n-grams blur. So a third classifier sees which beginnings
+of words a text has at all, of those that are much more or less frequent in toxic texts.
+
+Null text is empty. Without labels of both classes a classifier scores every document 1.
 """
 
 from __future__ import annotations
@@ -16,13 +20,14 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import fresh_name, read_documents
 from loanlens.llm.linear import (FEATURES, NGRAM_BYTES, Example, distinct_features, feature_sums, fit_temperature,
                                  ngram_features, softmax, train_ftrl)
-from loanlens.llm.words import mapped_bytes, pieces, split_words, text_function
+from loanlens.llm.words import ALPHANUMERIC, Words, mapped_bytes, pieces, split_words, text_function
 
 #: Labelled documents, and unlabelled ones, that the classifiers are fitted on.
 LABELLED_ROWS = 4000
@@ -32,7 +37,11 @@ ROUNDS = 3
 #: Share of the unlabelled documents that a view labels in a round, if it is at least this sure of them.
 PER_ROUND = 0.1
 SURE = 0.95
-#: Documents below this probability of good quality are rejected.
+#: Longest beginning of a word, in characters, that tells toxic texts.
+LONGEST_BEGINNING = 10
+#: Evidence (in nats) that a beginning needs to be used.
+EVIDENCE = 10.0
+#: Documents below this probability of good quality, or of not being toxic, are rejected.
 KEEP_FROM = 0.5
 #: Brings shares of a text's n-grams to the size that the penalties are set for.
 SCALE = 30.0
@@ -74,8 +83,58 @@ def metadata_view(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> tuple[
 VIEWS: tuple[Callable, ...] = (text_view, metadata_view)
 
 
-def _examples(docs: DataFrame) -> tuple[list[list[Example]], np.ndarray]:
-    """Both views' examples of a bounded number of rows, and the rows' labels (-1: none)."""
+def telling_beginnings(words: Words, labels: np.ndarray) -> pa.Array:
+    """Beginnings of words that are in clearly more or fewer of the texts labelled 1 than of those labelled 0."""
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))
+
+    length, text_of, share = pc.utf8_length(words.vocabulary).to_numpy(), words.text_of, labels.mean()
+    found = []
+    for k in range(1, LONGEST_BEGINNING + 1):
+        starts = pc.utf8_slice_codeunits(words.vocabulary, 0, k).dictionary_encode()
+        long = length[words.codes] >= k
+        pairs = np.unique(text_of[long] * len(starts.dictionary) + starts.indices.to_numpy()[words.codes[long]])
+        texts, start = np.divmod(pairs, max(len(starts.dictionary), 1))
+        n = np.bincount(start, minlength=len(starts.dictionary))
+        ones = np.bincount(start, labels[texts], len(starts.dictionary))
+        without, ones_without = len(labels) - n, labels.sum() - ones
+        evidence = (part(ones, n * share) + part(n - ones, n * (1 - share))
+                    + part(ones_without, without * share) + part(without - ones_without, without * (1 - share)))
+        found.append(starts.dictionary.filter(pa.array(evidence > EVIDENCE)))
+    return pa.concat_arrays(found)
+
+
+def beginnings_of(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and one of the ``known`` beginnings that it has, each once and in order."""
+    pairs = []
+    for k in range(1, LONGEST_BEGINNING + 1):
+        start = pc.fill_null(pc.index_in(pc.utf8_slice_codeunits(words.vocabulary, 0, k), known), -1).to_numpy()
+        at = np.flatnonzero((start >= 0)[words.codes])
+        pairs.append((np.searchsorted(words.starts, at, side="right") - 1) * len(known) + start[words.codes[at]])
+    return np.divmod(np.unique(np.concatenate(pairs)), max(len(known), 1))
+
+
+class ToxicWords:
+    """A logistic model of which beginnings of words a text has."""
+
+    def __init__(self, words: Words, labels: np.ndarray):
+        self.known = telling_beginnings(words, labels)
+        texts, start = beginnings_of(words, self.known)
+        cuts = np.searchsorted(texts, np.arange(len(labels) + 1))
+        always = len(self.known)  # a feature of every text
+        examples = [Example(np.append(start[a:b], always), np.ones(b - a + 1), int(label))
+                    for a, b, label in zip(cuts, cuts[1:], labels)]
+        self.weights = np.diff(train_ftrl(examples, 2, l1=0.5, l2=0.1, passes=5)[:always + 1])[:, 0]
+
+    def clean_share(self, texts: pa.Array) -> np.ndarray:
+        """Each text's probability of not being toxic."""
+        text, start = beginnings_of(split_words(texts, ALPHANUMERIC), self.known)
+        return 1 / (1 + np.exp(self.weights[-1] + np.bincount(text, self.weights[start], len(texts))))
+
+
+def _examples(docs: DataFrame) -> tuple[list[list[Example]], np.ndarray, Words, np.ndarray]:
+    """Both views' examples of a bounded number of rows and the rows' labels (-1: none); the distinct
+    words of the rows with a toxic label, and these labels."""
     def convert(batches):
         for piece in pieces(batches, size=NGRAM_BYTES):
             columns = [piece.column("label")]
@@ -83,13 +142,24 @@ def _examples(docs: DataFrame) -> tuple[list[list[Example]], np.ndarray]:
                 found = distinct_features(*view(*[piece.column(c) for c in ("text", "source", "lang")]))
                 columns += [pa.array([i for i, _ in found], pa.list_(pa.int32())),
                             pa.array([n / max(n.sum(), 1) for _, n in found], pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "ids_0", "values_0", "ids_1", "values_1"])
-
-    rows = docs.select("label", "text", "source", "lang").mapInArrow(
-        convert, "label int, ids_0 array<int>, values_0 array<float>, ids_1 array<int>, values_1 array<float>").toArrow()
+            words = split_words(piece.column("text"), ALPHANUMERIC)
+            own = [words.vocabulary.take(pa.array(np.unique(words.codes[a:b]))).to_pylist() if toxic >= 0 else []
+                   for a, b, toxic in zip(words.starts, words.starts[1:], piece.column("toxic").to_pylist())]
+            columns += [piece.column("toxic"), pa.array(own, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "ids_0", "values_0", "ids_1", "values_1", "toxic", "words"])
+
+    rows = docs.select("label", "toxic", "text", "source", "lang").mapInArrow(
+        convert, "label int, ids_0 array<int>, values_0 array<float>, ids_1 array<int>, values_1 array<float>, "
+                 "toxic int, words array<string>").toArrow()
     labels = rows["label"].to_numpy()
+    marked = rows.select(["toxic", "words"]).filter(pc.greater_equal(rows["toxic"], 0)).combine_chunks()
+    lists = pa.concat_arrays([pa.array([], pa.list_(pa.string())), *marked["words"].chunks])
+    flat = lists.flatten().dictionary_encode()
+    words = Words(flat.indices.to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64),
+                  flat.dictionary)
     return [[Example(i.values.to_numpy(), SCALE * v.values.to_numpy(), int(label))
-             for i, v, label in zip(rows[f"ids_{k}"], rows[f"values_{k}"], labels)] for k in range(len(VIEWS))], labels
+             for i, v, label in zip(rows[f"ids_{k}"], rows[f"values_{k}"], labels)] for k in range(len(VIEWS))], \
+        labels, words, marked["toxic"].to_numpy()
 
 
 def co_train(examples: list[list[Example]], labels: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
@@ -120,23 +190,32 @@ def co_train(examples: list[list[Example]], labels: np.ndarray, rounds: int = RO
 
 
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
-    """The probability of good quality for the columns ``text``, ``source`` and ``lang``.
+    """The probability of good quality, or of not being toxic if that is lower, for the columns ``text``,
+    ``source`` and ``lang``.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad); it need not cover all documents.
+    ``labels`` has ``doc_id``, ``quality`` (1: good, 0: bad) and ``toxic`` (1: toxic, 0: not); it need not
+    cover all documents, and either label can be missing.
     """
-    labels = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    known = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(c) for c in ("quality", "toxic")]
+    labels = (labels.filter("doc_id is not null").select("doc_id", *known).filter("quality is not null or toxic is not null")
+              .groupBy("doc_id").agg(F.coalesce(F.min("quality"), F.lit(-1)).alias("label"),
+                                     F.coalesce(F.max("toxic"), F.lit(-1)).alias("toxic")))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     chosen = labels.filter(draw < LABELLED_ROWS / max(labels.count(), 1))
-    sample = docs.join(F.broadcast(chosen), "doc_id").select(F.col("label").cast("int"), "text", "source", "lang").unionByName(
-        docs.filter(draw < UNLABELLED_ROWS / max(docs.count(), 1)).select(F.lit(-1).alias("label"), "text", "source", "lang"))
-    examples, known = _examples(sample)
-    if not (known == 0).any() or not (known == 1).any():
+    columns = ["label", "toxic", "text", "source", "lang"]
+    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id").select(columns).unionByName(
+        docs.filter(draw < UNLABELLED_ROWS / max(docs.count(), 1))
+        .select(F.lit(-1).alias("label"), F.lit(-1).alias("toxic"), "text", "source", "lang"))
+    examples, known, words, toxic = _examples(sample)
+    weights = [(SCALE * w).astype(np.float32) for w in co_train(examples, known)] if {0, 1} <= set(known.tolist()) else []
+    insults = ToxicWords(words, toxic) if {0, 1} <= set(toxic.tolist()) else None
+    if not weights and not insults:
         return F.lit(1.0)
-    weights = [(SCALE * w).astype(np.float32) for w in co_train(examples, known)]
 
     def convert(*columns: pa.Array) -> pa.Array:
         shares = [softmax(feature_sums(w, *view(*columns)))[:, 1] for w, view in zip(weights, VIEWS)]
-        return pa.array(np.mean(shares, axis=0))
+        good = np.mean(shares, axis=0) if shares else np.ones(len(columns[0]))
+        return pa.array(np.minimum(good, insults.clean_share(columns[0])) if insults else good)
 
     return text_function(convert, "double", NGRAM_BYTES)("text", "source", "lang")
 
@@ -148,7 +227,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of good quality, and whether it is kept."""
+    """Each document's probability of good quality (or of not being toxic, if lower), and whether it is kept."""
     docs = read_documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return (docs.select("doc_id", quality_score(docs, labels).alias("score"))
