@@ -1,10 +1,13 @@
-"""Find license notices: fixed phrases, and lines that contain most words of a template.
+"""Find license notices: fixed phrases, and places that contain most words of a template.
+
+A place is a line, or a run of words little longer than the template, whatever line breaks
+are in it, since longer notices are usually wrapped.
 
 The template search is an exact set-similarity join. Words are ordered by how often they
-occur in the whole corpus. A line that holds ``needed`` of a template's words must hold one
+occur in the whole corpus. A place that holds ``needed`` of a template's words must hold one
 of its ``size - needed + 1`` rarest (prefix filter), have enough words at all (length
 filter), and leave enough of the template after the first shared word (positional filter).
-Only such lines are compared in full, so the join finds every line above the threshold.
+Only such places are compared in full, so the join finds every one above the threshold.
 
 Null text has no words.
 """
@@ -12,6 +15,7 @@ Null text has no words.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import read_documents
-from loanlens.llm.words import ALPHANUMERIC, pieces, split_words, text_function
+from loanlens.llm.words import ALPHANUMERIC, Words, pieces, split_words, text_function
 
 #: Phrases that name a license wherever their words stand together.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -63,11 +67,13 @@ def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
 
 
 class Template:
-    """A template's words from rare to frequent, and what a line needs of them."""
+    """A template's words from rare to frequent, and what a place needs of them."""
 
     def __init__(self, label: str, text: str, threshold: float, frequency: dict[str, int]):
-        words = set(split_words(pa.array([text]), ALPHANUMERIC).vocabulary.to_pylist())
+        own = split_words(pa.array([text]), ALPHANUMERIC)
+        words = set(own.vocabulary.to_pylist())
         self.label = label
+        self.window = math.ceil(len(own.codes) / threshold)
         self.words = sorted(words, key=lambda w: (frequency.get(w, 0), w))
         self.needed = math.ceil(threshold * len(words) - 1e-9)
         self.prefix = self.words[:len(words) - self.needed + 1]
@@ -80,6 +86,23 @@ class Template:
             return 0.0
         return len(line.intersection(self.words)) / len(self.words)
 
+    def in_windows(self, words: Words, starts: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Texts with a word of the prefix, and the shares of the template in runs of ``window`` words near it.
+
+        ``starts`` tells where each text's words start.
+        """
+        known = pc.fill_null(pc.index_in(words.vocabulary, pa.array(self.words, words.vocabulary.type)), -1).to_numpy()
+        word = known[words.codes] if len(words.codes) else np.zeros(0, int)
+        at = np.flatnonzero(word >= 0)
+        rare = np.flatnonzero((word >= 0) & (word < len(self.prefix)))
+        at = at[np.searchsorted(rare, at + self.window) > np.searchsorted(rare, at - self.window, side="right")]
+        text_of = np.searchsorted(starts, at, side="right") - 1
+        last = [-1] * len(self.words)
+        for place, k, text, start in zip(at.tolist(), word[at].tolist(), text_of.tolist(), starts[text_of].tolist()):
+            last[k] = place
+            first = max(start, place - self.window + 1)
+            yield text, sum(p >= first for p in last) / len(self.words)
+
 
 def with_licenses(docs: DataFrame, column: str, phrases: dict[str, str] = PHRASES, templates=TEMPLATES,
                   threshold: float = CONTAINMENT) -> DataFrame:
@@ -120,6 +143,11 @@ def with_licenses(docs: DataFrame, column: str, phrases: dict[str, str] = PHRASE
                 best[text] = max(best[text], share)
                 if share >= threshold:
                     labels[text].add(template.label)
+        for template in made:
+            for text, share in template.in_windows(words, starts):
+                best[text] = max(best[text], share)
+                if share >= threshold:
+                    labels[text].add(template.label)
         rows = []
         for k, found in enumerate(base):
             places, own = [p for p, _ in found], {label for _, label in found}
