@@ -94,9 +94,9 @@ class BenchmarkIndex:
                 if not np.array_equal(codes[at:at + b - a], item[a:b]):
                     continue
                 text, begin = int(text_of[at]), at - a
-                if (k, begin) in tried:
+                if (text, k, begin) in tried:
                     continue
-                tried.add((k, begin))
+                tried.add((text, k, begin))
                 low_word = max(int(words.starts[text]), begin - budget)
                 high_word = min(int(words.starts[text + 1]), begin + len(item) + budget)
                 distance, end = best_match(item, codes[low_word:high_word])
