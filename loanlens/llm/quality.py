@@ -189,6 +189,21 @@ def co_train(examples: list[list[Example]], labels: np.ndarray, rounds: int = RO
     return [w * fit_temperature(scores(view, w, held), labels[held]) for view, w in enumerate(weights)]
 
 
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A bounded number of labelled documents, and of others: ``label``, ``toxic`` (-1: none), ``text``, ``source``, ``lang``."""
+    known = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(c) for c in ("quality", "toxic")]
+    labels = (labels.filter("doc_id is not null").select("doc_id", *known).filter("quality is not null or toxic is not null")
+              .groupBy("doc_id").agg(F.coalesce(F.min("quality"), F.lit(-1)).alias("label"),
+                                     F.coalesce(F.max("toxic"), F.lit(-1)).alias("toxic")))
+    others = (docs.select("doc_id").filter("doc_id is not null").distinct().join(labels, "doc_id", "left_anti")
+              .select("doc_id", F.lit(-1).alias("label"), F.lit(-1).alias("toxic")))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
+    chosen = (labels.filter(draw < LABELLED_ROWS / max(labels.count(), 1))
+              .unionByName(others.filter(draw < UNLABELLED_ROWS / max(others.count(), 1))))
+    return (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+            .select("label", "toxic", "text", "source", "lang"))
+
+
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The probability of good quality, or of not being toxic if that is lower, for the columns ``text``,
     ``source`` and ``lang``.
@@ -196,17 +211,7 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     ``labels`` has ``doc_id``, ``quality`` (1: good, 0: bad) and ``toxic`` (1: toxic, 0: not); it need not
     cover all documents, and either label can be missing.
     """
-    known = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(c) for c in ("quality", "toxic")]
-    labels = (labels.filter("doc_id is not null").select("doc_id", *known).filter("quality is not null or toxic is not null")
-              .groupBy("doc_id").agg(F.coalesce(F.min("quality"), F.lit(-1)).alias("label"),
-                                     F.coalesce(F.max("toxic"), F.lit(-1)).alias("toxic")))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labels.filter(draw < LABELLED_ROWS / max(labels.count(), 1))
-    columns = ["label", "toxic", "text", "source", "lang"]
-    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id").select(columns).unionByName(
-        docs.filter(draw < UNLABELLED_ROWS / max(docs.count(), 1))
-        .select(F.lit(-1).alias("label"), F.lit(-1).alias("toxic"), "text", "source", "lang"))
-    examples, known, words, toxic = _examples(sample)
+    examples, known, words, toxic = _examples(training_sample(docs, labels))
     weights = [(SCALE * w).astype(np.float32) for w in co_train(examples, known)] if {0, 1} <= set(known.tolist()) else []
     insults = ToxicWords(words, toxic) if {0, 1} <= set(toxic.tolist()) else None
     if not weights and not insults:
