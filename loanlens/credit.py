@@ -68,6 +68,9 @@ PREV_SPEC = (
 PREV_PREFIX = "PREV"
 PREV_COUNT = "PREV_COUNT"
 
+# Monthly balance statuses that mean arrears, from mild to severe.
+ARREARS = ("1", "2", "3", "4", "5")
+
 # Feature preparation defaults.
 SPARSE_THRESHOLD = 0.65      # drop a column whose null share is strictly above this
 CONTINUOUS_ABOVE = 50        # scale a column with strictly more distinct values

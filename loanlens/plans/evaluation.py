@@ -20,6 +20,7 @@ from loanlens.functions.columns import col, equals_flag
 from loanlens.operators import metrics as M
 from loanlens.operators import preprocess as PP
 from loanlens.operators import rollup as R
+from loanlens.operators.calibration import fit_calibration, load_calibration
 from loanlens.plans.preparation import CLEAN_ADDED, clean_applicants, fit_ext_medians
 from loanlens.session import new_work_dir, reliable_checkpoint, store
 from loanlens.sources.bundle import ModelBundle
@@ -65,9 +66,8 @@ def score_with_bundle(inputs: DataFrame, bundle: ModelBundle) -> DataFrame:
 
     The inputs are stored first, as both the medians and the scores read them.
     """
-    inputs, names = store(inputs, "model-inputs"), bundle.names
-    medians = PP.exact_medians(inputs, names)
-    filled = PP.median_impute(inputs, medians)
+    inputs = store(inputs, "model-inputs")
+    filled = PP.median_impute(inputs, PP.exact_medians(inputs, bundle.names))
     return filled.select(credit.APP_KEY, credit.LABEL, bundle.probability(col).alias("score"))
 
 
@@ -88,6 +88,38 @@ def score_applicants(t: CreditTables, bundle: ModelBundle | None = None) -> Data
     return score_with_bundle(unfilled_inputs(t, bundle), bundle)
 
 
+def explain_scores(inputs: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """What each model input adds to an applicant's score, in log-odds, the largest first.
+
+    One row per applicant and feature. The contributions and the intercept add up to the
+    log-odds of the score that :func:`score_with_bundle` gives for the same ``inputs``.
+    An applicant's features are ranked inside the row, so nothing is shuffled.
+    """
+    inputs = store(inputs, "model-inputs")
+    medians = PP.exact_medians(inputs, bundle.names)
+    parts = []
+    for f in bundle.features:
+        value = col(f.feature) if medians[f.feature] is None else F.coalesce(col(f.feature), F.lit(medians[f.feature]))
+        contribution = F.lit(f.coefficient) * bundle.scaled_input(f, value)
+        # adding 0.0 makes -0.0 and 0.0 the same; an input without any value in the table comes last
+        order = F.coalesce(-contribution + F.lit(0.0), F.lit(float("inf")))
+        parts.append(F.struct(order.alias("order"), F.lit(f.position).cast("long").alias("position"),
+                              F.lit(f.feature).alias("feature"), value.alias("value"),
+                              col(f.feature).isNull().alias("filled"), contribution.alias("contribution")))
+    return (inputs.select(credit.APP_KEY, F.posexplode(F.array_sort(F.array(*parts))).alias("place", "part"))
+            .select(credit.APP_KEY, "part.position", "part.feature", "part.value", "part.filled", "part.contribution",
+                    (col("place") + 1).alias("rank")))
+
+
+def calibrate_scores(scores: DataFrame, mapping_dir: str) -> DataFrame:
+    """Fit and save the mapping from score to true default probability, and apply it to ``scores``."""
+    scores = store(scores, "scores")
+    if scores.isEmpty():
+        raise ValueError("there are no scores to calibrate")
+    fit_calibration(scores, credit.LABEL, "score").save(mapping_dir)
+    return load_calibration(mapping_dir).transform(scores)
+
+
 # --- Jobs ---------------------------------------------------------------------
 
 def score_applicants_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +127,19 @@ def score_applicants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_applicants(CreditTables(spark, data_dir))
 
 
+def explain_applicant_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every applicant's score broken down into what each model input adds."""
+    t = CreditTables(spark, data_dir)
+    bundle = ModelBundle.from_frame(t.risk_model)
+    return explain_scores(unfilled_inputs(t, bundle), bundle)
+
+
+def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's scores with the default probability that they stand for."""
+    calibrated = calibrate_scores(score_applicants(CreditTables(spark, data_dir)), new_work_dir(spark, "calibration"))
+    return calibrated.select(credit.APP_KEY, "score", "probability")
+
+
 def model_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded model's size: features, scaled features and intercept."""
     model = CreditTables(spark, data_dir).risk_model

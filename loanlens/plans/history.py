@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanlens import credit
 from loanlens.functions.columns import safe_ratio
 from loanlens.operators import rollup as R
+from loanlens.operators import timelines
 from loanlens.sources.tables import CreditTables
 
 
@@ -98,6 +99,20 @@ def arrears_default_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrears_default_rate(t.application, t.bureau, t.bureau_balance)
 
 
+def peak_open_credits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant, the most credits and the largest credit total open at the same time."""
+    peaks = timelines.peak_overlap(CreditTables(spark, data_dir).bureau, credit.APP_KEY, "DAYS_CREDIT",
+                                   "DAYS_CREDIT_ENDDATE", "AMT_CREDIT_SUM")
+    return peaks.withColumnRenamed("peak_rows", "peak_credits")
+
+
+def arrears_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per credit, how many months were in arrears, in how many runs, and the longest run."""
+    balance = CreditTables(spark, data_dir).bureau_balance
+    found = timelines.spells(balance, credit.BUREAU_KEY, "MONTHS_BALANCE", F.col("STATUS").isin(*credit.ARREARS))
+    return found.withColumnsRenamed({"months": "arrears_months", "longest": "longest_spell"})
+
+
 # --- Reference SQL --------------------------------------------------------
 
 BALANCE_ROLLUP_SQL = """
@@ -198,3 +213,43 @@ SELECT coalesce(CAST(p.worst AS VARCHAR), 'none') AS worst_status, count(*) AS a
 FROM application a LEFT JOIN per_applicant p ON a.SK_ID_CURR = p.SK_ID_CURR
 GROUP BY 1
 """
+
+# The most is reached on a day on which a credit opens, the largest total there or (with
+# negative amounts) on the day after one ends.
+PEAK_OPEN_CREDITS_SQL = """
+WITH c AS (
+  SELECT SK_ID_CURR, DAYS_CREDIT AS d1, CASE WHEN isnan(DAYS_CREDIT_ENDDATE) THEN NULL ELSE DAYS_CREDIT_ENDDATE END AS d2,
+         CASE WHEN AMT_CREDIT_SUM IS NULL OR isnan(AMT_CREDIT_SUM) THEN 0 ELSE AMT_CREDIT_SUM END AS amount
+  FROM bureau
+), days AS (
+  SELECT SK_ID_CURR, d1 AS day FROM c UNION SELECT SK_ID_CURR, CAST(floor(d2) AS BIGINT) + 1 FROM c WHERE d2 IS NOT NULL
+), per_day AS (
+  SELECT d.SK_ID_CURR, d.day, count(c.d1) AS credits, coalesce(sum(c.amount), 0) AS amount
+  FROM days d LEFT JOIN c ON c.SK_ID_CURR = d.SK_ID_CURR AND c.d1 <= d.day AND (c.d2 IS NULL OR c.d2 >= d.day)
+  GROUP BY d.SK_ID_CURR, d.day
+), most AS (SELECT SK_ID_CURR, max(credits) AS peak_credits, greatest(max(amount), 0) AS peak_amount FROM per_day GROUP BY 1)
+SELECT m.SK_ID_CURR, m.peak_credits,
+       (SELECT min(p.day) FROM per_day p
+        WHERE p.SK_ID_CURR = m.SK_ID_CURR AND p.credits = m.peak_credits AND m.peak_credits > 0) AS peak_day,
+       m.peak_amount
+FROM most m
+"""
+
+# A run starts at a month in arrears whose previous month is not, and has as many months up to the next start.
+ARREARS_SPELLS_SQL = """
+WITH late AS (
+  SELECT DISTINCT SK_ID_BUREAU AS id, MONTHS_BALANCE AS m FROM bureau_balance
+  WHERE STATUS IN ('1', '2', '3', '4', '5') AND MONTHS_BALANCE IS NOT NULL
+), starts AS (
+  SELECT id, m, lead(m) OVER (PARTITION BY id ORDER BY m) AS next_start
+  FROM late l WHERE NOT EXISTS (SELECT 1 FROM late b WHERE b.id = l.id AND b.m = l.m - 1)
+), runs AS (
+  SELECT s.id, s.m, count(*) AS n FROM starts s
+  JOIN late l ON l.id = s.id AND l.m >= s.m AND (s.next_start IS NULL OR l.m < s.next_start) GROUP BY s.id, s.m
+)
+SELECT b.SK_ID_BUREAU, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS arrears_months, count(r.n) AS spells,
+       coalesce(max(r.n), 0) AS longest_spell, max(r.m) FILTER (WHERE r.n = t.n) AS longest_from
+FROM (SELECT DISTINCT SK_ID_BUREAU FROM bureau_balance) b LEFT JOIN runs r ON r.id = b.SK_ID_BUREAU
+LEFT JOIN (SELECT id, max(n) AS n FROM runs GROUP BY id) t ON t.id = b.SK_ID_BUREAU
+GROUP BY b.SK_ID_BUREAU
+"""
