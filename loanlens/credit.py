@@ -79,6 +79,7 @@ CONTINUOUS_ABOVE = 50        # scale a column with strictly more distinct values
 TEST_SIZE = 0.2
 SPLIT_SEED = 42
 PENALTY_C = 0.01
+PENALTY_CHOICES = (0.0001, 0.001, 0.01, 0.1, 1.0)
 
 # Decision policies. Evaluation tests the reject cut before the review cut, so
 # with these defaults manual review never occurs there; serving approves at or

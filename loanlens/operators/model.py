@@ -26,7 +26,8 @@ it converges to machine precision.
 from __future__ import annotations
 
 import math
-from typing import Iterator, Sequence
+from dataclasses import dataclass
+from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,11 @@ import pandas as pd
 from pyspark import StorageLevel, TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
+from loanlens.operators.metrics import roc_auc
 from loanlens.operators.ordered import select_ranks
 
 
@@ -56,37 +58,55 @@ def split_quotas(class_counts: dict, test_size: float) -> dict:
     return quota
 
 
-def split_key(key: str, seed: int) -> F.Column:
+def split_key(key: str, seed: int) -> Column:
     """A repeatable, random-looking sort key per id (hash first, id as tie-break)."""
     return F.concat(F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string"))), F.lit(":"),
                     col(key).cast("string"))
 
 
-def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """``df`` with a ``side`` column, 'train' or 'test', keeping class shares.
+def keys_at_ranks(df: DataFrame, key: str, label: str, seed: int,
+                  ranks: Callable[[object, int], dict[str, int]]) -> dict[object, dict[str, str]]:
+    """Per class, the hashed keys at the ranks that ``ranks(class, rows)`` names.
+
+    Only the range buckets that hold them are sorted.
+    """
+    keys = df.select(label, split_key(key, seed).alias("_split_key"), F.lit(1).cast("long").alias("rows"))
+    return select_ranks(keys, label, "_split_key", "rows", ranks)[1]
+
+
+def split_side(df: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = 42) -> Column:
+    """An expression giving 'train' or 'test' for each row of ``df``, keeping class shares.
 
     Class counts (one row per class) are collected to size the quotas; each
-    class's cut is the key at rank ``quota - 1`` of its hash order, found by
-    sorting only the range bucket that holds it. Keys are unique per row, so
-    the comparison with the cut selects exactly the quota.
+    class's cut is the key at rank ``quota - 1`` of its hash order. Keys are unique
+    per row, so the comparison with the cut selects exactly the quota.
     """
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    quotas = split_quotas(counts, test_size)
-    keyed = df.withColumn("_split_key", split_key(key, seed))
-    wanted = {c: q - 1 for c, q in quotas.items() if q > 0}
-    side = F.lit("train")
-    if wanted:
-        spark = df.sparkSession
-        keys = keyed.select(label, "_split_key", F.lit(1).cast("long").alias("rows"))
-        _, picked, _ = select_ranks(keys, label, "_split_key", "rows",
-                                    lambda c, n: {"cut": wanted[c]} if c in wanted else {})
-        label_type = df.schema[label].dataType.simpleString()
-        cuts = spark.createDataFrame([(c, v["cut"]) for c, v in picked.items()],
-                                     f"`{label}` {label_type}, _cut string")
-        keyed = keyed.join(F.broadcast(cuts), label, "left")
-        side = F.when(col("_cut").isNotNull() & (col("_split_key") <= col("_cut")), F.lit("test")) \
-            .otherwise(F.lit("train"))
-    return keyed.withColumn("side", side).drop("_split_key", "_cut")
+    wanted = {c: q - 1 for c, q in split_quotas(counts, test_size).items() if q > 0}
+    cuts = keys_at_ranks(df, key, label, seed, lambda c, n: {"cut": wanted[c]} if c in wanted else {}) if wanted else {}
+    is_test = F.lit(False)
+    for c, found in cuts.items():
+        is_test = is_test | (col(label).eqNullSafe(F.lit(c)) & (split_key(key, seed) <= F.lit(found["cut"])))
+    return F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
+
+
+def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """``df`` with the ``side`` of :func:`split_side`."""
+    return df.withColumn("side", split_side(df, key, label, test_size, seed))
+
+
+def fold_number(df: DataFrame, key: str, label: str, folds: int, seed: int) -> Column:
+    """An expression dividing the rows of ``df`` into ``folds`` random parts, numbered from 0.
+
+    Within a class the parts differ by one row at most.
+    """
+    cuts = keys_at_ranks(df, key, label, seed, lambda _, n: {str(k): n * k // folds - 1 for k in range(1, folds) if n * k >= folds})
+    number = F.lit(folds - 1)
+    for c, found in cuts.items():
+        # a part without rows has no cut: every key lies behind it
+        behind = [(split_key(key, seed) > F.lit(found[str(k)])).cast("int") if str(k) in found else F.lit(1) for k in range(1, folds)]
+        number = F.when(col(label).eqNullSafe(F.lit(c)), sum(behind[1:], behind[0])).otherwise(number)
+    return number
 
 
 def balanced_weights(df: DataFrame, label: str, classes: int = 2) -> DataFrame:
@@ -160,76 +180,146 @@ def _sum_partials(parts: DataFrame, partitions: int, width: int) -> DataFrame:
         partitions = -(-partitions // SUM_FAN_IN)
 
 
-def _partial_sums(theta: np.ndarray, n_features: int):
-    """Per-task gradient, Hessian and loss of the unpenalised weighted log-loss."""
+@dataclass(frozen=True)
+class Fit:
+    """One regression of several over the same rows: its weight column and its ``C``."""
+
+    weight: str
+    C: float
+
+
+class NewtonSteps:
+    """Newton's method for one regression, fed with the sums of one pass at a time."""
+
+    def __init__(self, C: float, ridge: np.ndarray, tol: float):
+        self.C, self.ridge, self.tol = C, ridge, tol
+        self.theta = np.zeros(len(ridge))
+        self.best: tuple[float, np.ndarray] | None = None
+        self.step = np.zeros(len(ridge))
+        self.done = False
+
+    def advance(self, gradient: np.ndarray, hessian: np.ndarray, loss: float) -> None:
+        objective = 0.5 * float(np.sum(self.ridge * self.theta ** 2)) + self.C * loss
+        if self.best is not None and objective > self.best[0] + 1e-12 * abs(self.best[0]):
+            # the full step overshot: go back halfway along it
+            self.step = self.step / 2.0
+            self.done = np.max(np.abs(self.step)) < self.tol
+            self.theta = self.best[1] if self.done else self.best[1] - self.step
+            return
+        self.best = (objective, self.theta.copy())
+        self.step = np.linalg.solve(np.diag(self.ridge) + self.C * hessian, self.ridge * self.theta + self.C * gradient)
+        self.theta = self.theta - self.step
+        self.done = np.max(np.abs(self.step)) < self.tol
+
+
+def _inputs(pdf: pd.DataFrame, n_features: int) -> np.ndarray:
+    """The features and a constant 1."""
+    return np.hstack([pdf.iloc[:, :n_features].to_numpy(dtype=float), np.ones((len(pdf), 1))])
+
+
+def _partial_sums(thetas: dict[int, np.ndarray], weights: dict[int, str], n_features: int):
+    """Per task and regression: gradient, Hessian and loss of the unpenalised weighted log-loss."""
     d = n_features + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        g = np.zeros(d)
-        h = np.zeros((d, d))
-        loss = 0.0
+        # d rows [H[i, :], g[i]] and one that starts with the loss
+        sums = {m: np.zeros((d + 1, d + 1)) for m in thetas}
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.hstack([pdf.iloc[:, :n_features].to_numpy(dtype=float), np.ones((len(pdf), 1))])
-            y = pdf["_y"].to_numpy(dtype=float)
-            w = pdf["_w"].to_numpy(dtype=float)
-            z = x @ theta
-            p = 1.0 / (1.0 + np.exp(-z))
-            g += x.T @ (w * (p - y))
-            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
-            loss += float(np.sum(w * np.logaddexp(0.0, np.where(y > 0.5, -z, z))))
-        # one row per Hessian row i: [H[i, :], g[i]]; row d carries the loss
-        block = np.hstack([h, g[:, None]])
-        last = np.zeros((1, d + 1))
-        last[0, 0] = loss
-        yield pd.DataFrame({"part": TaskContext.get().partitionId(), "row": np.arange(d + 1, dtype=np.int64),
-                            "values": list(np.vstack([block, last]))})
+            x, y = _inputs(pdf, n_features), pdf["_y"].to_numpy(dtype=float)
+            for weight in set(weights.values()):
+                w = pdf[weight].to_numpy(dtype=float)
+                used = w > 0
+                xw, yw, w = (x, y, w) if used.all() else (x[used], y[used], w[used])
+                for m in [m for m in thetas if weights[m] == weight]:
+                    z = xw @ thetas[m]
+                    p = 1.0 / (1.0 + np.exp(-z))
+                    sums[m][:d, d] += xw.T @ (w * (p - yw))
+                    sums[m][:d, :d] += (xw * (w * p * (1.0 - p))[:, None]).T @ xw
+                    sums[m][d, 0] += float(np.sum(w * np.logaddexp(0.0, np.where(yw > 0.5, -z, z))))
+        for m, block in sums.items():
+            yield pd.DataFrame({"part": TaskContext.get().partitionId(), "row": m * (d + 1) + np.arange(d + 1, dtype=np.int64),
+                                "values": list(block)})
 
     return run
 
 
-def fit_logistic_newton(df: DataFrame, features: Sequence[str], label: str, weight: str,
-                        C: float = 0.01, penalize_intercept: bool = True, tol: float = 1e-10,
-                        max_iter: int = 100) -> tuple[list[float], float]:
-    """Newton's method on ``(|w|^2 [+ b^2]) / 2 + C * sum(s * logloss)``; returns (w, b)."""
+def fit_logistic_many(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], penalize_intercept: bool = True,
+                      tol: float = 1e-10, max_iter: int = 100) -> list[np.ndarray]:
+    """Several regressions over the same rows by Newton's method; returns (w..., b) of each.
+
+    All fits share every pass over the rows, and a fit leaves out the rows whose weight is 0.
+    Each minimises ``(|w|^2 [+ b^2]) / 2 + C * sum(weight * logloss)``.
+    """
     features = list(features)
     k = len(features)
     d = k + 1
+    names = {w: f"_w{i}" for i, w in enumerate(dict.fromkeys(f.weight for f in fits))}
     rows = (df.select(*[col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
-                      col(label).cast("double").alias("_y"), col(weight).cast("double").alias("_w"))
+                      col(label).cast("double").alias("_y"), *[col(w).cast("double").alias(n) for w, n in names.items()])
             .persist(StorageLevel.MEMORY_AND_DISK))
     partitions = rows.rdd.getNumPartitions()
     ridge = np.ones(d)
     if not penalize_intercept:
         ridge[-1] = 0.0
-    theta = np.zeros(d)
-    best = None
-    step = None
+    steps = [NewtonSteps(f.C, ridge, tol) for f in fits]
     try:
         for _ in range(max_iter):
-            parts = rows.mapInPandas(_partial_sums(theta, k), "part long, row long, values array<double>")
-            summed = _sum_partials(parts, partitions, d + 1).collect()
-            block = np.zeros((d + 1, d + 1))
-            for r in summed:
-                block[r["row"]] = r["values"]
-            flat = np.concatenate([block[:d, d], block[:d, :d].ravel(), [block[d, 0]]])
-            objective = 0.5 * float(np.sum(ridge * theta * theta)) + C * flat[-1]
-            if best is not None and objective > best[0] + 1e-12 * abs(best[0]):
-                # the full step overshot: go back halfway along it
-                step = step / 2.0
-                theta = best[1] - step
-                if np.max(np.abs(step)) < tol:
-                    theta = best[1]
-                    break
-                continue
-            grad = ridge * theta + C * flat[:d]
-            hess = np.diag(ridge) + C * flat[d:d + d * d].reshape(d, d)
-            best = (objective, theta.copy())
-            step = np.linalg.solve(hess, grad)
-            theta = theta - step
-            if np.max(np.abs(step)) < tol:
+            active = {m: s.theta for m, s in enumerate(steps) if not s.done}
+            if not active:
                 break
+            sums = _partial_sums(active, {m: names[fits[m].weight] for m in active}, k)
+            blocks = {m: np.zeros((d + 1, d + 1)) for m in active}
+            for r in _sum_partials(rows.mapInPandas(sums, "part long, row long, values array<double>"), partitions, d + 1).collect():
+                blocks[r["row"] // (d + 1)][r["row"] % (d + 1)] = r["values"]
+            for m, block in blocks.items():
+                steps[m].advance(block[:d, d], block[:d, :d], block[d, 0])
     finally:
         rows.unpersist()
-    return theta[:k].tolist(), float(theta[k])
+    return [s.theta for s in steps]
+
+
+def fit_logistic_newton(df: DataFrame, features: Sequence[str], label: str, weight: str,
+                        C: float = 0.01, penalize_intercept: bool = True, tol: float = 1e-10,
+                        max_iter: int = 100) -> tuple[list[float], float]:
+    """Newton's method on ``(|w|^2 [+ b^2]) / 2 + C * sum(s * logloss)``; returns (w, b)."""
+    theta = fit_logistic_many(df, features, label, [Fit(weight, C)], penalize_intercept, tol, max_iter)[0]
+    return theta[:-1].tolist(), float(theta[-1])
+
+
+def cross_validate(df: DataFrame, features: Sequence[str], key: str, label: str, penalties: Sequence[float],
+                   folds: int = 5, seed: int = 43) -> DataFrame:
+    """Exact AUC of each penalty strength on each left-out fold: ``C``, ``fold``, ``auc``.
+
+    Every strength is fitted on all folds but one, with balanced class weights counted
+    there. The AUC is null where a fold lacks a class.
+    """
+    features = list(features)
+    parts = df.select(*[col(f) for f in features], col(label), fold_number(df, key, label, folds, seed).alias("_fold"))
+    counts = {(r["_fold"], r[label]): r["count"] for r in parts.groupBy("_fold", label).count().collect()}
+    weighted = parts
+    for fold in range(folds):
+        inside = {c: sum(n for (f, k), n in counts.items() if f != fold and k == c) for c in {k for _, k in counts}}
+        weight = F.lit(0.0)
+        for c, n in inside.items():
+            if n:
+                weight = F.when(col(label).eqNullSafe(F.lit(c)), F.lit(sum(inside.values()) / (2.0 * n))).otherwise(weight)
+        weighted = weighted.withColumn(f"_without{fold}", F.when(col("_fold") == fold, 0.0).otherwise(weight))
+    grid = [(C, fold) for C in penalties for fold in range(folds)]
+    thetas = fit_logistic_many(weighted, features, label, [Fit(f"_without{fold}", C) for C, fold in grid])
+    by_fold = [np.stack([t for t, (_, f) in zip(thetas, grid) if f == fold], axis=1) for fold in range(folds)]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = _inputs(pdf, len(features))
+            for fold in np.unique(pdf["_fold"]):
+                here = (pdf["_fold"] == fold).to_numpy()
+                z = x[here] @ by_fold[fold]
+                for i, C in enumerate(penalties):
+                    yield pd.DataFrame({"C": C, "fold": fold, "label": pdf["_y"].to_numpy()[here], "score": z[:, i]})
+
+    rows = parts.select(*[col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
+                        col(label).cast("int").alias("_y"), "_fold")
+    scores = rows.mapInPandas(score, "C double, fold int, label int, score double")
+    return roc_auc(scores, "label", "score", ["C", "fold"]).select("C", "fold", "auc")

@@ -9,6 +9,8 @@ the original pipeline does, so medians and scaling see the test rows;
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,26 +77,32 @@ def split_applicants(wide: DataFrame) -> DataFrame:
     return ML.stratified_split(wide, credit.APP_KEY, credit.LABEL, credit.TEST_SIZE, credit.SPLIT_SEED)
 
 
-def score_holdout(wide: DataFrame, state: FeatureState, bundle: ModelBundle) -> DataFrame:
-    """The held-out applicants of a stored feature table with their probability of default.
+def score_stored(wide: DataFrame, state: FeatureState, bundle: ModelBundle) -> DataFrame:
+    """The applicants of a stored feature table with their probability of default.
 
     Stored values are filled and scaled already, so the coefficients apply to them as they are.
     """
     linear = ModelBundle(tuple(BundleFeature(f.position, f.column, False, None, None, b.coefficient)
                                for f, b in zip(state.features, bundle.features)), bundle.intercept)
-    return split_applicants(wide).where(col("side") == "test").select(
-        credit.APP_KEY, credit.LABEL, linear.probability(col).alias("score"))
+    return wide.select(credit.APP_KEY, credit.LABEL, linear.probability(col).alias("score"))
+
+
+def fit_and_save(train: DataFrame, state: FeatureState, out_dir: str, C: float = credit.PENALTY_C) -> ModelBundle:
+    """Fit the class-balanced regression on all rows of ``train`` and save bundle and state."""
+    spark = train.sparkSession
+    bundle = bundle_from_fit(state, *ML.fit_logistic(ML.balanced_weights(train, credit.LABEL), [f.column for f in state.features],
+                                                     credit.LABEL, "weight", credit.APP_KEY, C=C))
+    bundle.save(spark, f"{out_dir}/bundle")
+    state.save(spark, f"{out_dir}/state")
+    return bundle
 
 
 def fit_and_score(wide: DataFrame, state: FeatureState, out_dir: str, C: float = credit.PENALTY_C):
     """Split the wide table, fit on the training side, score the test side, save the bundle."""
     spark = wide.sparkSession
-    train = ML.balanced_weights(split_applicants(wide).where(col("side") == "train"), credit.LABEL)
-    bundle = bundle_from_fit(state, *ML.fit_logistic(train, [f.column for f in state.features], credit.LABEL, "weight",
-                                                     credit.APP_KEY, C=C))
-    bundle.save(spark, f"{out_dir}/bundle")
-    state.save(spark, f"{out_dir}/state")
-    score_holdout(wide, state, bundle).write.mode("errorifexists").parquet(f"{out_dir}/holdout_scores")
+    sided = split_applicants(wide)
+    bundle = fit_and_save(sided.where(col("side") == "train"), state, out_dir, C)
+    score_stored(sided.where(col("side") == "test"), state, bundle).write.mode("errorifexists").parquet(f"{out_dir}/holdout_scores")
     scores = spark.read.parquet(f"{out_dir}/holdout_scores")
     M.roc_auc(scores, credit.LABEL, "score").write.mode("errorifexists").parquet(f"{out_dir}/holdout_auc")
     return scores
@@ -124,12 +132,39 @@ def evaluate_saved_model(spark: SparkSession, features_dir: str, model_dir: str,
         state, bundle = FeatureState.load(spark, f"{model_dir}/state"), ModelBundle.load(spark, f"{model_dir}/bundle")
     except AnalysisException as missing:
         raise ValueError(f"no saved model in {model_dir}; train it first") from missing
-    score_holdout(wide, state, bundle).write.mode("errorifexists").parquet(f"{report_dir}/scores")
+    held_out = split_applicants(wide).where(col("side") == "test")
+    score_stored(held_out, state, bundle).write.mode("errorifexists").parquet(f"{report_dir}/scores")
     scores = spark.read.parquet(f"{report_dir}/scores")
     M.roc_curve(scores, credit.LABEL, "score").write.mode("errorifexists").parquet(f"{report_dir}/roc_curve")
     return evaluate_model(scores)
 
 
+def tune_regularisation(wide: DataFrame, state: FeatureState, out_dir: str,
+                        penalties: Sequence[float] = credit.PENALTY_CHOICES) -> DataFrame:
+    """Choose ``C`` by cross-validation on the training side, and fit and save the model with it.
+
+    One row per ``C`` with the mean and smallest AUC over the folds that hold both
+    classes; ``chosen`` marks the largest mean, of equal ones the smaller ``C``.
+    """
+    train = split_applicants(wide).where(col("side") == "train").drop("side")
+    aucs = ML.cross_validate(train, [f.column for f in state.features], credit.APP_KEY, credit.LABEL, penalties)
+    found = {r["C"]: (r["mean"], r["least"]) for r in
+             aucs.groupBy("C").agg(F.avg("auc").alias("mean"), F.min("auc").alias("least")).collect()}
+    means = {C: found.get(C, (None, None))[0] for C in sorted(penalties)}
+    chosen = max(means, key=lambda C: -1.0 if means[C] is None else means[C])
+    fit_and_save(train, state, out_dir, chosen)
+    rows = [(float(C), *found.get(C, (None, None)), C == chosen) for C in means]
+    return wide.sparkSession.createDataFrame(rows, "C double, mean_auc double, min_auc double, chosen boolean")
+
+
+def tune_regularisation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare and store the features, then choose the penalty strength and save its model."""
+    out = new_work_dir(spark, "tuned-model")
+    t = CreditTables(spark, data_dir)
+    wide, state = prepare_features(t.application, t.bureau, t.bureau_balance, t.previous)
+    return tune_regularisation(store(wide, "features"), state, f"{out}/model")
+
+
 def train_stored_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare and store the features, then train from the stored table."""
     out = new_work_dir(spark, "stored-features")

@@ -121,3 +121,42 @@ def test_partial_sums_over_many_partitions(spark):
     parts = spark.range(3000).selectExpr("id AS part", "id % 2 AS row", "array(1D, CAST(id AS double)) AS `values`")
     found = {r["row"]: list(r["values"]) for r in ML._sum_partials(parts, 3000, 2).collect()}
     assert found == {0: [1500.0, sum(range(0, 3000, 2))], 1: [1500.0, sum(range(1, 3000, 2))]}
+
+
+def test_folds_differ_by_one_row_per_class(spark):
+    df = spark.createDataFrame([(i, int(i % 7 == 0)) for i in range(103)] + [(1000 + i, 2) for i in range(3)], "id long, y int")
+    fold = ML.fold_number(df, "id", "y", 5, 1)
+    rows = df.withColumn("fold", fold).toPandas()
+    for _, part in rows.groupby("y"):
+        sizes = part.fold.value_counts().reindex(range(5), fill_value=0)
+        assert sizes.max() - sizes.min() <= 1
+    again = df.repartition(3).withColumn("fold", ML.fold_number(df.repartition(3), "id", "y", 5, 1)).toPandas()
+    assert rows.set_index("id").fold.sort_index().equals(again.set_index("id").fold.sort_index())
+
+
+def test_cross_validation_equals_separate_fits(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 3))
+    y = (rng.random(400) < 1 / (1 + np.exp(1.5 - x @ [1.0, -0.5, 0.0]))).astype(int)
+    df = spark.createDataFrame([(i, *map(float, r), int(t)) for i, (r, t) in enumerate(zip(x, y))], "id long, a double, b double, c double, y int")
+    got = {(r.C, r.fold): r.auc for r in ML.cross_validate(df.repartition(3), ["a", "b", "c"], "id", "y", [0.001, 1.0], 4, 9).collect()}
+    fold = df.select("id", ML.fold_number(df, "id", "y", 4, 9).alias("fold")).toPandas().set_index("id").fold.sort_index().to_numpy()
+    assert len(got) == 8
+    for (C, f), auc in got.items():
+        there, out = fold != f, fold == f
+        n1 = y[there].sum()
+        s = np.where(y[there] == 1, there.sum() / (2 * n1), there.sum() / (2 * (there.sum() - n1)))
+        z = x[out] @ newton(x[there], y[there], s, C)[:-1]
+        wins = (z[y[out] == 1][:, None] > z[y[out] == 0]).mean() + (z[y[out] == 1][:, None] == z[y[out] == 0]).mean() / 2
+        assert auc == pytest.approx(wins, abs=1e-9)
+
+
+def test_tuned_model_is_saved(spark, sf001, tmp_path):
+    t = J.CreditTables(spark, sf001)
+    wide, state = preparation.prepare_features(t.application, t.bureau, t.bureau_balance, t.previous)
+    rows = J.tune_regularisation(J.store(wide, "features"), state, str(tmp_path / "model")).collect()
+    assert [r.C for r in rows] == [0.0001, 0.001, 0.01, 0.1, 1.0] and sum(r.chosen for r in rows) == 1
+    best = next(r for r in rows if r.chosen)
+    assert best.mean_auc == max(r.mean_auc for r in rows) >= 0.65 and best.min_auc <= best.mean_auc
+    saved = J.ModelBundle.load(spark, str(tmp_path / "model" / "bundle"))
+    assert saved.names == state.names
