@@ -26,9 +26,15 @@ def score_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as they arrive, appended exactly once to a results table."""
     out = new_work_dir(spark, "request-stream")
     rules = S.load_rules(spark, data_dir)
-    for q in S.score_request_stream(spark, request_files(data_dir), rules, out):
-        q.awaitTermination()
-    return spark.read.parquet(f"{out}/results").select(*S.RESULT_COLUMNS)
+    S.score_request_stream(spark, request_files(data_dir), rules, out).awaitTermination()
+    return S.stream_results(spark, out)
+
+
+def unique_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request scored once as it arrives, however often it is delivered."""
+    out = new_work_dir(spark, "unique-requests")
+    S.unique_request_stream(spark, request_files(data_dir), S.load_rules(spark, data_dir), out).awaitTermination()
+    return spark.read.parquet(f"{out}/unique")
 
 
 def stream_decision_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

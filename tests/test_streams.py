@@ -29,17 +29,63 @@ def test_restart_resumes_without_loss_or_repeat(spark, sf001):
     reqs.iloc[:half].to_parquet(os.path.join(src, "part-0.parquet"))
     out = tempfile.mkdtemp(prefix="stream-out-")
     rules = S.load_rules(spark, sf001)
-    for q in S.score_request_stream(spark, src, rules, out):
-        q.awaitTermination()
-    first = spark.read.parquet(f"{out}/results").count()
+    S.score_request_stream(spark, src, rules, out).awaitTermination()
+    first = S.stream_results(spark, out).count()
     assert first == half
     reqs.iloc[half:].to_parquet(os.path.join(src, "part-1.parquet"))
-    for q in S.score_request_stream(spark, src, rules, out):
-        q.awaitTermination()
-    res = spark.read.parquet(f"{out}/results").toPandas()
+    S.score_request_stream(spark, src, rules, out).awaitTermination()
+    res = S.stream_results(spark, out).toPandas()
     assert len(res) == len(reqs)
     assert sorted(res.request_id) == sorted(reqs.request_id)
     assert res.received_at.nunique() == reqs.received_at.nunique()
+    bad = S.stream_quarantine(spark, out).toPandas()
+    expected = serving.quarantine_requests_job(spark, sf001).toPandas()
+    key = ["request_id", "received_at", "payload"]
+    pd.testing.assert_frame_equal(bad.sort_values(key).reset_index(drop=True), expected.sort_values(key).reset_index(drop=True))
+
+
+def test_unique_requests_across_restarts(spark, sf001):
+    reqs = pd.read_parquet(f"{sf001}/score_requests.parquet").sort_values("received_at", kind="stable")
+    src, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="stream-out-")
+    rules, before = S.load_rules(spark, sf001), None
+    cuts = [0, len(reqs) // 3, len(reqs) // 2, len(reqs)]
+    for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        reqs.iloc[start:end].to_parquet(os.path.join(src, f"part-{k}.parquet"))
+        S.unique_request_stream(spark, src, rules, out).awaitTermination()
+        got = spark.read.parquet(f"{out}/unique").toPandas()
+        if before is not None:
+            pd.testing.assert_frame_equal(before, got[got.request_id.isin(before.request_id)].sort_values("request_id").reset_index(drop=True))
+        before = got.sort_values("request_id").reset_index(drop=True)
+    first = reqs.groupby("request_id").received_at.min()
+    close = reqs[reqs.received_at <= reqs.request_id.map(first) + pd.Timedelta(hours=24)]
+    late = reqs[~reqs.index.isin(close.index)]
+    # only copies that come more than a day after the first may add a row
+    assert set(before.request_id) == set(reqs.request_id)
+    assert len(before) - before.request_id.nunique() <= len(late)
+    expected = serving.unique_request_scores_job(spark, sf001).toPandas().set_index("request_id")
+    same = before.drop_duplicates("request_id").set_index("request_id")
+    pd.testing.assert_series_equal(same.score, expected.score[same.index])
+
+
+def test_unique_stream_equals_batch(spark, sf001):
+    got = streams.unique_request_stream_job(spark, sf001).toPandas().sort_values("request_id").reset_index(drop=True)
+    expected = serving.unique_request_scores_job(spark, sf001).toPandas().sort_values("request_id").reset_index(drop=True)
+    columns = ["request_id", "score", "decision", "error"]
+    pd.testing.assert_frame_equal(got[columns], expected[columns])
+
+
+def test_remembered_ids_are_forgotten_in_time(spark, sf0001):
+    """Made-up requests, one per half day and file: the state holds about a day of ids, not all of them."""
+    src, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="stream-out-")
+    times = pd.date_range("2024-01-01", periods=8, freq="12h", tz="UTC")
+    for k, time in enumerate(times):
+        pd.DataFrame({"request_id": [k], "channel": ["web"], "sent_at": [time], "received_at": [time], "payload": ["{}"]}).to_parquet(
+            os.path.join(src, f"part-{k}.parquet"), coerce_timestamps="us")
+        os.utime(os.path.join(src, f"part-{k}.parquet"), (1e9 + k, 1e9 + k))
+    query = S.unique_request_stream(spark, src, S.load_rules(spark, sf0001), out, files_per_trigger=1)
+    query.awaitTermination()
+    assert spark.read.parquet(f"{out}/unique").count() == 8
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
 
 
 def test_decision_counts(spark, sf001):
