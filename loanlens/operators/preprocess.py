@@ -16,8 +16,7 @@ level); applying a fit is a single projection with literal statistics.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
-from typing import Iterable, Sequence
+from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,18 +86,14 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
     when the median is new); ``mean`` and ``std`` (population deviation) of the
     median-filled column (null unless ``moments``).
 
-    The input is scanned once: its distinct ``(column, value)`` counts, plus
-    one marker row that counts the input rows, are range-bucketed and stored.
+    The input's distinct ``(column, value)`` counts are range-bucketed and stored.
     Small jobs over that stored table then give the per-bucket totals, the two
     middle values (sorting only the buckets that hold them) and, with
     ``moments``, the centred second moments. Only one row per column and
     bucket reaches the driver.
     """
     spark = df.sparkSession
-    marker = "\u0000rows"
-    long = long_values(df, columns)
-    counted = long.where(col(NAME) == F.lit(columns[0])).select(F.lit(marker).alias(NAME), F.lit(0.0).alias(VALUE))
-    present = (long.where(col(VALUE).isNotNull()).unionByName(counted)
+    present = (long_values(df, columns).where(col(VALUE).isNotNull())
                .groupBy(NAME, VALUE).agg(F.count(F.lit(1)).alias("rows")))
 
     def middle(_column: str, n: int) -> dict:
@@ -106,7 +101,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
 
     sums, mids, stored = select_ranks(present, NAME, VALUE, "rows", middle, buckets,
                                       {"s1": col(VALUE) * col("rows")})
-    rows_total = sums.get(marker, {"n": 0})["n"]
+    rows_total = df.count()
     stats = {}
     for c in columns:
         r = sums.get(c)
@@ -130,25 +125,6 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], buckets: int | None =
     return spark.createDataFrame([tuple(stats[c]) for c in columns], PROFILE_SCHEMA)
 
 
-def drop_sparse_columns(df: DataFrame, threshold: float, exclude: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
-    """Drop the columns whose null share (NaN included) is strictly above ``threshold``.
-
-    One aggregate counts the nulls of every column; returns the narrowed table
-    and the dropped names.
-    """
-    skip = set(exclude)
-    candidates = [c for c in df.columns if c not in skip]
-    shares = {r[NAME]: r["null_share"] for r in null_shares(df, candidates).collect()}
-    dropped = [c for c in candidates if shares[c] is not None and shares[c] > threshold]
-    return df.select(*[col(c) for c in df.columns if c not in dropped]), dropped
-
-
-def select_continuous(profile: DataFrame, above: int) -> list[str]:
-    """Columns of a :func:`numeric_profile` with strictly more than ``above``
-    distinct values after median filling."""
-    return [r[NAME] for r in profile.where(col("filled_distinct") > above).select(NAME).collect()]
-
-
 def exact_medians(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> dict[str, float | None]:
     """Exact median per column, collected (one value per column)."""
     prof = numeric_profile(df, columns, buckets, moments=False).select(NAME, "median").collect()
@@ -176,31 +152,6 @@ def median_impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     return df.select(*out)
 
 
-@dataclass(frozen=True)
-class ScalerStats:
-    """Mean and population deviation per scaled column (a zero deviation is 1)."""
-
-    means: dict[str, float] = field(default_factory=dict)
-    stds: dict[str, float] = field(default_factory=dict)
-
-    @staticmethod
-    def fit(df: DataFrame, columns: Sequence[str]) -> "ScalerStats":
-        if not columns:
-            return ScalerStats()
-        row = df.agg(*[F.avg(col(c)).alias(f"m{i}") for i, c in enumerate(columns)],
-                     *[F.stddev_pop(col(c)).alias(f"s{i}") for i, c in enumerate(columns)]).collect()[0]
-        means = {c: row[f"m{i}"] for i, c in enumerate(columns)}
-        stds = {c: (row[f"s{i}"] if row[f"s{i}"] else 1.0) for i, c in enumerate(columns)}
-        return ScalerStats(means, stds)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """``(x - mean) / std`` for the fitted columns; others pass unchanged."""
-        return df.select(*[
-            ((col(f.name).cast("double") - F.lit(self.means[f.name])) / F.lit(self.stds[f.name])).alias(f.name)
-            if f.name in self.means else col(f.name)
-            for f in df.schema.fields])
-
-
 def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per ``(column_name, level)`` of string columns; nulls form no level."""
     long = df.select(*[col(c) for c in columns]).unpivot([], [col(c) for c in columns], NAME, "level")
@@ -212,22 +163,35 @@ def flag_name(column: str, level: str) -> str:
     return f"{column}_{level}"
 
 
-def collect_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct levels per string column (byte order), collected.
+def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Rows per distinct level of each string column, levels in byte order, collected.
 
     Each level becomes a column, so leave free-text columns out of ``columns``.
     Levels are exact text: ``Higher education`` and ``higher education`` are
     two levels (callers that select flags by name must rename them first, see
     :func:`loanlens.plans.preparation.slotted`).
     """
-    levels: dict[str, list[str]] = {c: [] for c in columns}
+    counts: dict[str, dict[str, int]] = {c: {} for c in columns}
     if columns:
-        for r in category_levels(df, columns).select(NAME, "level").collect():
-            levels[r[NAME]].append(r["level"])
-    return {c: sorted(found, key=lambda s: s.encode("utf-8")) for c, found in levels.items()}
+        for r in sorted(category_levels(df, columns).collect(), key=lambda r: r["level"].encode("utf-8")):
+            counts[r[NAME]][r["level"]] = r["rows"]
+    return counts
+
+
+def collect_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The levels of :func:`level_counts` alone."""
+    return {c: list(counts) for c, counts in level_counts(df, columns).items()}
+
+
+def flag_profile(rows: int, ones: int) -> dict:
+    """The statistics of :func:`numeric_profile` for a 0/1 column without nulls."""
+    share = ones / rows
+    median = sum(r >= rows - ones for r in ((rows - 1) // 2, rows // 2)) / 2
+    return {"rows": rows, "nulls": 0, "median": median, "filled_distinct": len({0, ones, rows}) - 1,
+            "mean": share, "std": math.sqrt(share * (1 - share))}
 
 
-def one_hot_encode(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+def one_hot_encode(df: DataFrame, levels: Mapping[str, Iterable[str]]) -> DataFrame:
     """Replace each encoded string column by 0/1 flags ``{column}_{level}``.
 
     Flags go after all other columns, by column then level; a null or an

@@ -15,7 +15,6 @@ level); transforms are single projections with literal values.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -201,36 +200,44 @@ def joined_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev:
     return R.attach(with_bureau, R.previous_features(prev))
 
 
-def fit_feature_state(encoded: DataFrame, levels: dict[str, list[str]],
+def fit_feature_state(joined: DataFrame, levels: dict[str, dict[str, int]],
                       filled_first: tuple = credit.EXT_SOURCES,
                       sparse_threshold: float = credit.SPARSE_THRESHOLD,
                       continuous_above: int = credit.CONTINUOUS_ABOVE) -> FeatureState:
     """Fit cleaning fills, pruning, imputation and scaling in one profile pass.
 
-    ``encoded`` holds the columns of ``filled_first`` (the external scores) as
+    ``joined`` holds the columns of ``filled_first`` (the external scores) as
     read, not yet filled. Their exact median is the cleaning fill; and since
     filling a column with its own median keeps that median, adds the median as
     at most one new value and leaves no null, the same pass gives every
     statistic the later steps need: null shares (zero for a filled column),
     fill values, distinct counts after filling, means and deviations.
+
+    ``levels`` gives the rows per level of each encoded column, from which the
+    statistics of its flags follow without another look at the table.
     """
-    names = [c for c in encoded.columns if c not in ID_AND_LABEL]
-    slots, where = slotted(encoded)
-    prof = {r[PP.NAME]: r for r in PP.numeric_profile(slots, [where[c] for c in names]).collect()}
-    ext = {c: prof[where[c]]["median"] for c in filled_first if c in where}
+    slots, where = slotted(joined)
+    numbers = [c for c in joined.columns if c not in ID_AND_LABEL and c not in levels]
+    found = {r[PP.NAME]: r.asDict() for r in PP.numeric_profile(slots, [where[c] for c in numbers]).collect()}
+    prof = {c: found[where[c]] for c in numbers}
+    rows = next(iter(found.values()))["rows"] if found else joined.count()
+    flag_source = {PP.flag_name(c, lv): (c, lv) for c in levels for lv in levels[c]}
+    names = [*numbers, *flag_source]
+    for name, (c, lv) in flag_source.items():
+        prof.setdefault(name, PP.flag_profile(rows, levels[c][lv]))
+    ext = {c: prof[c]["median"] for c in filled_first if c in prof}
 
     def null_share(c: str) -> float:
-        p = prof[where[c]]
+        p = prof[c]
         if c in ext and ext[c] is not None:
             return 0.0
         return p["nulls"] / p["rows"] if p["rows"] else 0.0
 
     kept = [c for c in names if not null_share(c) > sparse_threshold]
-    flag_source = {PP.flag_name(c, lv): (c, lv) for c in levels for lv in levels[c]}
     columns = physical_names(kept)
     feats = []
     for i, name in enumerate(kept):
-        p = prof[where[name]]
+        p = prof[name]
         scaled = p["filled_distinct"] > continuous_above
         std = p["std"] if p["std"] else 1.0
         src, lv = flag_source.get(name, (None, None))
@@ -246,10 +253,9 @@ def prepare_features(app: DataFrame, bureau: DataFrame, balance: DataFrame, prev
     read it; each fit reads only its columns.
     """
     joined = store(joined_features(app, bureau, balance, prev, {}), "joined-features")
-    levels = PP.collect_levels(joined, PP.string_columns(joined, ID_AND_LABEL))
-    encoded = PP.one_hot_encode(joined, levels)
-    state = fit_feature_state(encoded, levels)
-    return state.apply(encoded), state
+    levels = PP.level_counts(joined, PP.string_columns(joined, ID_AND_LABEL))
+    state = fit_feature_state(joined, levels)
+    return state.apply(PP.one_hot_encode(joined, levels)), state
 
 
 def to_long(wide: DataFrame, state: FeatureState) -> DataFrame:

@@ -205,8 +205,8 @@ def train_model_leak_free_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = spark.read.parquet(f"{out}/sides")
     joined = store(joined_features(app, t.bureau, t.bureau_balance, t.previous, {}), "joined-features")
     train_joined = joined.join(sides.where(col("side") == "train"), credit.APP_KEY, "left_semi")
-    levels = PP.collect_levels(train_joined, PP.string_columns(train_joined, ID_AND_LABEL))
-    state = fit_feature_state(PP.one_hot_encode(train_joined, levels), levels)
+    levels = PP.level_counts(train_joined, PP.string_columns(train_joined, ID_AND_LABEL))
+    state = fit_feature_state(train_joined, levels)
     wide = state.apply(PP.one_hot_encode(joined, levels))
     wide.write.mode("errorifexists").parquet(f"{out}/features")
     return fit_and_score(spark.read.parquet(f"{out}/features"), state, out)

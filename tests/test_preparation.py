@@ -38,8 +38,6 @@ def test_scaler_population_deviation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     p = PP.numeric_profile(df, ["x"]).collect()[0]
     assert p.mean == 4.0 and math.isclose(p.std, 3.5355339059327378)
-    s = PP.ScalerStats.fit(df, ["x"])
-    assert math.isclose(s.stds["x"], 3.5355339059327378)
 
 
 def test_one_hot_levels_and_nulls(spark):
@@ -131,9 +129,9 @@ def test_cleaning_matches_sql(spark, request, folder, job, sql):
     compare_with_sql(job(spark, data_dir), data_dir, sql, ["SK_ID_CURR"])
 
 
-def test_drop_sparse_and_continuous_helpers(spark):
-    rows = [(i, None if i < 14 else 1.0, float(i)) for i in range(60)]
-    df = spark.createDataFrame(rows, "id long, sparse double, many double")
-    kept, dropped = PP.drop_sparse_columns(df.where("id < 20"), 0.65, ["id"])
-    assert dropped == ["sparse"] and kept.columns == ["id", "many"]
-    assert PP.select_continuous(PP.numeric_profile(df, ["sparse", "many"]), 50) == ["many"]
+@pytest.mark.parametrize("ones", range(1, 9))
+def test_flag_statistics_equal_a_profile(spark, ones):
+    df = spark.createDataFrame([(int(k < ones),) for k in range(8)], "x int")
+    expected = PP.numeric_profile(df, ["x"]).collect()[0].asDict()
+    got = PP.flag_profile(8, ones)
+    assert {k: pytest.approx(expected[k]) for k in got} == got
