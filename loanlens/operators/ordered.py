@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
@@ -176,6 +176,22 @@ def number_from_top(df: DataFrame, value: str, name: str) -> DataFrame:
             .withColumn(name, col(name) + col("_above")).drop("_above", BUCKET))
 
 
+def number_in_order(df: DataFrame, group: str, order: Sequence[Column], name: str, buckets: int | None = None) -> DataFrame:
+    """``df`` with the rows of each group numbered from 1 in ``name``, in the given order.
+
+    Each ordered bucket is numbered on its own and shifted by the group's rows in
+    earlier buckets, so a group with very many rows is not sorted in one task.
+    """
+    ranged = reliable_checkpoint(df.repartitionByRange(_bucket_count(df, buckets), col(group), *order)
+                                 .withColumn(BUCKET, F.spark_partition_id()))
+    earlier = Window.partitionBy(col(group)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(BUCKET, group).agg(F.count(F.lit(1)).alias("_rows"))
+               .select(BUCKET, group, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy(BUCKET, group).orderBy(*order)
+    return (ranged.withColumn(name, F.row_number().over(inside)).join(F.broadcast(offsets), [BUCKET, group])
+            .withColumn(name, col(name) + col("_before")).select(*df.columns, name))
+
+
 def values_at_ranks(cum: DataFrame, groups: Sequence[str], value: str,
                     targets: DataFrame, rank: str = "rank") -> DataFrame:
     """The value at each zero-based ``rank`` of ``targets`` (one row per target).

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, equals_flag
-from loanlens.operators.ordered import group_quantiles
+from loanlens.operators.ordered import group_quantiles, number_in_order
 from loanlens.operators.preprocess import NAME, null_shares
 
 
@@ -107,14 +107,13 @@ def target_rate_by_category(df: DataFrame, columns: Sequence[str], label: str) -
     """Applicants and mean label per (string column, exact level), ranked per column.
 
     Nulls form no group. The rank orders levels by rate descending, then level
-    in byte order; it runs over grouped rows, partitioned by column.
+    in byte order.
     """
     long = (df.select(col(label), *[col(c) for c in columns])
             .unpivot([label], [col(c) for c in columns], NAME, "level"))
     rates = (long.where(col("level").isNotNull()).groupBy(NAME, "level")
              .agg(F.count(F.lit(1)).alias("applicants"), F.avg(col(label)).alias("default_rate")))
-    order = Window.partitionBy(NAME).orderBy(F.desc("default_rate"), col("level"))
-    return rates.withColumn("rank", F.row_number().over(order))
+    return number_in_order(rates, NAME, [F.desc("default_rate"), col("level")], "rank").withColumn("rank", col("rank").cast("int"))
 
 
 def target_rate_by_level(df: DataFrame, column: str, label: str) -> DataFrame:

@@ -15,13 +15,14 @@ level); transforms are single projections with literal values.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import credit
 from loanlens.functions.columns import col, equals_flag, null_flag, safe_ratio
 from loanlens.operators import preprocess as PP
 from loanlens.operators import rollup as R
+from loanlens.operators.ordered import number_in_order
 from loanlens.session import new_work_dir, store
 from loanlens.sources.csv import scan_csv, sink_csv
 from loanlens.sources.tables import CreditTables
@@ -338,16 +339,18 @@ def scaler_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indicator column that encoding creates, with its row count and position.
 
-    Positions follow the columns' table order, then levels in byte order; the
-    numbering window runs over the level table (one row per level).
+    Positions follow the columns' table order, then levels in byte order. The levels of a
+    column are numbered on their own and shifted by the levels of the columns before it.
     """
     app = CreditTables(spark, data_dir).application
     strings = PP.string_columns(app, ID_AND_LABEL)
-    order = F.create_map(*[x for i, c in enumerate(strings) for x in (F.lit(c), F.lit(i))])
-    levels = PP.category_levels(app, strings).withColumn("_col_pos", order[col(PP.NAME)])
-    w = Window.orderBy("_col_pos", F.col("level").cast("binary"))
+    levels = number_in_order(PP.category_levels(app, strings), PP.NAME, [col("level")], "number")
+    sizes = {r[PP.NAME]: r["count"] for r in levels.groupBy(PP.NAME).count().collect()}
+    first = F.lit(0)
+    for i, c in enumerate(strings):
+        first = F.when(col(PP.NAME) == F.lit(c), F.lit(sum(sizes.get(b, 0) for b in strings[:i]))).otherwise(first)
     return levels.select(PP.NAME, "level", F.concat(col(PP.NAME), F.lit("_"), col("level")).alias("flag_column"),
-                         "rows", (F.row_number().over(w) - 1).cast("int").alias("position"))
+                         "rows", (first + col("number") - 1).cast("int").alias("position"))
 
 
 def one_hot_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
