@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import credit
-from loanlens.functions.columns import safe_ratio
+from loanlens.functions.columns import equals_flag, safe_ratio
 from loanlens.operators import rollup as R
 from loanlens.operators import timelines
+from loanlens.operators.asof import totals_before
 from loanlens.sources.tables import CreditTables
 
 
@@ -113,6 +114,39 @@ def arrears_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"months": "arrears_months", "longest": "longest_spell"})
 
 
+def history_at_decision(prev: DataFrame, bureau: DataFrame) -> DataFrame:
+    """Each earlier application with what was on record before its decision day.
+
+    Records of the decision day itself do not count. A credit adds to the open ones on its
+    first day and leaves them on its last; one that ends before it starts leaves at once.
+    """
+    none = F.lit(0)
+    start, end = F.col("DAYS_CREDIT"), F.floor("DAYS_CREDIT_ENDDATE")
+    opened = bureau.select(credit.APP_KEY, start.alias("day"), F.lit(1).alias("credits"),
+                           F.coalesce("AMT_CREDIT_SUM", F.lit(0.0)).alias("amount"), F.lit(1).alias("open"))
+    closed = bureau.where(end < timelines.NEVER).select(
+        credit.APP_KEY, F.greatest(start, end).cast("long").alias("day"), none.alias("credits"), F.lit(0.0).alias("amount"),
+        F.lit(-1).alias("open"))
+    decided = prev.select(credit.APP_KEY, F.col("DAYS_DECISION").alias("day"), F.lit(1).alias("decisions"),
+                          equals_flag(F.col(credit.PREV_STATUS_COLUMN), "Refused").alias("refused"))
+    events = opened.unionByName(closed).unionByName(decided, allowMissingColumns=True)
+    sums = {"BUREAU_CREDIT_COUNT": "credits", "BUREAU_AMT_CREDIT_SUM_SUM": "amount", "BUREAU_OPEN_COUNT": "open",
+            "PREV_COUNT": "decisions", "PREV_NAME_CONTRACT_STATUS_Refused_SUM": "refused"}
+    known = totals_before(events, credit.APP_KEY, "day", {n: F.coalesce(F.col(c), none) for n, c in sums.items()}, "last_credit")
+    return (prev.select(credit.PREV_KEY, credit.APP_KEY, "DAYS_DECISION", credit.PREV_STATUS_COLUMN)
+            .join(known.withColumnRenamed("day", "DAYS_DECISION"), [credit.APP_KEY, "DAYS_DECISION"], "left")
+            .select(credit.PREV_KEY, credit.APP_KEY, "DAYS_DECISION", credit.PREV_STATUS_COLUMN, "BUREAU_CREDIT_COUNT",
+                    "BUREAU_AMT_CREDIT_SUM_SUM", "BUREAU_OPEN_COUNT",
+                    (F.col("DAYS_DECISION") - F.col("last_credit")).alias("DAYS_SINCE_CREDIT"),
+                    "PREV_COUNT", "PREV_NAME_CONTRACT_STATUS_Refused_SUM"))
+
+
+def history_at_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of an applicant before each earlier decision."""
+    t = CreditTables(spark, data_dir)
+    return history_at_decision(t.previous, t.bureau)
+
+
 # --- Reference SQL --------------------------------------------------------
 
 BALANCE_ROLLUP_SQL = """
@@ -253,3 +287,25 @@ FROM (SELECT DISTINCT SK_ID_BUREAU FROM bureau_balance) b LEFT JOIN runs r ON r.
 LEFT JOIN (SELECT id, max(n) AS n FROM runs GROUP BY id) t ON t.id = b.SK_ID_BUREAU
 GROUP BY b.SK_ID_BUREAU
 """
+
+HISTORY_AT_DECISION_SQL = """
+WITH c AS (
+  SELECT p.SK_ID_PREV, count(b.DAYS_CREDIT) AS credits,
+         coalesce(sum(CASE WHEN NOT isnan(b.AMT_CREDIT_SUM) THEN b.AMT_CREDIT_SUM END), 0) AS amount,
+         count(b.DAYS_CREDIT) FILTER (WHERE b.DAYS_CREDIT_ENDDATE IS NULL OR isnan(b.DAYS_CREDIT_ENDDATE)
+                                        OR b.DAYS_CREDIT_ENDDATE >= p.DAYS_DECISION) AS still_open,
+         p.DAYS_DECISION - max(b.DAYS_CREDIT) AS since
+  FROM previous_application p LEFT JOIN bureau b ON b.SK_ID_CURR = p.SK_ID_CURR AND b.DAYS_CREDIT < p.DAYS_DECISION
+  GROUP BY p.SK_ID_PREV, p.DAYS_DECISION
+), d AS (
+  SELECT p.SK_ID_PREV, count(e.SK_ID_PREV) AS decisions,
+         count(e.SK_ID_PREV) FILTER (WHERE e.NAME_CONTRACT_STATUS = 'Refused') AS refused
+  FROM previous_application p
+  LEFT JOIN previous_application e ON e.SK_ID_CURR = p.SK_ID_CURR AND e.DAYS_DECISION < p.DAYS_DECISION
+  GROUP BY p.SK_ID_PREV
+)
+SELECT p.SK_ID_PREV, p.SK_ID_CURR, p.DAYS_DECISION, p.NAME_CONTRACT_STATUS, c.credits AS BUREAU_CREDIT_COUNT,
+       c.amount AS BUREAU_AMT_CREDIT_SUM_SUM, c.still_open AS BUREAU_OPEN_COUNT, c.since AS DAYS_SINCE_CREDIT,
+       d.decisions AS PREV_COUNT, d.refused AS PREV_NAME_CONTRACT_STATUS_Refused_SUM
+FROM previous_application p JOIN c ON p.SK_ID_PREV = c.SK_ID_PREV JOIN d ON p.SK_ID_PREV = d.SK_ID_PREV
+"""

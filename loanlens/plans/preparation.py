@@ -419,24 +419,27 @@ def approx_median_fill_values_job(spark: SparkSession, data_dir: str, accuracy:
                  F.percentile_approx(PP.VALUE, 0.5, accuracy).alias("median")))
 
 
-def approx_continuous_columns_job(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+def approx_continuous_columns_job(spark: SparkSession, data_dir: str, lg_k: int = 14, exact_upto: int = 110) -> DataFrame:
     """Distinct values after exact-median filling, estimated with an HLL sketch.
 
     The sketch counts small cardinalities exactly and larger ones within a few
-    tenths of a percent (relative standard error about 1.04 / 2^(lg_k/2)).
+    tenths of a percent (relative standard error about 1.04 / 2^(lg_k/2)). Filling adds
+    one value at most, which matters only to columns with nulls and up to
+    ``exact_upto`` values; only those are profiled exactly.
     """
     app = CreditTables(spark, data_dir).application
     cols = _model_columns(app)
-    filled = PP.median_impute(app.select(*[col(c) for c in cols]), PP.exact_medians(app, cols))
-    long = PP.long_values(filled, cols)
     # the sketch takes integers: a 64-bit hash of each double stands for the value
-    est = (long.where(col(PP.VALUE).isNotNull()).groupBy(PP.NAME)
-           .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(PP.VALUE), lg_k)).alias("distinct_values")))
-    names = spark.createDataFrame([(c,) for c in cols], f"{PP.NAME} string")
-    est = names.join(est, PP.NAME, "left").select(
-        PP.NAME, F.coalesce(col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"))
-    return est.select(PP.NAME, "distinct_values",
-                      (col("distinct_values") > credit.CONTINUOUS_ABOVE).alias("scaled"))
+    found = {r[PP.NAME]: r for r in PP.long_values(app, cols).groupBy(PP.NAME).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(col(PP.VALUE).isNotNull(), F.xxhash64(PP.VALUE)), lg_k)),
+                   F.lit(0)).alias("distinct"),
+        F.count_if(col(PP.VALUE).isNull()).alias("nulls")).collect()}
+    counts = {c: found[c]["distinct"] if c in found else 0 for c in cols}
+    small = [c for c in cols if c in found and found[c]["nulls"] and counts[c] <= exact_upto]
+    if small:
+        counts |= {r[PP.NAME]: r["filled_distinct"] for r in PP.numeric_profile(app, small, moments=False).collect()}
+    return spark.createDataFrame([(c, n, n > credit.CONTINUOUS_ABOVE) for c, n in counts.items()],
+                                 f"{PP.NAME} string, distinct_values long, scaled boolean")
 
 
 # --- Reference SQL --------------------------------------------------------------

@@ -16,6 +16,7 @@ from loanlens.plans import history
 def test_jobs_match_sql(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     compare_with_sql(history.peak_open_credits_job(spark, data_dir), data_dir, history.PEAK_OPEN_CREDITS_SQL, ["SK_ID_CURR"])
+    compare_with_sql(history.history_at_decision_job(spark, data_dir), data_dir, history.HISTORY_AT_DECISION_SQL, ["SK_ID_PREV"])
     compare_with_sql(history.arrears_spells_job(spark, data_dir), data_dir, history.ARREARS_SPELLS_SQL, ["SK_ID_BUREAU"])
 
 
@@ -42,3 +43,12 @@ def test_runs_of_months(spark):
     rows = [(1, m, "1") for m in (-9, -8, -5, -4, -1)] + [(1, -8, "X"), (1, -8, "1"), (1, -3, "X"), (1, None, "5"), (2, 0, "C"), (3, None, "2")]
     got = timelines.spells(spark.createDataFrame(rows, "id long, m long, s string"), "id", "m", F.col("s").isin("1", "2", "5"))
     assert {tuple(r) for r in got.collect()} == {(1, 5, 3, 2, -5), (2, 0, 0, 0, None), (3, 0, 0, 0, None)}
+
+
+def test_nothing_of_the_decision_day_counts(spark):
+    prev = spark.createDataFrame([(1, 7, -400, "Refused"), (2, 7, -400, "Refused"), (3, 7, -100, "refused"), (4, 8, -1, None)],
+                                 "SK_ID_PREV long, SK_ID_CURR long, DAYS_DECISION long, NAME_CONTRACT_STATUS string")
+    bureau = spark.createDataFrame([(7, -900, -500.0, 10.0), (7, -400, -450.0, None), (7, -300, -100.0, 5.0), (7, -300, None, 1.0)],
+                                   "SK_ID_CURR long, DAYS_CREDIT long, DAYS_CREDIT_ENDDATE double, AMT_CREDIT_SUM double")
+    got = {r["SK_ID_PREV"]: tuple(r)[4:] for r in history.history_at_decision(prev, bureau).collect()}
+    assert got == {1: (1, 10.0, 0, 500, 0, 0), 2: (1, 10.0, 0, 500, 0, 0), 3: (4, 16.0, 2, 200, 2, 2), 4: (0, 0.0, 0, None, 0, 0)}
