@@ -1,13 +1,13 @@
 """Find license notices: fixed phrases, and places that contain most words of a template.
 
-A place is a line, or a run of words little longer than the template, whatever line breaks
-are in it, since longer notices are usually wrapped.
+A place is a run of words little longer than the template, whatever line breaks are in it,
+since longer notices are usually wrapped. Words that lie further apart are no notice.
 
 The template search is an exact set-similarity join. Words are ordered by how often they
 occur in the whole corpus. A place that holds ``needed`` of a template's words must hold one
-of its ``size - needed + 1`` rarest (prefix filter), have enough words at all (length
-filter), and leave enough of the template after the first shared word (positional filter).
-Only such places are compared in full, so the join finds every one above the threshold.
+of its ``size - needed + 1`` rarest (prefix filter), and the template's words around that
+one must be enough for their number (length filter) and lie within reach of it (positional
+filter). Only such places are compared in full, so the join finds every one above the threshold.
 
 Null text has no words.
 """
@@ -78,24 +78,16 @@ class Template:
         self.needed = math.ceil(threshold * len(words) - 1e-9)
         self.prefix = self.words[:len(words) - self.needed + 1]
 
-    def containment(self, line: set[str]) -> float:
-        if len(line) < self.needed:
-            return 0.0
-        first = next((k for k, w in enumerate(self.words) if w in line), len(self.words))
-        if len(self.words) - first < self.needed:
-            return 0.0
-        return len(line.intersection(self.words)) / len(self.words)
-
-    def in_windows(self, words: Words, starts: np.ndarray) -> Iterator[tuple[int, float]]:
-        """Texts with a word of the prefix, and the shares of the template in runs of ``window`` words near it.
-
-        ``starts`` tells where each text's words start.
-        """
+    def in_windows(self, words: Words) -> Iterator[tuple[int, float]]:
+        """Texts with a word of the prefix, and the shares of the template in runs of ``window`` words near it."""
+        starts = words.starts
         known = pc.fill_null(pc.index_in(words.vocabulary, pa.array(self.words, words.vocabulary.type)), -1).to_numpy()
         word = known[words.codes] if len(words.codes) else np.zeros(0, int)
         at = np.flatnonzero(word >= 0)
         rare = np.flatnonzero((word >= 0) & (word < len(self.prefix)))
         at = at[np.searchsorted(rare, at + self.window) > np.searchsorted(rare, at - self.window, side="right")]
+        near = np.searchsorted(at, at + self.window) - np.searchsorted(at, at - self.window, side="right")
+        at = at[near >= self.needed]
         text_of = np.searchsorted(starts, at, side="right") - 1
         last = [-1] * len(self.words)
         for place, k, text, start in zip(at.tolist(), word[at].tolist(), text_of.tolist(), starts[text_of].tolist()):
@@ -111,14 +103,10 @@ def with_licenses(docs: DataFrame, column: str, phrases: dict[str, str] = PHRASE
     frequency = word_frequencies(docs, vocabulary)
     made = [Template(label, text, threshold, frequency) for label, text in templates]
     split_phrases = [(phrase.split(), label) for phrase, label in phrases.items()]
-    watched = pa.array(sorted({w for t in made for w in t.prefix}), pa.large_string())
 
     def convert(texts: pa.Array) -> pa.Array:
-        lists = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
-        words = split_words(lists.flatten(), ALPHANUMERIC)
-        line_of_text = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        starts = words.starts[line_of_text]
-        text_of = np.repeat(np.arange(len(texts)), np.diff(starts))
+        words = split_words(texts, ALPHANUMERIC)
+        starts, text_of = words.starts, words.text_of
         base = [[] for _ in range(len(texts))]
         for phrase, label in split_phrases:
             codes = pc.index_in(pa.array(phrase, pa.large_string()), words.vocabulary)
@@ -131,20 +119,9 @@ def with_licenses(docs: DataFrame, column: str, phrases: dict[str, str] = PHRASE
             for place in at.tolist():
                 base[text_of[place]].append((place - int(starts[text_of[place]]), label))
 
-        known = pc.is_in(words.vocabulary, watched).to_numpy(zero_copy_only=False)
-        hits = np.flatnonzero(known[words.codes]) if len(words.codes) else np.zeros(0, int)
-        lines = np.unique(np.searchsorted(words.starts, hits, side="right") - 1)
         best, labels = np.zeros(len(texts)), [set() for _ in range(len(texts))]
-        for line in lines.tolist():
-            text = int(np.searchsorted(line_of_text, line, side="right")) - 1
-            own = set(words.vocabulary.take(pa.array(np.unique(words.codes[words.starts[line]:words.starts[line + 1]]))).to_pylist())
-            for template in made:
-                share = template.containment(own) if own.intersection(template.prefix) else 0.0
-                best[text] = max(best[text], share)
-                if share >= threshold:
-                    labels[text].add(template.label)
         for template in made:
-            for text, share in template.in_windows(words, starts):
+            for text, share in template.in_windows(words):
                 best[text] = max(best[text], share)
                 if share >= threshold:
                     labels[text].add(template.label)
