@@ -10,6 +10,8 @@ A list is not expanded into pairs. Its most widely shared node, the hub, is comp
 the others, and links found that way merge nodes into components. Two nodes that are still
 apart can only be similar if both lie almost inside the hub, or if they share hashes that the
 hub lacks; an inverted list of few such hashes (a prefix filter) finds the pairs left to try.
+Those that the fewest nodes of the hub's lists have come first, so that what the hub itself has
+lost, and most copies still share, makes no long lists.
 These are estimated from the smallest values of both sketches together and then confirmed on
 the full sets.
 
@@ -24,7 +26,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import apply_decisions, read_documents, text_key
@@ -166,22 +168,41 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _compare_with_hubs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``hub``, ``node`` for all that meet in a list; whether they are ``similar``; the node's ``size`` and what of it is
-    ``shared`` with the hub; and the node's ``entries`` in the lists of hashes that the hub lacks.
-
-    A similar node shares at least ``percent`` of this node's hashes. So many of them are not in the hub that one is
-    among the first ``n - percent * n + 1``.
-    """
+    """``hub``, ``node`` for all that meet in a list; whether they are ``similar``; the node's ``size``, what of it is
+    ``shared`` with the hub, and its ``new`` hashes, which the hub lacks."""
     hubs = lists.groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("hub"))
     pairs = lists.join(hubs, "key").filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     size, new = F.size("shingles_a"), F.array_except("shingles_a", "shingles_b")
     shared = size - F.size("new")
-    first = F.slice("new", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
     return store(_both(pairs, sets, "shingles").withColumn("new", new).select(
         F.col("a").alias("node"), F.col("b").alias("hub"), _similar(shared, size, F.size("shingles_b"), percent).alias("similar"),
-        size.alias("size"), shared.alias("shared"),
-        F.when(100 * shared >= percent * size, F.array_append(first, F.lit(INSIDE).cast("long"))).otherwise(first)
-        .alias("entries")), "compared")
+        size.alias("size"), shared.alias("shared"), "new"), "compared")
+
+
+def _prefixes(placed: DataFrame, percent: int) -> DataFrame:
+    """The inverted lists, as ``hub`` and ``entry``, in which nodes of different components can still find each other.
+
+    A node similar to this one shares at least ``percent`` of its hashes. So many of them are not in the hub that one is
+    among the first ``n - percent * n + 1``, rarest first, or else the node lies almost inside the hub. ``left`` is how
+    many of the hashes that the hub lacks two nodes can share at most if they first meet in this list.
+    """
+    ends = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = placed.join(ends.filter("low < high").select("hub"), "hub")
+    columns = ["hub", "node", "component", "size", "shared", "apart"]
+    rarity = F.count("*").over(Window.partitionBy("hub", "entry"))
+    place = F.row_number().over(Window.partitionBy("hub", "node").orderBy("others", "entry"))
+    first = (mixed.select(*columns, F.explode("new").alias("entry")).withColumn("others", rarity).withColumn("place", place)
+             .filter((F.col("others") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1))
+             .select(*columns, "entry", (F.col("size") - F.col("shared") - F.col("place") + 1).alias("left")))
+    inside = mixed.filter(100 * F.col("shared") >= percent * F.col("size"))
+    # the smallest of them must fit into what this one shares with the hub
+    smallest = F.min("size").over(Window.partitionBy("hub"))
+    inside = (inside.withColumn("smallest", smallest).filter(_similar(F.col("shared"), F.col("size"), F.col("smallest"), percent))
+              .select(*columns, F.lit(INSIDE).cast("long").alias("entry"), F.lit(0).alias("left")))
+    entries = store(first.union(inside), "prefixes")
+    open_lists = (entries.groupBy("hub", "entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .filter("low < high").select("hub", "entry"))
+    return store(entries.join(open_lists, ["hub", "entry"]), "entries")
 
 
 def _link_lists(lists: DataFrame, small: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,13 +216,7 @@ def _link_lists(lists: DataFrame, small: DataFrame, sets: DataFrame, percent: in
         return table.join(of, node, "left").withColumn(name, F.coalesce(name, node))
 
     placed = with_component(with_component(compared, "node", "component"), "hub", "hub_component")
-    entries = placed.select("hub", "node", "component", "size", "shared", (F.col("component") != F.col("hub_component")).alias("apart"),
-                            F.posexplode("entries").alias("place", "entry"))
-    # hashes that the hub lacks, from this one on: no more can be shared by two nodes that first meet here
-    entries = entries.withColumn("left", F.when(F.col("entry") == INSIDE, 0).otherwise(F.col("size") - F.col("shared") - F.col("place")))
-    open_lists = (entries.groupBy("hub", "entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .filter("low < high").select("hub", "entry"))
-    entries = store(entries.join(open_lists, ["hub", "entry"]), "entries")
+    entries = _prefixes(placed.withColumn("apart", F.col("component") != F.col("hub_component")), percent)
     others = entries.select("hub", "entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "shared", "left", "apart")])
     most = F.least("shared", "other_shared") + F.least("left", "other_left")
     possible = _similar(most, F.col("size"), F.col("other_size"), percent)
