@@ -15,7 +15,8 @@ Null text is empty. Without labels of both classes a classifier scores every doc
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -132,12 +133,11 @@ class ToxicWords:
         return 1 / (1 + np.exp(self.weights[-1] + np.bincount(text, self.weights[start], len(texts))))
 
 
-def _examples(docs: DataFrame) -> tuple[list[list[Example]], np.ndarray, Words, np.ndarray]:
-    """Both views' examples of a bounded number of rows and the rows' labels (-1: none); the distinct
-    words of the rows with a toxic label, and these labels."""
+def _sample_features(docs: DataFrame) -> DataFrame:
+    """Both views' features of each row, its labels (-1: none), and its distinct words if it has a toxic label."""
     def convert(batches):
         for piece in pieces(batches, size=NGRAM_BYTES):
-            columns = [piece.column("label")]
+            columns = [piece.column("row"), piece.column("label")]
             for view in VIEWS:
                 found = distinct_features(*view(*[piece.column(c) for c in ("text", "source", "lang")]))
                 columns += [pa.array([i for i, _ in found], pa.list_(pa.int32())),
@@ -146,11 +146,17 @@ def _examples(docs: DataFrame) -> tuple[list[list[Example]], np.ndarray, Words,
             own = [words.vocabulary.take(pa.array(np.unique(words.codes[a:b]))).to_pylist() if toxic >= 0 else []
                    for a, b, toxic in zip(words.starts, words.starts[1:], piece.column("toxic").to_pylist())]
             columns += [piece.column("toxic"), pa.array(own, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "ids_0", "values_0", "ids_1", "values_1", "toxic", "words"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "label", "ids_0", "values_0", "ids_1", "values_1", "toxic", "words"])
 
-    rows = docs.select("label", "toxic", "text", "source", "lang").mapInArrow(
-        convert, "label int, ids_0 array<int>, values_0 array<float>, ids_1 array<int>, values_1 array<float>, "
-                 "toxic int, words array<string>").toArrow()
+    row = F.xxhash64("text", "source", "lang", "label", "toxic").alias("row")
+    return docs.select(row, "label", "toxic", "text", "source", "lang").mapInArrow(
+        convert, "row long, label int, ids_0 array<int>, values_0 array<float>, ids_1 array<int>, values_1 array<float>, "
+                 "toxic int, words array<string>")
+
+
+def _examples(rows: pa.Table) -> tuple[list[list[Example]], np.ndarray, Words, np.ndarray]:
+    """Both views' examples and the rows' labels (-1: none); the distinct words of the rows with a toxic
+    label, and these labels."""
     labels = rows["label"].to_numpy()
     marked = rows.select(["toxic", "words"]).filter(pc.greater_equal(rows["toxic"], 0)).combine_chunks()
     lists = pa.concat_arrays([pa.array([], pa.list_(pa.string())), *marked["words"].chunks])
@@ -189,6 +195,16 @@ def co_train(examples: list[list[Example]], labels: np.ndarray, rounds: int = RO
     return [w * fit_temperature(scores(view, w, held), labels[held]) for view, w in enumerate(weights)]
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights of both views and the toxic words, fitted on all rows of a partition."""
+    found = list(batches)
+    if found:
+        examples, known, words, toxic = _examples(pa.Table.from_batches(found))
+        weights = [(SCALE * w).astype(np.float32) for w in co_train(examples, known)] if {0, 1} <= set(known.tolist()) else []
+        insults = ToxicWords(words, toxic) if {0, 1} <= set(toxic.tolist()) else None
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((weights, insults))], pa.binary())], ["model"])
+
+
 def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A bounded number of labelled documents, and of others: ``label``, ``toxic`` (-1: none), ``text``, ``source``, ``lang``."""
     known = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(c) for c in ("quality", "toxic")]
@@ -211,9 +227,9 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     ``labels`` has ``doc_id``, ``quality`` (1: good, 0: bad) and ``toxic`` (1: toxic, 0: not); it need not
     cover all documents, and either label can be missing.
     """
-    examples, known, words, toxic = _examples(training_sample(docs, labels))
-    weights = [(SCALE * w).astype(np.float32) for w in co_train(examples, known)] if {0, 1} <= set(known.tolist()) else []
-    insults = ToxicWords(words, toxic) if {0, 1} <= set(toxic.tolist()) else None
+    model = (_sample_features(training_sample(docs, labels)).repartition(1).sortWithinPartitions("row")
+             .mapInArrow(_train, "model binary").first())  # the sample is bounded, and one task holds it, not the driver
+    weights, insults = pickle.loads(model["model"]) if model else ([], None)
     if not weights and not insults:
         return F.lit(1.0)
 
