@@ -186,18 +186,18 @@ def _prefixes(placed: DataFrame, percent: int) -> DataFrame:
     among the first ``n - percent * n + 1``, rarest first, or else the node lies almost inside the hub. ``left`` is how
     many of the hashes that the hub lacks two nodes can share at most if they first meet in this list.
     """
-    ends = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = placed.join(ends.filter("low < high").select("hub"), "hub")
+    is_inside = 100 * F.col("shared") >= percent * F.col("size")
+    ends = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                     F.min(F.when(is_inside, F.col("size"))).alias("smallest"))
+    mixed = placed.join(ends.filter("low < high").select("hub", "smallest"), "hub")
     columns = ["hub", "node", "component", "size", "shared", "apart"]
     rarity = F.count("*").over(Window.partitionBy("hub", "entry"))
     place = F.row_number().over(Window.partitionBy("hub", "node").orderBy("others", "entry"))
     first = (mixed.select(*columns, F.explode("new").alias("entry")).withColumn("others", rarity).withColumn("place", place)
              .filter((F.col("others") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1))
              .select(*columns, "entry", (F.col("size") - F.col("shared") - F.col("place") + 1).alias("left")))
-    inside = mixed.filter(100 * F.col("shared") >= percent * F.col("size"))
-    # the smallest of them must fit into what this one shares with the hub
-    smallest = F.min("size").over(Window.partitionBy("hub"))
-    inside = (inside.withColumn("smallest", smallest).filter(_similar(F.col("shared"), F.col("size"), F.col("smallest"), percent))
+    # the smallest node inside the hub must fit into what this one shares with the hub
+    inside = (mixed.filter(is_inside & _similar(F.col("shared"), F.col("size"), F.col("smallest"), percent))
               .select(*columns, F.lit(INSIDE).cast("long").alias("entry"), F.lit(0).alias("left")))
     entries = store(first.union(inside), "prefixes")
     open_lists = (entries.groupBy("hub", "entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
