@@ -28,6 +28,8 @@ MOST_CELLS = 1 << 14
 SAMPLE_POINTS = 200_000
 #: Query points that are compared at once.
 BLOCK = 256
+#: Query points that visit one copy of a cell; a cell that more of them visit is copied.
+VISITORS = 8192
 
 
 def matrix(places: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -78,34 +80,50 @@ def _squares(differences: Iterator[np.ndarray]) -> np.ndarray:
     return sum(d * d for d in differences)
 
 
-def _search(k: int):
-    """The ``k`` nearest points of a cell for each query point that visits it."""
+def _nearest(block: np.ndarray, own: np.ndarray, radius: np.ndarray, other: np.ndarray, ids: np.ndarray, k: int):
+    """Up to ``k`` rows of ``other`` within ``radius`` of each row of ``block``: both rows' numbers and their distance.
+
+    A matrix product gives the squares of the distances up to rounding. They choose the
+    candidates, with room for that error; only candidates get their exact distance.
+    """
+    size, others = _squares(block.T)[:, None], _squares(other.T)[None]
+    error = 1e-10 * (size + others.max())
+    if np.isfinite(error).all():
+        square = size + others - 2 * (block @ other.T)
+    else:
+        square, error = _squares(block[:, a, None] - other[None, :, a] for a in range(block.shape[1])), 0.0
+    square[own[:, None] == ids[None]] = np.inf
+    reach = radius[:, None] ** 2
+    if len(ids) > k and np.isinf(reach).any():
+        reach = np.minimum(reach, np.partition(square, k - 1, axis=1)[:, k - 1:k])
+    row, column = np.nonzero((square <= reach * (1 + 1e-9) + error) & np.isfinite(square))
+    distance = np.sqrt(_squares(block[row, a] - other[column, a] for a in range(block.shape[1])))
+    order = np.lexsort((ids[column], distance, row))
+    row, column, distance = row[order], column[order], distance[order]
+    kept = (np.arange(len(row)) - np.searchsorted(row, row) < k) & (distance <= radius[row])
+    return row[kept], column[kept], distance[kept]
+
+
+def _search(k: int, keep: list[str]):
+    """For each query point that visits a cell, the ``k`` nearest points there that lie within its ``radius``."""
     def nearest(queries: pa.Table, points: pa.Table) -> pa.Table:
         place, other = matrix(queries["place"]), matrix(points["place"])
-        own, ids = queries["id"].to_numpy(), points["id"].to_numpy()
-        counts, chosen, distances, radius = [], [], [], []
+        own, ids, radius = queries["id"].to_numpy(), points["id"].to_numpy(), queries["radius"].to_numpy()
+        rows, columns, distances = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
         for start in range(0, len(own) if len(ids) else 0, BLOCK):
-            block = place[start:start + BLOCK]
-            far = np.sqrt(_squares(block[:, a, None] - other[None, :, a] for a in range(block.shape[1])))
-            far[own[start:start + BLOCK, None] == ids[None]] = np.inf
-            last = np.partition(far, k - 1, axis=1)[:, k - 1] if len(ids) >= k else np.full(len(block), np.inf)
-            row, column = np.nonzero((far <= last[:, None]) & np.isfinite(far))
-            order = np.lexsort((ids[column], far[row, column], row))
-            row, column = row[order], column[order]
-            kept = np.arange(len(row)) - np.searchsorted(row, row) < k
-            counts.append(np.bincount(row[kept], minlength=len(block)))
-            chosen.append(column[kept])
-            distances.append(far[row, column][kept])
-            radius.append(last)
-        if not counts:
-            counts, chosen, distances, radius = [np.zeros(len(own), int)], [np.zeros(0, int)], [np.zeros(0)], [np.full(len(own), np.inf)]
-        found = points.select(["id", "label"]).take(pa.array(np.concatenate(chosen))).combine_chunks()
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(np.concatenate(counts))]), pa.int32()),
-            pa.StructArray.from_arrays([found["id"].combine_chunks(), pa.array(np.concatenate(distances)),
-                                        found["label"].combine_chunks()], ["similar_id", "distance", "label"]))
-        return pa.table({"id": queries["id"], "place": queries["place"], "cell": queries["cell"],
-                         "radius": pa.array(np.concatenate(radius)), "found": lists})
+            part = slice(start, start + BLOCK)
+            row, column, distance = _nearest(place[part], own[part], radius[part], other, ids, k)
+            rows.append(row + start)
+            columns.append(column)
+            distances.append(distance)
+        row, column, distance = np.concatenate(rows), np.concatenate(columns), np.concatenate(distances)
+        ends = np.cumsum(np.bincount(row, minlength=len(own)))
+        full = np.diff(ends, prepend=0) == k
+        radius = np.where(full, distance[ends - 1] if len(distance) else np.inf, radius)
+        found = pa.StructArray.from_arrays([pa.array(ids[column]), pa.array(distance), points["label"].combine_chunks().take(pa.array(column))],
+                                           ["similar_id", "distance", "label"])
+        return (queries.select(keep).append_column("radius", pa.array(radius))
+                .append_column("found", pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), found)))
     return nearest
 
 
@@ -145,13 +163,24 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
             visits += [numbers[row] for row in near]
         return pa.array(visits, pa.list_(pa.int64()))
 
-    def search(queries: DataFrame) -> DataFrame:
-        return queries.groupBy("cell").cogroup(candidates.groupBy("cell")).applyInArrow(
-            _search(k), "id long, place array<double>, cell long, radius double, "
-                        "found array<struct<similar_id:long,distance:double,label:int>>")
+    def search(queries: DataFrame, keep: str) -> DataFrame:
+        visitors = queries.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("copies"))  # at most MOST_CELLS rows
+        crowded = {r["cell"]: r["copies"] for r in visitors.filter("copies > 1").collect()}
+
+        @F.arrow_udf("int")
+        def copies(cell: pa.Array) -> pa.Array:
+            return pa.array([crowded.get(c, 1) for c in cell.to_pylist()], pa.int32())
+
+        shared = queries.withColumn("copy", F.pmod(F.xxhash64("id"), copies("cell")).cast("int"))
+        copied = candidates.withColumn("copy", F.explode(F.sequence(F.lit(0), copies("cell") - 1)))
+        return shared.groupBy("cell", "copy").cogroup(copied.groupBy("cell", "copy")).applyInArrow(
+            _search(k, [c.split()[0] for c in keep.split(", ")]),
+            f"{keep}, radius double, found array<struct<similar_id:long,distance:double,label:int>>")
 
-    at_home = store(search(points.filter("wanted").select("id", "place", cell_of("place").alias("cell"))), "neighbours")
-    abroad = search(at_home.select("id", "place", F.explode(other_cells("place", "radius", "cell")).alias("cell")))
+    everywhere = F.lit(float("inf")).alias("radius")
+    at_home = store(search(points.filter("wanted").select("id", "place", everywhere, cell_of("place").alias("cell")),
+                           "id long, place array<double>, cell long"), "neighbours")
+    abroad = search(at_home.select("id", "place", "radius", F.explode(other_cells("place", "radius", "cell")).alias("cell")), "id long")
     nearest_first = Window.partitionBy("id").orderBy("distance", "similar_id")
     return (at_home.select("id", F.inline("found")).unionByName(abroad.select("id", F.inline("found")))
             .withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= k)

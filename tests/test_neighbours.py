@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from loanlens import credit
+from loanlens.operators import neighbours
 from loanlens.operators.neighbours import nearest_neighbours
 from loanlens.plans import evaluation, review
 from loanlens.sources.bundle import ModelBundle
@@ -73,3 +74,27 @@ def test_similar_applicants(spark, sf0001):
         assert [d for _, d in actual[own]] == pytest.approx([d for _, d in near])
     labels = {r[0]: r[2] for r in rows}
     assert all(r["similar_target"] == labels[r["similar_id"]] for r in frame.collect())
+
+
+def test_a_crowded_cell_is_searched_in_bounded_groups(spark, monkeypatch):
+    """No task gets more query points at once than one copy of a cell takes, and nothing is lost."""
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(size=3).tolist(), i % 2, True) for i in range(600)]
+    monkeypatch.setattr(neighbours, "VISITORS", 50)
+    groups = spark.sparkContext.accumulator(0)
+    search = neighbours._search
+
+    def counted(*how):
+        nearest = search(*how)
+
+        def count(queries, points):
+            groups.add(1)
+            assert len(queries) < 120  # 50 on average, dealt by hash
+            return nearest(queries, points)
+        return count
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    actual = found(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), 10, 300))
+    assert groups.value > 12
+    for own, near in all_pairs(rows, 10).items():
+        assert [i for i, _ in actual[own]] == [i for i, _ in near]
