@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from typing import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from pyspark import StorageLevel, TaskContext
 from pyspark.ml.classification import LogisticRegression
@@ -212,35 +212,52 @@ class NewtonSteps:
         self.done = np.max(np.abs(self.step)) < self.tol
 
 
-def _inputs(pdf: pd.DataFrame, n_features: int) -> np.ndarray:
-    """The features and a constant 1."""
-    return np.hstack([pdf.iloc[:, :n_features].to_numpy(dtype=float), np.ones((len(pdf), 1))])
+#: Rows whose products are held at once.
+BLOCK_ROWS = 2048
 
 
-def _partial_sums(thetas: dict[int, np.ndarray], weights: dict[int, str], n_features: int):
-    """Per task and regression: gradient, Hessian and loss of the unpenalised weighted log-loss."""
+def _inputs(features: Sequence[str]) -> Column:
+    """The features and a constant 1 as one array, which a task reads as a matrix without a copy."""
+    return F.array(*[col(f).cast("double") for f in features], F.lit(1.0)).alias("x")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], *arrays: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """The label and the given array columns, as matrices, of a bounded number of rows at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            part = batch.slice(start, BLOCK_ROWS)
+            yield (part.column("y").to_numpy(zero_copy_only=False),
+                   *[part.column(c).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1) for c in arrays])
+
+
+def _partial_sums(thetas: dict[int, np.ndarray], weights: dict[int, int], n_features: int):
+    """Per task and regression: gradient, Hessian and loss of the unpenalised weighted log-loss.
+
+    ``weights`` gives the position of each regression's weight.
+    """
     d = n_features + 1
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # d rows [H[i, :], g[i]] and one that starts with the loss
         sums = {m: np.zeros((d + 1, d + 1)) for m in thetas}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, y = _inputs(pdf, n_features), pdf["_y"].to_numpy(dtype=float)
+        for y, x, w_all in _blocks(batches, "x", "w"):
             for weight in set(weights.values()):
-                w = pdf[weight].to_numpy(dtype=float)
+                w = w_all[:, weight]
                 used = w > 0
                 xw, yw, w = (x, y, w) if used.all() else (x[used], y[used], w[used])
                 for m in [m for m in thetas if weights[m] == weight]:
                     z = xw @ thetas[m]
                     p = 1.0 / (1.0 + np.exp(-z))
                     sums[m][:d, d] += xw.T @ (w * (p - yw))
-                    sums[m][:d, :d] += (xw * (w * p * (1.0 - p))[:, None]).T @ xw
+                    root = xw * np.sqrt(w * p * (1.0 - p))[:, None]
+                    sums[m][:d, :d] += root.T @ root  # a product with itself takes half the work
                     sums[m][d, 0] += float(np.sum(w * np.logaddexp(0.0, np.where(yw > 0.5, -z, z))))
+        part = TaskContext.get().partitionId()
         for m, block in sums.items():
-            yield pd.DataFrame({"part": TaskContext.get().partitionId(), "row": m * (d + 1) + np.arange(d + 1, dtype=np.int64),
-                                "values": list(block)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(d + 1, part)), pa.array(m * (d + 1) + np.arange(d + 1)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(d + 2) * (d + 1), pa.int32()), pa.array(block.ravel()))],
+                ["part", "row", "values"])
 
     return run
 
@@ -260,6 +277,8 @@ def fit_logistic_many(df: DataFrame, features: Sequence[str], label: str, fits:
                       col(label).cast("double").alias("_y"), *[col(w).cast("double").alias(n) for w, n in names.items()])
             .persist(StorageLevel.MEMORY_AND_DISK))
     partitions = rows.rdd.getNumPartitions()
+    inputs = rows.select(_inputs([f"_x{i}" for i in range(k)]), col("_y").alias("y"), F.array(*names.values()).alias("w"))
+    position = {w: i for i, w in enumerate(names)}
     ridge = np.ones(d)
     if not penalize_intercept:
         ridge[-1] = 0.0
@@ -269,9 +288,9 @@ def fit_logistic_many(df: DataFrame, features: Sequence[str], label: str, fits:
             active = {m: s.theta for m, s in enumerate(steps) if not s.done}
             if not active:
                 break
-            sums = _partial_sums(active, {m: names[fits[m].weight] for m in active}, k)
+            sums = _partial_sums(active, {m: position[fits[m].weight] for m in active}, k)
             blocks = {m: np.zeros((d + 1, d + 1)) for m in active}
-            for r in _sum_partials(rows.mapInPandas(sums, "part long, row long, values array<double>"), partitions, d + 1).collect():
+            for r in _sum_partials(inputs.mapInArrow(sums, "part long, row long, values array<double>"), partitions, d + 1).collect():
                 blocks[r["row"] // (d + 1)][r["row"] % (d + 1)] = r["values"]
             for m, block in blocks.items():
                 steps[m].advance(block[:d, d], block[:d, :d], block[d, 0])
@@ -310,16 +329,17 @@ def cross_validate(df: DataFrame, features: Sequence[str], key: str, label: str,
     thetas = fit_logistic_many(weighted, features, label, [Fit(f"_without{fold}", C) for C, fold in grid])
     by_fold = [np.stack([t for t, (_, f) in zip(thetas, grid) if f == fold], axis=1) for fold in range(folds)]
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            x = _inputs(pdf, len(features))
-            for fold in np.unique(pdf["_fold"]):
-                here = (pdf["_fold"] == fold).to_numpy()
-                z = x[here] @ by_fold[fold]
-                for i, C in enumerate(penalties):
-                    yield pd.DataFrame({"C": C, "fold": fold, "label": pdf["_y"].to_numpy()[here], "score": z[:, i]})
-
-    rows = parts.select(*[col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
-                        col(label).cast("int").alias("_y"), "_fold")
-    scores = rows.mapInPandas(score, "C double, fold int, label int, score double")
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for y, x, fold in _blocks(batches, "x", "fold"):
+            fold = fold[:, 0]
+            scores = np.empty((len(y), len(penalties)))
+            for f in np.unique(fold):
+                scores[fold == f] = x[fold == f] @ by_fold[f]
+            each = len(penalties)
+            label_of = pa.array(np.repeat(y, each), pa.int32(), from_pandas=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.tile(np.array(penalties, float), len(y))), pa.array(np.repeat(fold, each)),
+                                              label_of, pa.array(scores.ravel())], ["C", "fold", "label", "score"])
+
+    rows = parts.select(_inputs(features), col(label).cast("int").alias("y"), F.array("_fold").alias("fold"))
+    scores = rows.mapInArrow(score, "C double, fold int, label int, score double")
     return roc_auc(scores, "label", "score", ["C", "fold"]).select("C", "fold", "auc")
