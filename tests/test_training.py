@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from loanlens.operators import model as ML
@@ -160,3 +161,14 @@ def test_tuned_model_is_saved(spark, sf001, tmp_path):
     assert best.mean_auc == max(r.mean_auc for r in rows) >= 0.65 and best.min_auc <= best.mean_auc
     saved = J.ModelBundle.load(spark, str(tmp_path / "model" / "bundle"))
     assert saved.names == state.names
+
+
+def test_a_pass_over_the_rows_multiplies_bounded_blocks():
+    """However large the batches that arrive, a task's products hold a bounded number of rows."""
+    n = 3 * ML.BLOCK_ROWS + 5
+    x = np.arange(2.0 * n)
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(n)), pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * 2, pa.int32()), pa.array(x))], ["y", "x"])
+    blocks = list(ML._blocks(iter([batch]), "x"))
+    assert max(len(y) for y, _ in blocks) == ML.BLOCK_ROWS
+    assert (np.concatenate([y for y, _ in blocks]) == np.arange(n)).all()
+    assert (np.concatenate([part for _, part in blocks]) == x.reshape(n, 2)).all()
