@@ -4,15 +4,18 @@ The tree predicts each word's symbol from up to ``DEPTH`` symbols before it. A l
 is retained only where its next symbols diverge enough from those of the shorter one; every
 distribution is smoothed towards its parent's, and the longest retained suffix decides.
 
-The most frequent words are symbols of their own. All others share a symbol with the words
-that are about as frequent, in which a word's share is its count. Words that were never seen
-count as one more word among those seen once, so how often new words come is learned from
-these. The probabilities of all words that may come next add up to 1. Each text ends with
-an end token.
-
-Texts are encoded in blocks of about 16 MB with a dictionary each. Counts are summed over
-all dictionaries and go back to the blocks that use the word, so the vocabulary is spread
-over the cluster and is never broadcast. Only the tree is, and its size is fixed.
+In these contexts the most frequent words are symbols of their own. All others share a symbol
+with the words that are about as frequent, in which a word's share is its count. Words that were
+never seen count as one more word among those seen once, so how often new words come is learned
+from these. Each text ends with an end token.
+
+Which word follows which is counted for all words, however rare: after a word, those that
+followed it in the texts to learn from get their share of its occurrences, and the tree spreads
+the rest over all words. The probabilities of all words that may come next add up to 1.
+
+Texts are encoded in blocks of about 16 MB with a dictionary each. The counts of words and word
+pairs are summed over all blocks in parts of bounded size and go back to the blocks that hold
+them, so neither is ever broadcast. Only the tree is, and its size is fixed.
 """
 
 from __future__ import annotations
@@ -22,11 +25,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import read_documents
-from loanlens.llm.words import pieces, split_words
+from loanlens.llm.words import mix, pieces, split_words, text_function
 from loanlens.session import store
 
 #: Distinct symbols: the end token, rare words (seen once or never), classes of words by count, and frequent words.
@@ -40,43 +43,134 @@ SMOOTHING = 8.0
 #: Evidence (in nats) that a context needs to be retained.
 DIVERGENCE = 10.0
 END, RARE = 0, 1
+#: A word that occurs n times is followed by about n to this power different words.
+FOLLOWERS = 0.75
+#: Bytes of a word pair's name. Each part holds about as many pairs as a block, whatever the
+#: number of texts, so about one pair in a million shares its name with another.
+PAIR_BYTES = 5
+END_HASH = int(pd.util.hash_array(np.array([""], object), categorize=False)[0])
 #: Text that shares one dictionary.
 BLOCK_BYTES = 16 << 20
 
 
+def _little(values: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` low bytes of each value, one row per value."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """First the lowest bytes of all values, then the next: high bytes are alike and compress well."""
+    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _cut(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of the first ``sizes[0]`` rows, of the next ``sizes[1]`` and so on."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]) * rows.itemsize * (rows.shape[1] if rows.ndim > 1 else 1)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(rows.tobytes())])
+
+
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def encode_blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    """Rows of two kinds. Documents: ``doc_id``, ``learn``, ``codes``; dictionaries: ``words`` and their
-    counts ``n`` in the documents to learn from. ``block`` tells which dictionary a document uses."""
+    """One row per block of texts: their ``doc_id``, ``learn`` and ``length`` in tokens, their ``codes`` one after
+    the other, and the hashes of the ``words`` that the codes number, in ascending order."""
     def encode(batches):
         for k, piece in enumerate(pieces(batches, size=BLOCK_BYTES)):
             words = split_words(piece.column("text"))
-            block = (TaskContext.get().partitionId() << 32) + k
-            ends = words.starts[1:]
-            codes = np.insert(words.codes, ends, len(words.vocabulary))
-            starts = words.starts + np.arange(len(words.starts))
-            learned = np.repeat(piece.column("learn").to_numpy(zero_copy_only=False), np.diff(starts))
-            counts = np.bincount(codes[learned], minlength=len(words.vocabulary) + 1)
-            vocabulary = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([""])])
-            rows = piece.num_rows
+            codes = np.insert(words.codes, words.starts[1:], len(words.vocabulary))
+            hashes = np.append(words.hashes(), np.uint64(END_HASH))
+            order = np.argsort(hashes)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            one = pa.array([0, piece.num_rows], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * rows), piece.column("doc_id"), piece.column("learn"),
-                 pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(codes, pa.int32())),
-                 pa.nulls(rows, pa.list_(pa.string())), pa.nulls(rows, pa.list_(pa.int64()))], names)
-            one = pa.array([0, len(vocabulary)], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.list_(pa.int32())),
-                 pa.ListArray.from_arrays(one, vocabulary), pa.ListArray.from_arrays(one, pa.array(counts, pa.int64()))], names)
+                [pa.array([(TaskContext.get().partitionId() << 32) + k]),
+                 *[pa.ListArray.from_arrays(one, v) for v in (piece.column("doc_id"), piece.column("learn"), pa.array(np.diff(words.starts) + 1, pa.int64()))],
+                 pa.array([_planes(place[codes])]), pa.array([hashes[order].tobytes()])],
+                ["block", "doc_id", "learn", "length", "codes", "words"])
 
-    names = ["block", "doc_id", "learn", "codes", "words", "n"]
     return store(docs.select(F.col("doc_id").cast("long"), learn.alias("learn"), "text").mapInArrow(
-        encode, "block long, doc_id long, learn boolean, codes array<int>, words array<string>, n array<long>"), "encoded-texts")
+        encode, "block long, doc_id array<long>, learn array<boolean>, length array<long>, codes binary, words binary"), "encoded-texts")
+
 
+def word_pairs(codes: np.ndarray, end: int, part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of a token and the one before it, in an order that depends on the codes alone.
 
-def _dictionaries(batches):
-    """Each dictionary's block, words and counts."""
-    for batch in batches:
-        for k in range(batch.num_rows):
-            yield batch.column("block")[k].as_py(), batch.column("words")[k].values, batch.column("n")[k].values.to_numpy()
+    Returns each token's pair, a token of each pair, and how many pairs go to each part. ``part`` is that of
+    each code; a pair's part depends on both, so the pairs of a frequent word are spread over all parts.
+    """
+    before = np.concatenate([[end], codes[:-1]])
+    key = ((part[before] + part[codes]) % parts * len(part) + before) * len(part) + codes
+    order = np.argsort(key)
+    key = key[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    pair = np.empty(len(codes), np.int64)
+    pair[order] = np.cumsum(new) - 1
+    return pair, order[new], np.bincount(key[new] // len(part) ** 2, minlength=parts)
+
+
+def add_up(names: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every name the sum of ``n`` over all its places, and whether it is the name's first place."""
+    order = np.argsort(names, kind="stable")
+    new = np.concatenate([[True], np.diff(names[order]) != 0])[:len(order)]
+    total, first = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    total[order] = np.add.reduceat(n[order], np.flatnonzero(new))[np.cumsum(new) - 1] if len(order) else 0
+    first[order] = new
+    return total, first
+
+
+def count_words(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often each block's words and word pairs occur in all texts to learn from.
+
+    Every part of the names is added up on its own. Rows with a ``block`` hold its counts of one part; those
+    without one hold the part's most frequent words (``top``, ``n``), its tokens by class and, last, its words.
+    """
+    def send(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                codes, hashes = (batch.column(c)[row].as_py() for c in ("codes", "words"))
+                codes, hashes = _from_planes(codes), np.frombuffer(hashes, np.uint64)
+                learned = np.repeat(batch.column("learn")[row].values.to_numpy(zero_copy_only=False).astype(bool),
+                                    batch.column("length")[row].values.to_numpy())
+                part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                end = int(np.searchsorted(hashes, np.uint64(END_HASH)))
+                pair, at, sizes = word_pairs(codes, end, part, parts)
+                names = mix(mix(hashes[np.where(at > 0, codes[at - 1], end)]) + hashes[codes[at]])
+                own = np.bincount(part, minlength=parts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(parts)), pa.array(np.full(parts, batch.column("block")[row].as_py())), _cut(hashes, own),
+                     _cut(np.bincount(codes[learned], minlength=len(hashes)), own), _cut(_little(names, PAIR_BYTES), sizes),
+                     _cut(np.bincount(pair[learned], minlength=len(at)).astype(np.int32), sizes)],
+                    ["part", "block", "words", "n", "pairs", "pair_n"])
+
+    def sum_part(group: pa.Table) -> pa.Table:
+        words, pairs = _joined(group["words"], np.uint64), _joined(group["pairs"], np.uint8).reshape(-1, PAIR_BYTES)
+        total, first = add_up(words, _joined(group["n"], np.int64))
+        names = np.zeros((len(pairs), 8), np.uint8)
+        names[:, :PAIR_BYTES] = pairs
+        together, _ = add_up(names.view("<u8").ravel(), _joined(group["pair_n"], np.int32).astype(np.int64))
+        seen = np.flatnonzero(first & (total > 0))
+        classes = np.zeros(SYMBOLS + 1, np.int64)
+        np.add.at(classes, np.where(words[seen] == END_HASH, END, count_class(total[seen])), total[seen])
+        classes[-1] = len(seen)
+        seen = seen[words[seen] != END_HASH]
+        top = seen[np.lexsort([words[seen].view(np.int64), -total[seen]])][:SYMBOLS]
+        sizes = [pc.binary_length(group[c]).to_numpy() // width for c, width in (("words", 8), ("pairs", PAIR_BYTES))]
+        rows = pa.table({"block": group["block"], "part": group["part"], "counts": _cut(total, sizes[0]), "pair_counts": _cut(together, sizes[1])})
+        figures = pa.table({"top": pa.array([words[top].view(np.int64)], pa.list_(pa.int64())), "n": pa.array([total[top]], pa.list_(pa.int64())),
+                            "classes": pa.array([classes], pa.list_(pa.int64()))})
+        return pa.concat_tables([rows, figures], promote_options="default").select(["block", "part", "counts", "pair_counts", "top", "n", "classes"])
+
+    sent = blocks.select("block", "learn", "length", "codes", "words").mapInArrow(
+        send, "part long, block long, words binary, n binary, pairs binary, pair_n binary")
+    return store(sent.groupBy("part").applyInArrow(
+        sum_part, "block long, part long, counts binary, pair_counts binary, top array<long>, n array<long>, classes array<long>"), "word-counts")
 
 
 def count_class(count: np.ndarray) -> np.ndarray:
@@ -84,6 +178,11 @@ def count_class(count: np.ndarray) -> np.ndarray:
     return RARE + np.minimum(np.log2(np.maximum(count, 1)).astype(np.int64), COUNT_CLASSES)
 
 
+def expected_followers(count: np.ndarray) -> np.ndarray:
+    """About how many different words follow one that occurs ``count`` times: what the tree weighs after it."""
+    return 1.0 + count ** FOLLOWERS
+
+
 def contexts(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A number for each symbol together with the ``DEPTH`` before it; ends stand before a text's start."""
     at = np.arange(len(symbols)) - np.repeat(starts[:-1], np.diff(starts))
@@ -113,66 +212,66 @@ def fit_tree(numbers: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.log10(nodes).ravel().astype(np.float32)
 
 
-def _symbols(encoded: DataFrame) -> DataFrame:
-    """Each text's ``symbols``, its words' log10 shares ``within`` them, and its figures by word counts."""
-    def entries(batches):
-        for batch in batches:
-            for k in range(batch.num_rows):
-                words, n = batch.column("words")[k].values, batch.column("n")[k].values
-                names = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), batch.column("block")[k].as_py())), pa.array(np.arange(len(n), dtype=np.int32)),
-                     pa.array(names.view(np.int64)), n], ["block", "code", "word", "n"])
-
-    everywhere = Window.partitionBy("word")  # one row for each block that has the word
-    counted = store(
-        encoded.filter("words is not null").select("block", "words", "n")
-        .mapInArrow(entries, "block long, code int, word long, n long")
-        .select("block", "code", "word", F.sum("n").over(everywhere).alias("count"),
-                (F.min("block").over(everywhere) == F.col("block")).alias("first")), "word-counts")
-    vocabulary = counted.filter("first and count > 0")
-    size = vocabulary.agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).first()
-    tokens, types = size["tokens"] or 0, size["types"]
-    end = int(pd.util.hash_array(np.array([""], object), categorize=False).view(np.int64)[0])
-    frequent = (vocabulary.filter(F.col("word") != end).orderBy(F.desc("count"), "word")
-                .limit(SYMBOLS - COUNT_CLASSES - 2).select("word").collect())
-    own = {end: END} | {r["word"]: RARE + 1 + COUNT_CLASSES + k for k, r in enumerate(frequent)}
-    by_class = F.least(F.floor(F.log2("count")), F.lit(COUNT_CLASSES))
-    shared = (vocabulary.filter(~F.col("word").isin(list(own))).groupBy(by_class.cast("int").alias("class"))
-              .agg(F.sum("count").alias("n")).collect())
-    class_size = np.ones(SYMBOLS)
-    for r in shared:
-        class_size[RARE + r["class"]] = r["n"]
-    class_size[RARE] += 1 if any(r["class"] == 0 for r in shared) else 0  # the unseen word
-
-    def convert(texts: pa.Table, words: pa.Table) -> pa.Table:
-        code = words["code"].to_numpy()
-        count, symbol = np.zeros(len(code), np.int64), np.full(len(code), -1)
-        count[code] = words["count"].to_numpy()
-        names = words["word"].to_numpy()
-        for k in np.flatnonzero(np.isin(names, list(own))):
-            symbol[code[k]] = own[int(names[k])]
-        lists = texts["codes"].combine_chunks()
-        codes, starts = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-        classes = count_class(count)
-        shares = np.where(symbol >= 0, 0.0, np.log10(np.maximum(count, 1) / class_size[classes]))
-        symbols, within = np.where(symbol >= 0, symbol, classes)[codes], shares[codes]
+def _symbols(blocks: DataFrame) -> DataFrame:
+    """Each text's ``symbols``, the weight of each token's word pair (``pairs``), the log10 share of the words
+    ``within`` their symbols, and the text's figures by word counts."""
+    parts = max(blocks.count(), 1)
+    counted = count_words(blocks, parts)
+    figures = counted.filter("block is null")
+    sums = {r["pos"]: r["n"] for r in figures.select(F.posexplode("classes")).groupBy("pos").agg(F.sum("col").alias("n")).collect()}
+    types = sums.pop(SYMBOLS, 0)
+    tokens = sum(sums.values())
+    class_size = np.array([sums.get(k, 0) for k in range(SYMBOLS)], float)
+    frequent = (figures.select(F.explode(F.arrays_zip("top", "n")).alias("w")).select("w.top", "w.n")
+                .orderBy(F.desc("n"), "top").limit(SYMBOLS - COUNT_CLASSES - 2).collect())
+    for r in frequent:
+        class_size[count_class(np.array([r["n"]]))] -= r["n"]
+    class_size[RARE] += 1 if class_size[RARE] else 0  # the unseen word
+    class_size = np.maximum(class_size, 1)
+    own = np.append(np.uint64(END_HASH), np.array([r["top"] for r in frequent], np.int64).view(np.uint64))
+
+    @F.arrow_udf("array<int>")
+    def own_codes(words: pa.Array) -> pa.Array:
+        """The codes of the words that are symbols of their own; -1 where the block lacks one."""
+        found = []
+        for data in words:
+            hashes = np.frombuffer(data.as_py(), np.uint64)
+            at = np.searchsorted(hashes, own)
+            found.append(np.where(hashes[np.minimum(at, len(hashes) - 1)] == own, at, -1))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    def convert(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by("part")
+        count = _joined(counts["counts"], np.int64)
+        part = np.repeat(counts["part"].to_numpy(), pc.binary_length(counts["counts"]).to_numpy() // 8)
+        codes, own = _from_planes(texts["codes"][0].as_py()), texts["own"][0].values.to_numpy()
+        pair, _, _ = word_pairs(codes, own[0], part, parts)
+        together = _joined(counts["pair_counts"], np.int64)[pair]
+        symbol = count_class(count)
+        shares = np.maximum(count, 1) / class_size[symbol]
+        for k in np.flatnonzero(own >= 0):
+            symbol[own[k]], shares[own[k]] = (RARE + COUNT_CLASSES + k if k else END), 1.0
+        rest = expected_followers(count)
+        before = np.concatenate([own[:1], codes[:-1]])
+        within = np.log10(shares)[codes] + np.log10(rest / (count + rest))[before]
+        lengths = texts["length"][0].values.to_numpy()
+        starts = np.concatenate([[0], np.cumsum(lengths)])
 
         def summed(values: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate([[0], np.cumsum(values)])[starts])
 
         return pa.table({
-            "doc_id": texts["doc_id"], "learn": texts["learn"], "n_tokens": np.diff(starts),
-            "n_known": summed((count[codes] > 0).astype(np.int64)), "train_tokens": np.full(len(lists), tokens),
+            "doc_id": texts["doc_id"][0].values, "learn": texts["learn"][0].values, "n_tokens": lengths,
+            "n_known": summed((count > 0).astype(np.int64)[codes]), "train_tokens": np.full(len(lengths), tokens),
             "base_score": summed(np.log10((count + 1) / (tokens + types + 1))[codes]), "within": summed(within),
-            "symbols": pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(lists), [None, pa.py_buffer(starts.astype(np.int64).tobytes()),
-                                                pa.py_buffer(symbols.astype(np.uint8).tobytes())]).cast(pa.binary())})
+            "symbols": _cut(symbol[codes].astype(np.uint8), lengths),
+            "pairs": _cut((together / (rest[before] * shares[codes])).astype(np.float32), lengths)})
 
-    texts = encoded.filter("codes is not null").select("block", "doc_id", "learn", "codes")
-    return store(texts.groupBy("block").cogroup(counted.select("block", "code", "word", "count").groupBy("block")).applyInArrow(
+    texts = blocks.select("block", "doc_id", "learn", "length", "codes", own_codes("words").alias("own"))
+    returned = counted.filter("block is not null").select("block", "part", "counts", "pair_counts")
+    return store(texts.groupBy("block").cogroup(returned.groupBy("block")).applyInArrow(
         convert, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, "
-                 "base_score double, within double, symbols binary"), "text-symbols")
+                 "base_score double, within double, symbols binary, pairs binary"), "text-symbols")
 
 
 def _text_contexts(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -195,15 +294,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     counts = (texts.filter("learn").select("symbols").mapInArrow(count, "number long, n long")
               .groupBy("number").agg(F.sum("n").alias("n")).toArrow())  # at most SYMBOLS ** (DEPTH + 1) rows
-    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(counts["number"].to_numpy(), counts["n"].to_numpy()))
+    tree = docs.sparkSession.sparkContext.broadcast(10.0 ** fit_tree(counts["number"].to_numpy(), counts["n"].to_numpy()))
 
-    @F.arrow_udf("double")
-    def score(symbols: pa.Array, within: pa.Array) -> pa.Array:
+    def score(symbols: pa.Array, pairs: pa.Array, within: pa.Array) -> pa.Array:
         number, starts = _text_contexts(symbols)
-        running = np.concatenate([[0.0], np.cumsum(tree.value[number], dtype=np.float64)])
+        chances = np.log10(tree.value[number] + _joined(pairs, np.float32).astype(float))
+        running = np.concatenate([[0.0], np.cumsum(chances)])
         return pa.array(within.to_numpy() + np.diff(running[starts]))
 
-    return texts.withColumn("score", score("symbols", "within")).drop("within", "symbols")
+    return texts.withColumn("score", text_function(score, "double")("symbols", "pairs", "within")).drop("within", "symbols", "pairs")
 
 
 def text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
