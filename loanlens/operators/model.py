@@ -188,28 +188,43 @@ class Fit:
     C: float
 
 
+#: Size of a step that leaves the curvature about as it was.
+SMALL_STEP = 1e-3
+
+
 class NewtonSteps:
-    """Newton's method for one regression, fed with the sums of one pass at a time."""
+    """Newton's method for one regression, fed with the sums of one pass at a time.
+
+    The Hessian takes most of a pass's work. Near the solution it hardly changes, so the last one
+    serves again (``curved`` is false) for as long as each step is much smaller than the one before.
+    """
 
-    def __init__(self, C: float, ridge: np.ndarray, tol: float):
+    def __init__(self, C: float, ridge: np.ndarray, tol: float, start: np.ndarray | None = None):
         self.C, self.ridge, self.tol = C, ridge, tol
-        self.theta = np.zeros(len(ridge))
+        self.theta = np.zeros(len(ridge)) if start is None else start
         self.best: tuple[float, np.ndarray] | None = None
         self.step = np.zeros(len(ridge))
-        self.done = False
+        self.system: np.ndarray | None = None
+        self.curved, self.done = True, False
 
-    def advance(self, gradient: np.ndarray, hessian: np.ndarray, loss: float) -> None:
+    def advance(self, gradient: np.ndarray, hessian: np.ndarray | None, loss: float) -> None:
         objective = 0.5 * float(np.sum(self.ridge * self.theta ** 2)) + self.C * loss
         if self.best is not None and objective > self.best[0] + 1e-12 * abs(self.best[0]):
             # the full step overshot: go back halfway along it
             self.step = self.step / 2.0
             self.done = np.max(np.abs(self.step)) < self.tol
             self.theta = self.best[1] if self.done else self.best[1] - self.step
+            self.curved = True
             return
         self.best = (objective, self.theta.copy())
-        self.step = np.linalg.solve(np.diag(self.ridge) + self.C * hessian, self.ridge * self.theta + self.C * gradient)
+        if hessian is not None:
+            self.system = np.diag(self.ridge) + self.C * hessian
+        last = np.max(np.abs(self.step))
+        self.step = np.linalg.solve(self.system, self.ridge * self.theta + self.C * gradient)
         self.theta = self.theta - self.step
-        self.done = np.max(np.abs(self.step)) < self.tol
+        size = np.max(np.abs(self.step))
+        self.done = size < self.tol
+        self.curved = size > SMALL_STEP or (hessian is None and size > last / 10)
 
 
 #: Rows whose products are held at once.
@@ -230,70 +245,100 @@ def _blocks(batches: Iterator[pa.RecordBatch], *arrays: str) -> Iterator[tuple[n
                    *[part.column(c).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1) for c in arrays])
 
 
-def _partial_sums(thetas: dict[int, np.ndarray], weights: dict[int, int], n_features: int):
-    """Per task and regression: gradient, Hessian and loss of the unpenalised weighted log-loss.
+def _partial_sums(thetas: dict[int, np.ndarray], weights: dict[int, int], curved: set[int], n_features: int):
+    """Per task and regression: loss and gradient of the unpenalised weighted log-loss, and the Hessian of those in ``curved``.
 
     ``weights`` gives the position of each regression's weight.
     """
     d = n_features + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # d rows [H[i, :], g[i]] and one that starts with the loss
-        sums = {m: np.zeros((d + 1, d + 1)) for m in thetas}
+        # the last row is [loss, gradient], those before it are the Hessian's
+        sums = {m: np.zeros((d + 1 if m in curved else 1, d + 1)) for m in thetas}
         for y, x, w_all in _blocks(batches, "x", "w"):
             for weight in set(weights.values()):
                 w = w_all[:, weight]
                 used = w > 0
                 xw, yw, w = (x, y, w) if used.all() else (x[used], y[used], w[used])
-                for m in [m for m in thetas if weights[m] == weight]:
-                    z = xw @ thetas[m]
-                    p = 1.0 / (1.0 + np.exp(-z))
-                    sums[m][:d, d] += xw.T @ (w * (p - yw))
-                    root = xw * np.sqrt(w * p * (1.0 - p))[:, None]
-                    sums[m][:d, :d] += root.T @ root  # a product with itself takes half the work
-                    sums[m][d, 0] += float(np.sum(w * np.logaddexp(0.0, np.where(yw > 0.5, -z, z))))
+                group = [m for m in thetas if weights[m] == weight]
+                z = xw @ np.stack([thetas[m] for m in group], axis=1)
+                p = 1.0 / (1.0 + np.exp(-z))
+                gradients = xw.T @ (w[:, None] * (p - yw[:, None]))
+                losses = w @ np.logaddexp(0.0, np.where(yw[:, None] > 0.5, -z, z))
+                for k, m in enumerate(group):
+                    sums[m][-1, 0] += losses[k]
+                    sums[m][-1, 1:] += gradients[:, k]
+                    if m in curved:
+                        root = xw * np.sqrt(w * p[:, k] * (1.0 - p[:, k]))[:, None]
+                        sums[m][:d, :d] += root.T @ root  # a product with itself takes half the work
         part = TaskContext.get().partitionId()
         for m, block in sums.items():
+            n = len(block)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(d + 1, part)), pa.array(m * (d + 1) + np.arange(d + 1)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(d + 2) * (d + 1), pa.int32()), pa.array(block.ravel()))],
+                [pa.array(np.full(n, part)), pa.array(m * (d + 1) + np.arange(d + 1 - n, d + 1)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (d + 1), pa.int32()), pa.array(block.ravel()))],
                 ["part", "row", "values"])
 
     return run
 
 
+def _minimise(rows: DataFrame, steps: Sequence[NewtonSteps], weights: Sequence[int], max_iter: int) -> None:
+    """Pass over ``rows`` (``x``, ``y``, ``w``) until all ``steps`` are done."""
+    d = len(steps[0].theta)
+    partitions = rows.rdd.getNumPartitions()
+    for _ in range(max_iter):
+        active = {m: s.theta for m, s in enumerate(steps) if not s.done}
+        if not active:
+            break
+        curved = {m for m in active if steps[m].curved}
+        sums = _partial_sums(active, {m: weights[m] for m in active}, curved, d - 1)
+        blocks = {m: np.zeros((d + 1, d + 1)) for m in active}
+        for r in _sum_partials(rows.mapInArrow(sums, "part long, row long, values array<double>"), partitions, d + 1).collect():
+            blocks[r["row"] // (d + 1)][r["row"] % (d + 1)] = r["values"]
+        for m, block in blocks.items():
+            steps[m].advance(block[d, 1:], block[:d, :d] if m in curved else None, block[d, 0])
+
+
+#: About as many rows give a fit its starting point; the passes over all rows go on from there.
+START_ROWS = 50_000
+
+
 def fit_logistic_many(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], penalize_intercept: bool = True,
                       tol: float = 1e-10, max_iter: int = 100) -> list[np.ndarray]:
     """Several regressions over the same rows by Newton's method; returns (w..., b) of each.
 
     All fits share every pass over the rows, and a fit leaves out the rows whose weight is 0.
-    Each minimises ``(|w|^2 [+ b^2]) / 2 + C * sum(weight * logloss)``.
+    Each minimises ``(|w|^2 [+ b^2]) / 2 + C * sum(weight * logloss)`` over all rows. Where
+    there are many, a fit of some of them says where to start, which saves passes.
     """
     features = list(features)
     k = len(features)
-    d = k + 1
     names = {w: f"_w{i}" for i, w in enumerate(dict.fromkeys(f.weight for f in fits))}
     rows = (df.select(*[col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
                       col(label).cast("double").alias("_y"), *[col(w).cast("double").alias(n) for w, n in names.items()])
             .persist(StorageLevel.MEMORY_AND_DISK))
-    partitions = rows.rdd.getNumPartitions()
-    inputs = rows.select(_inputs([f"_x{i}" for i in range(k)]), col("_y").alias("y"), F.array(*names.values()).alias("w"))
     position = {w: i for i, w in enumerate(names)}
-    ridge = np.ones(d)
+    weights = [position[f.weight] for f in fits]
+    ridge = np.ones(k + 1)
     if not penalize_intercept:
         ridge[-1] = 0.0
-    steps = [NewtonSteps(f.C, ridge, tol) for f in fits]
+
+    def inputs(part: DataFrame) -> DataFrame:
+        return part.select(_inputs([f"_x{i}" for i in range(k)]), col("_y").alias("y"), F.array(*names.values()).alias("w"))
+
+    start = [None] * len(fits)
     try:
-        for _ in range(max_iter):
-            active = {m: s.theta for m, s in enumerate(steps) if not s.done}
-            if not active:
-                break
-            sums = _partial_sums(active, {m: position[fits[m].weight] for m in active}, k)
-            blocks = {m: np.zeros((d + 1, d + 1)) for m in active}
-            for r in _sum_partials(inputs.mapInArrow(sums, "part long, row long, values array<double>"), partitions, d + 1).collect():
-                blocks[r["row"] // (d + 1)][r["row"] % (d + 1)] = r["values"]
-            for m, block in blocks.items():
-                steps[m].advance(block[:d, d], block[:d, :d], block[d, 0])
+        share = START_ROWS / max(rows.count(), 1)
+        if share < 0.25 and penalize_intercept:
+            some = rows.sample(share, seed=1).repartition(8).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                first = [NewtonSteps(f.C / share, ridge, SMALL_STEP) for f in fits]
+                _minimise(inputs(some), first, weights, max_iter)
+                start = [s.theta for s in first]
+            finally:
+                some.unpersist()
+        steps = [NewtonSteps(f.C, ridge, tol, theta) for f, theta in zip(fits, start)]
+        _minimise(inputs(rows), steps, weights, max_iter)
     finally:
         rows.unpersist()
     return [s.theta for s in steps]

@@ -152,6 +152,26 @@ def test_cross_validation_equals_separate_fits(spark):
         assert auc == pytest.approx(wins, abs=1e-9)
 
 
+def test_fits_of_many_rows_start_near_the_solution(spark, monkeypatch):
+    """The result is that of all rows, and few passes over them need the Hessian."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 3))
+    y = (rng.random(4000) < 1 / (1 + np.exp(2.5 - x @ [2.0, -1.5, 0.5]))).astype(int)
+    df = spark.createDataFrame([(*map(float, r), int(t), 1.0) for r, t in zip(x, y)], "a double, b double, c double, y int, w double")
+    monkeypatch.setattr(ML, "START_ROWS", 900)
+    passes, advance = [], ML.NewtonSteps.advance
+
+    def record(steps, gradient, hessian, loss):
+        passes.append((steps.tol, hessian is not None))
+        advance(steps, gradient, hessian, loss)
+
+    monkeypatch.setattr(ML.NewtonSteps, "advance", record)
+    found = ML.fit_logistic_many(df.repartition(3), ["a", "b", "c"], "y", [ML.Fit("w", 0.01), ML.Fit("w", 1.0)])
+    for theta, C in zip(found, (0.01, 1.0)):
+        assert theta == pytest.approx(newton(x, y, np.ones(len(y)), C), abs=1e-8)
+    assert sum(hessian for tol, hessian in passes if tol == 1e-10) <= 2 * 3
+
+
 def test_tuned_model_is_saved(spark, sf001, tmp_path):
     t = J.CreditTables(spark, sf001)
     wide, state = preparation.prepare_features(t.application, t.bureau, t.bureau_balance, t.previous)
