@@ -51,6 +51,8 @@ PAIR_BYTES = 5
 END_HASH = int(pd.util.hash_array(np.array([""], object), categorize=False)[0])
 #: Text that shares one dictionary.
 BLOCK_BYTES = 16 << 20
+#: Tokens whose figures are worked out at once; these take some 60 times as many bytes.
+PART_TOKENS = 1 << 19
 
 
 def _little(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,7 +66,7 @@ def _planes(values: np.ndarray) -> bytes:
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _cut(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -77,42 +79,66 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def number_words(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of all tokens, the hashes they number in ascending order, and each text's length in tokens.
+
+    Words are split a piece at a time, as that takes many times the memory of the codes.
+    """
+    codes, hashes, lengths = [], [], []
+    for piece in pieces(iter([texts])):
+        words = split_words(piece.column("text"))
+        codes.append(np.insert(words.codes, words.starts[1:], len(words.vocabulary)).astype(np.int32))
+        hashes.append(np.append(words.hashes(), np.uint64(END_HASH)))
+        lengths.append(np.diff(words.starts) + 1)
+        del words
+    together = np.unique(np.concatenate(hashes))
+    return (np.concatenate([np.searchsorted(together, h).astype(np.int32)[c] for h, c in zip(hashes, codes)]),
+            together, np.concatenate(lengths))
+
+
 def encode_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """One row per block of texts: their ``doc_id``, ``learn`` and ``length`` in tokens, their ``codes`` one after
     the other, and the hashes of the ``words`` that the codes number, in ascending order."""
     def encode(batches):
         for k, piece in enumerate(pieces(batches, size=BLOCK_BYTES)):
-            words = split_words(piece.column("text"))
-            codes = np.insert(words.codes, words.starts[1:], len(words.vocabulary))
-            hashes = np.append(words.hashes(), np.uint64(END_HASH))
-            order = np.argsort(hashes)
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
+            codes, hashes, lengths = number_words(piece)
             one = pa.array([0, piece.num_rows], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(TaskContext.get().partitionId() << 32) + k]),
-                 *[pa.ListArray.from_arrays(one, v) for v in (piece.column("doc_id"), piece.column("learn"), pa.array(np.diff(words.starts) + 1, pa.int64()))],
-                 pa.array([_planes(place[codes])]), pa.array([hashes[order].tobytes()])],
+                 *[pa.ListArray.from_arrays(one, v) for v in (piece.column("doc_id"), piece.column("learn"), pa.array(lengths, pa.int64()))],
+                 pa.array([_planes(codes)]), pa.array([hashes.tobytes()])],
                 ["block", "doc_id", "learn", "length", "codes", "words"])
 
     return store(docs.select(F.col("doc_id").cast("long"), learn.alias("learn"), "text").mapInArrow(
         encode, "block long, doc_id array<long>, learn array<boolean>, length array<long>, codes binary, words binary"), "encoded-texts")
 
 
+def previous(codes: np.ndarray, first: int) -> np.ndarray:
+    """The code before each one; ``first`` stands before all."""
+    return np.concatenate([np.array([first], codes.dtype), codes[:-1]])
+
+
 def word_pairs(codes: np.ndarray, end: int, part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different pairs of a token and the one before it, in an order that depends on the codes alone.
 
     Returns each token's pair, a token of each pair, and how many pairs go to each part. ``part`` is that of
     each code; a pair's part depends on both, so the pairs of a frequent word are spread over all parts.
     """
-    before = np.concatenate([[end], codes[:-1]])
-    key = ((part[before] + part[codes]) % parts * len(part) + before) * len(part) + codes
+    before = previous(codes, end)
+    key = part[before]
+    key += part[codes]
+    key %= parts
+    for code in (before, codes):  # in place: a block has millions of tokens
+        key *= len(part)
+        key += code
     order = np.argsort(key)
     key = key[order]
     new = np.concatenate([[True], key[1:] != key[:-1]])
-    pair = np.empty(len(codes), np.int64)
-    pair[order] = np.cumsum(new) - 1
-    return pair, order[new], np.bincount(key[new] // len(part) ** 2, minlength=parts)
+    sizes = np.bincount(key[new] // len(part) ** 2, minlength=parts)
+    del key, before
+    pair = np.empty(len(codes), np.int32)
+    pair[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return pair, order[new], sizes
 
 
 def add_up(names: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,26 +272,35 @@ def _symbols(blocks: DataFrame) -> DataFrame:
         part = np.repeat(counts["part"].to_numpy(), pc.binary_length(counts["counts"]).to_numpy() // 8)
         codes, own = _from_planes(texts["codes"][0].as_py()), texts["own"][0].values.to_numpy()
         pair, _, _ = word_pairs(codes, own[0], part, parts)
-        together = _joined(counts["pair_counts"], np.int64)[pair]
+        together = _joined(counts["pair_counts"], np.int64)
         symbol = count_class(count)
         shares = np.maximum(count, 1) / class_size[symbol]
         for k in np.flatnonzero(own >= 0):
             symbol[own[k]], shares[own[k]] = (RARE + COUNT_CLASSES + k if k else END), 1.0
         rest = expected_followers(count)
-        before = np.concatenate([own[:1], codes[:-1]])
-        within = np.log10(shares)[codes] + np.log10(rest / (count + rest))[before]
+        symbol, known, base = symbol.astype(np.uint8), count > 0, np.log10((count + 1) / (tokens + types + 1))
+        share, kept = np.log10(shares), np.log10(rest / (count + rest))
         lengths = texts["length"][0].values.to_numpy()
         starts = np.concatenate([[0], np.cumsum(lengths)])
 
-        def summed(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values)])[starts])
+        def part_of(first: int, last: int) -> pa.Table:
+            """The rows of the texts from ``first`` to before ``last``."""
+            at = slice(starts[first], starts[last])
+            here, before = codes[at], previous(codes[at], codes[at.start - 1] if first else own[0])
+
+            def summed(values: np.ndarray) -> np.ndarray:
+                return np.diff(np.concatenate([[0], np.cumsum(values)])[starts[first:last + 1] - at.start])
+
+            return pa.table({
+                "n_tokens": lengths[first:last], "n_known": summed(known[here].astype(np.int64)),
+                "train_tokens": np.full(last - first, tokens), "base_score": summed(base[here]), "within": summed(share[here] + kept[before]),
+                "symbols": _cut(symbol[here], lengths[first:last]),
+                "pairs": _cut((together[pair[at]] / (rest[before] * shares[here])).astype(np.float32), lengths[first:last])})
 
-        return pa.table({
-            "doc_id": texts["doc_id"][0].values, "learn": texts["learn"][0].values, "n_tokens": lengths,
-            "n_known": summed((count > 0).astype(np.int64)[codes]), "train_tokens": np.full(len(lengths), tokens),
-            "base_score": summed(np.log10((count + 1) / (tokens + types + 1))[codes]), "within": summed(within),
-            "symbols": _cut(symbol[codes].astype(np.uint8), lengths),
-            "pairs": _cut((together / (rest[before] * shares[codes])).astype(np.float32), lengths)})
+        # a part of the texts at a time: the figures of all tokens take many times the memory of their codes
+        cuts = [0, *(np.flatnonzero(np.diff(starts[:-1] // PART_TOKENS)) + 1).tolist(), len(lengths)]
+        found = pa.concat_tables([part_of(*cut) for cut in zip(cuts, cuts[1:])]).combine_chunks()
+        return found.add_column(0, "learn", texts["learn"][0].values).add_column(0, "doc_id", texts["doc_id"][0].values)
 
     texts = blocks.select("block", "doc_id", "learn", "length", "codes", own_codes("words").alias("own"))
     returned = counted.filter("block is not null").select("block", "part", "counts", "pair_counts")
@@ -288,7 +323,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     texts = _symbols(encode_blocks(docs, learn))
 
     def count(batches):
-        for piece in pieces(batches, "symbols"):
+        for piece in pieces(batches, "symbols", PART_TOKENS):
             found, n = np.unique(_text_contexts(piece.column("symbols"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["number", "n"])
 
@@ -302,7 +337,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         running = np.concatenate([[0.0], np.cumsum(chances)])
         return pa.array(within.to_numpy() + np.diff(running[starts]))
 
-    return texts.withColumn("score", text_function(score, "double")("symbols", "pairs", "within")).drop("within", "symbols", "pairs")
+    return texts.withColumn("score", text_function(score, "double", PART_TOKENS)("symbols", "pairs", "within")).drop("within", "symbols", "pairs")
 
 
 def text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
