@@ -146,7 +146,8 @@ def add_up(names: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(names, kind="stable")
     new = np.concatenate([[True], np.diff(names[order]) != 0])[:len(order)]
     total, first = np.empty(len(order), np.int64), np.empty(len(order), bool)
-    total[order] = np.add.reduceat(n[order], np.flatnonzero(new))[np.cumsum(new) - 1] if len(order) else 0
+    sums = np.add.reduceat(n[order], np.flatnonzero(new)) if len(order) else n
+    total[order] = sums[np.cumsum(new, dtype=np.int32) - np.int32(1)]
     first[order] = new
     return total, first
 
@@ -176,6 +177,7 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
                     ["part", "block", "words", "n", "pairs", "pair_n"])
 
     def sum_part(group: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the part before took
         words, pairs = _joined(group["words"], np.uint64), _joined(group["pairs"], np.uint8).reshape(-1, PAIR_BYTES)
         total, first = add_up(words, _joined(group["n"], np.int64))
         names = np.zeros((len(pairs), 8), np.uint8)
@@ -267,6 +269,7 @@ def _symbols(blocks: DataFrame) -> DataFrame:
         return pa.array(found, pa.list_(pa.int32()))
 
     def convert(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the block before took
         counts = counts.sort_by("part")
         count = _joined(counts["counts"], np.int64)
         part = np.repeat(counts["part"].to_numpy(), pc.binary_length(counts["counts"]).to_numpy() // 8)
