@@ -61,12 +61,16 @@ def _little(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """First the lowest bytes of all values, then the next: high bytes are alike and compress well."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """First the lowest bytes of all values, then the next, compressed: high bytes are alike.
+
+    A block's codes are one value, which Spark copies whole at every step that it passes.
+    """
+    return pa.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    planes = pa.input_stream(pa.py_buffer(data), compression="zstd").read()
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _cut(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -79,6 +83,21 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def cut_counts(counts: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """As :func:`_cut`, in a byte per count, as most are small; those from 255 on stand in full in the second array."""
+    large = np.flatnonzero(counts >= 255)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return (_cut(np.minimum(counts, 255).astype(np.uint8), sizes),
+            _cut(counts[large].astype(np.int64), np.diff(np.searchsorted(large, ends))))
+
+
+def joined_counts(small: pa.ChunkedArray, large: pa.ChunkedArray) -> np.ndarray:
+    """The counts that :func:`cut_counts` cut."""
+    counts = _joined(small, np.uint8).astype(np.int64)
+    counts[counts == 255] = _joined(large, np.int64)
+    return counts
+
+
 def number_words(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The codes of all tokens, the hashes they number in ascending order, and each text's length in tokens.
 
@@ -173,8 +192,8 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(parts)), pa.array(np.full(parts, batch.column("block")[row].as_py())), _cut(hashes, own),
                      _cut(np.bincount(codes[learned], minlength=len(hashes)), own), _cut(_little(names, PAIR_BYTES), sizes),
-                     _cut(np.bincount(pair[learned], minlength=len(at)).astype(np.int32), sizes)],
-                    ["part", "block", "words", "n", "pairs", "pair_n"])
+                     *cut_counts(np.bincount(pair[learned], minlength=len(at)), sizes)],
+                    ["part", "block", "words", "n", "pairs", "pair_n", "pair_large"])
 
     def sum_part(group: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()  # what the part before took
@@ -182,7 +201,7 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
         total, first = add_up(words, _joined(group["n"], np.int64))
         names = np.zeros((len(pairs), 8), np.uint8)
         names[:, :PAIR_BYTES] = pairs
-        together, _ = add_up(names.view("<u8").ravel(), _joined(group["pair_n"], np.int32).astype(np.int64))
+        together, _ = add_up(names.view("<u8").ravel(), joined_counts(group["pair_n"], group["pair_large"]))
         seen = np.flatnonzero(first & (total > 0))
         classes = np.zeros(SYMBOLS + 1, np.int64)
         np.add.at(classes, np.where(words[seen] == END_HASH, END, count_class(total[seen])), total[seen])
@@ -190,15 +209,18 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
         seen = seen[words[seen] != END_HASH]
         top = seen[np.lexsort([words[seen].view(np.int64), -total[seen]])][:SYMBOLS]
         sizes = [pc.binary_length(group[c]).to_numpy() // width for c, width in (("words", 8), ("pairs", PAIR_BYTES))]
-        rows = pa.table({"block": group["block"], "part": group["part"], "counts": _cut(total, sizes[0]), "pair_counts": _cut(together, sizes[1])})
+        small, large = cut_counts(together, sizes[1])
+        rows = pa.table({"block": group["block"], "part": group["part"], "counts": _cut(total, sizes[0]), "pair_counts": small, "pair_large": large})
         figures = pa.table({"top": pa.array([words[top].view(np.int64)], pa.list_(pa.int64())), "n": pa.array([total[top]], pa.list_(pa.int64())),
                             "classes": pa.array([classes], pa.list_(pa.int64()))})
-        return pa.concat_tables([rows, figures], promote_options="default").select(["block", "part", "counts", "pair_counts", "top", "n", "classes"])
+        return pa.concat_tables([rows, figures], promote_options="default").select(
+            ["block", "part", "counts", "pair_counts", "pair_large", "top", "n", "classes"])
 
     sent = blocks.select("block", "learn", "length", "codes", "words").mapInArrow(
-        send, "part long, block long, words binary, n binary, pairs binary, pair_n binary")
+        send, "part long, block long, words binary, n binary, pairs binary, pair_n binary, pair_large binary")
     return store(sent.groupBy("part").applyInArrow(
-        sum_part, "block long, part long, counts binary, pair_counts binary, top array<long>, n array<long>, classes array<long>"), "word-counts")
+        sum_part, "block long, part long, counts binary, pair_counts binary, pair_large binary, "
+                  "top array<long>, n array<long>, classes array<long>"), "word-counts")
 
 
 def count_class(count: np.ndarray) -> np.ndarray:
@@ -275,7 +297,7 @@ def _symbols(blocks: DataFrame) -> DataFrame:
         part = np.repeat(counts["part"].to_numpy(), pc.binary_length(counts["counts"]).to_numpy() // 8)
         codes, own = _from_planes(texts["codes"][0].as_py()), texts["own"][0].values.to_numpy()
         pair, _, _ = word_pairs(codes, own[0], part, parts)
-        together = _joined(counts["pair_counts"], np.int64)
+        together = joined_counts(counts["pair_counts"], counts["pair_large"])
         symbol = count_class(count)
         shares = np.maximum(count, 1) / class_size[symbol]
         for k in np.flatnonzero(own >= 0):
@@ -302,11 +324,12 @@ def _symbols(blocks: DataFrame) -> DataFrame:
 
         # a part of the texts at a time: the figures of all tokens take many times the memory of their codes
         cuts = [0, *(np.flatnonzero(np.diff(starts[:-1] // PART_TOKENS)) + 1).tolist(), len(lengths)]
-        found = pa.concat_tables([part_of(*cut) for cut in zip(cuts, cuts[1:])]).combine_chunks()
+        # and goes back to Spark as a batch of its own
+        found = pa.concat_tables([part_of(*cut) for cut in zip(cuts, cuts[1:])])
         return found.add_column(0, "learn", texts["learn"][0].values).add_column(0, "doc_id", texts["doc_id"][0].values)
 
     texts = blocks.select("block", "doc_id", "learn", "length", "codes", own_codes("words").alias("own"))
-    returned = counted.filter("block is not null").select("block", "part", "counts", "pair_counts")
+    returned = counted.filter("block is not null").select("block", "part", "counts", "pair_counts", "pair_large")
     return store(texts.groupBy("block").cogroup(returned.groupBy("block")).applyInArrow(
         convert, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, "
                  "base_score double, within double, symbols binary, pairs binary"), "text-symbols")
