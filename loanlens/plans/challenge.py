@@ -35,8 +35,9 @@ def slots(wide: DataFrame, state: FeatureState, *more: str) -> DataFrame:
 def fit_challenger(train: DataFrame, state: FeatureState, seed: int = credit.SPLIT_SEED) -> PipelineModel:
     """A class-balanced random forest on prepared features."""
     assembler = VectorAssembler(inputCols=[f"x{i}" for i in range(len(state.features))], outputCol="x")
+    # with node ids kept, a pass over the rows need not follow all trees from their roots again
     forest = RandomForestClassifier(featuresCol="x", labelCol=credit.LABEL, weightCol="weight", numTrees=TREES, maxDepth=DEPTH,
-                                    minInstancesPerNode=LEAF_ROWS, seed=seed)
+                                    minInstancesPerNode=LEAF_ROWS, seed=seed, cacheNodeIds=True)
     rows = assembler.transform(slots(ML.balanced_weights(train, credit.LABEL), state, "weight"))
     return PipelineModel([assembler, forest.fit(rows)])
 

@@ -57,3 +57,10 @@ def test_champion_has_the_largest_auc(spark, sf001, features, tmp_path):
     assert saved == {m: (pytest.approx(a), m == rows.champion[0]) for m, a in aucs.items()}
     assert aucs[rows.champion[0]] == max(aucs.values())
     assert training.ModelBundle.load(spark, str(tmp_path / "models" / "retrained" / "bundle")).names == state.names
+
+
+def test_challenger_does_not_follow_its_trees_again_at_every_depth(features, monkeypatch):
+    monkeypatch.setattr(challenge, "TREES", 3)
+    wide, state = features
+    forest = challenge.fit_challenger(wide, state).stages[-1]
+    assert forest.getCacheNodeIds() and forest.getNumTrees == 3
